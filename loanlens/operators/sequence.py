@@ -11,6 +11,9 @@ third of the data. The scans here avoid that:
    key to give what each block inherits from the blocks before it;
 4. the inherited values are joined back and combined with the local ones.
 
+The range-partitioned rows are checkpointed once, so every later step reads
+the same block assignment.
+
 All measures are associative (count, sum, min, max, any, last value), so the
 split into blocks does not change any result. The summary holds one row per
 key and block, never one per row.
@@ -73,8 +76,15 @@ def running_before(
             expr = F.coalesce(expr.cast("boolean"), F.lit(False))
         base = base.withColumn(f"_m{i}", expr)
 
-    ranged = base.repartitionByRange(_blocks(df, blocks), *[F.col(k) for k in keys], *order_cols).withColumn(
-        "_blk", F.spark_partition_id()
+    # The block number is a physical partition id. It is materialized once
+    # (reliably, in the checkpoint folder) so that the local scan and the block
+    # summary below see the same blocks even if adaptive execution coalesces
+    # the two reads of the range exchange differently, or a task is retried.
+    checkpoint_root(df.sparkSession)
+    ranged = (
+        base.repartitionByRange(_blocks(df, blocks), *[F.col(k) for k in keys], *order_cols)
+        .withColumn("_blk", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
 
     local_w = Window.partitionBy("_blk", *keys).orderBy(*order_cols)

@@ -25,6 +25,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
         .option("emptyValue", '""')
         .option("quoteAll", False)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
@@ -43,6 +45,8 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("enforceSchema", False)
         .csv(path)

@@ -197,7 +197,7 @@ def loan_timeline(loans: DataFrame) -> DataFrame:
     return running_before(
         grouped,
         keys=["user_id"],
-        order=[F.asc("created_at"), F.asc_nulls_first("loan_id")],
+        order=["created_at", "loan_id"],
         measures=[
             Running("earlier_never_closes", "any", F.coalesce(F.col("_never"), F.lit(False))),
             Running("earlier_latest_close", "max", F.col("_close")),
@@ -206,10 +206,13 @@ def loan_timeline(loans: DataFrame) -> DataFrame:
     )
 
 
-def _open_loan_violations(timeline: DataFrame) -> DataFrame:
+def _open_condition():
     open_at_issue = F.col("earlier_never_closes") | (F.col("earlier_latest_close") > F.col("created_at"))
-    bad = timeline.where(F.coalesce(F.col("has_known_status"), F.lit(False)) & F.coalesce(open_at_issue, F.lit(False)))
-    return _violations(bad, "loans", "overlapping_open_loan")
+    return F.coalesce(F.col("has_known_status"), F.lit(False)) & F.coalesce(open_at_issue, F.lit(False))
+
+
+def _open_loan_violations(timeline: DataFrame) -> DataFrame:
+    return _violations(timeline.where(_open_condition()), "loans", "overlapping_open_loan")
 
 
 def check_single_open_loan(loans: DataFrame) -> DataFrame:
@@ -228,14 +231,17 @@ def _after_default_violations(timeline: DataFrame) -> DataFrame:
     return _violations(bad, "loans", "issued_after_default")
 
 
-def _after_denial_violations(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
+def _after_denial_rows(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
     first_denial = (
         borrowers.where(F.col("denied_at").isNotNull()).groupBy("user_id").agg(F.min("denied_at").alias("_denied"))
     )
-    bad = loans.where(F.col("created_at").isNotNull()).join(first_denial, on="user_id", how="inner").where(
+    return loans.where(F.col("created_at").isNotNull()).join(first_denial, on="user_id", how="inner").where(
         F.col("created_at") > F.col("_denied")
     )
-    return _violations(bad, "loans", "issued_after_denial")
+
+
+def _after_denial_violations(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
+    return _violations(_after_denial_rows(loans, borrowers), "loans", "issued_after_denial")
 
 
 def check_borrower_eligibility(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
@@ -247,14 +253,29 @@ def check_borrower_eligibility(loans: DataFrame, borrowers: DataFrame) -> DataFr
     return _union([_after_denial_violations(loans, borrowers), _after_default_violations(loan_timeline(loans))])
 
 
-def lending_rule_violations(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
-    """The one-open-loan and eligibility checks together, sharing one ordered scan."""
+def lending_rule_violations(loans: DataFrame, borrowers: DataFrame, with_user: bool = False) -> DataFrame:
+    """The one-open-loan and eligibility checks together, sharing one ordered scan.
+
+    With ``with_user`` the borrower's user_id is kept as a fourth column, so a
+    caller can replace the violations of chosen borrowers.
+    """
     timeline = loan_timeline(loans)
+    parts = [
+        (timeline.where(_open_condition()), "overlapping_open_loan"),
+        (timeline.where(F.col("earlier_first_default_due") <= F.col("created_at")), "issued_after_default"),
+        (_after_denial_rows(loans, borrowers), "issued_after_denial"),
+    ]
+    if not with_user:
+        return _union([_violations(df, "loans", rule) for df, rule in parts])
     return _union(
         [
-            _open_loan_violations(timeline),
-            _after_default_violations(timeline),
-            _after_denial_violations(loans, borrowers),
+            df.select(
+                F.lit("loans").alias("table_name"),
+                F.col("loan_id").cast("long").alias("key_value"),
+                F.lit(rule).alias("rule"),
+                F.col("user_id").cast("long").alias("user_id"),
+            )
+            for df, rule in parts
         ]
     )
 

@@ -605,3 +605,37 @@ def status_value_profile(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1]).orderBy("table_name", F.asc_nulls_last("status"))
+
+
+# Total order of a borrower's loans: issue time, loan id, then every other
+# column, so that restated rows of one loan are numbered the same way each run.
+LOAN_ORDER = ["created_at", "loan_id", "status", "due_at", "paid_at", "loan_amount", "tax", "due_amount", "amount_paid"]
+
+
+def loan_sequence_history(loans: DataFrame) -> DataFrame:
+    """Each borrower's loans in issue order, numbered, with the previous loan's
+    status and the whole days since it was issued.
+
+    Identical rows count once and rows without an issue time are left out. The
+    numbering uses :func:`loanlens.operators.sequence.running_before`, so a
+    borrower with a very large number of loans is spread over many tasks.
+    """
+    from loanlens.operators.sequence import running_before
+
+    rows = loans.where(F.col("created_at").isNotNull()).distinct()
+    numbered = running_before(
+        rows,
+        keys=["user_id"],
+        order=LOAN_ORDER,
+        lags={"status": "previous_status", "created_at": "_previous_created_at"},
+        position="_position",
+    )
+    return numbered.select(
+        F.col("user_id").cast("long"),
+        F.col("loan_id").cast("long"),
+        "created_at",
+        "status",
+        F.col("_position").cast("int").alias("loan_number"),
+        "previous_status",
+        floor_days(F.col("_previous_created_at"), F.col("created_at")).alias("days_since_previous"),
+    )

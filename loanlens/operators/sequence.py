@@ -54,7 +54,7 @@ def _blocks(df: DataFrame, blocks: int | None) -> int:
 def running_before(
     df: DataFrame,
     keys: list[str],
-    order: list[Column | str],
+    order: list[str],
     measures: list[Running] = (),
     lags: dict[str, str] | None = None,
     position: str | None = None,
@@ -62,12 +62,14 @@ def running_before(
 ) -> DataFrame:
     """Add, for every row, measures over the earlier rows of the same ``keys``.
 
-    ``order`` must order the rows of a key totally (add tie-breakers). ``lags``
+    ``order`` names the columns that order the rows of a key, ascending with
+    NULLs first; it must order them totally (add tie-breakers). ``lags``
     maps a column to the name under which the previous row's value is added.
     ``position`` names a 1-based position column. Key columns must not be NULL.
     """
     lags = dict(lags or {})
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    order_cols = [F.asc_nulls_first(o) for o in order]
+    order_values = [F.col(o) for o in order]
     measures = list(measures)
     base = df
     for i, m in enumerate(measures):
@@ -102,7 +104,7 @@ def running_before(
         summary_aggs.append(fn(F.col(f"_m{i}")).alias(f"_t{i}"))
     if lags:
         summary_aggs.append(
-            F.max_by(F.struct(*[F.col(c).alias(f"_v{j}") for j, c in enumerate(lags)]), F.struct(*order_cols)).alias(
+            F.max_by(F.struct(*[F.col(c).alias(f"_v{j}") for j, c in enumerate(lags)]), F.struct(*order_values)).alias(
                 "_last"
             )
         )

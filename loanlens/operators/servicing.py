@@ -78,14 +78,13 @@ def reminder_cadence(due: DataFrame) -> DataFrame:
     return due.withColumn("reminder_every_days", reminder_every_days("due_in"))
 
 
-def reminder_outbox(user_details: DataFrame, loans: DataFrame, as_of: Column, run_date: str) -> DataFrame:
-    """One reminder message per due loan (identical rows once), with its cadence.
+def reminder_messages(due: DataFrame, run_date: str) -> DataFrame:
+    """Reminder messages for due-payment rows (``due_payments`` columns).
 
     The body names the client, the full due amount with two decimals and the
-    due date.
+    due date; the cadence is carried as ``reminder_every_days``.
     """
-    due = reminder_cadence(due_payments(user_details, loans, as_of)).distinct()
-    fields = due.select(
+    fields = reminder_cadence(due).select(
         "*",
         money_text("due_amount").alias("_amount"),
         F.date_format(F.to_date("due_at"), "yyyy-MM-dd").alias("due_date"),
@@ -103,6 +102,11 @@ def reminder_outbox(user_details: DataFrame, loans: DataFrame, as_of: Column, ru
     )
 
 
+def reminder_outbox(user_details: DataFrame, loans: DataFrame, as_of: Column, run_date: str) -> DataFrame:
+    """One reminder message per due loan (identical rows once), with its cadence."""
+    return reminder_messages(due_payments(user_details, loans, as_of).distinct(), run_date)
+
+
 def activity_digest(loans: DataFrame, as_of: Column, days: int = 70) -> DataFrame:
     """Loans issued and loans paid after ``as_of - days``, with their amounts.
 

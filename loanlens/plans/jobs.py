@@ -398,3 +398,99 @@ def run_sql_query(spark: SparkSession, source_dir: str, text: str | None = None,
         )
         args = {"client_status": "approved"} if args is None else args
     return sql.run_sql(spark, text, {"borrowers": b, "loans": l, "user_details": u}, args)
+
+
+def read_loans_from_database(spark: SparkSession, source_dir: str, url: str | None = None,
+                             num_partitions: int = 4, properties: dict | None = None) -> DataFrame:
+    """Store loans in a relational database, then scan it back in parallel loan_id ranges.
+
+    Without ``url`` an in-memory embedded Derby database is used; it lives in
+    the JVM of the Spark driver, so that mode only suits a local session. On a
+    cluster, pass the URL and properties of a database every executor reaches.
+    """
+    from loanlens.sources import jdbc
+
+    loans = _loans(spark, source_dir)
+    props = dict(properties or {})
+    if url is None:
+        import uuid
+
+        url = f"jdbc:derby:memory:loanlens_{uuid.uuid4().hex[:12]};create=true"
+        props.setdefault("driver", "org.apache.derby.jdbc.EmbeddedDriver")
+    db_table = "LOANS"
+    jdbc.write_jdbc(loans, url, db_table, "loans", props)
+    return jdbc.read_jdbc(spark, url, db_table, "loans", "loan_id", num_partitions, props)
+
+
+# --- Contacts, approximate figures and models ------------------------------------
+
+
+def shared_contact_details(spark, source_dir):
+    from loanlens.operators import contacts
+
+    (u,) = read_tables(spark, source_dir, "user_details")
+    return contacts.shared_contact_details(u)
+
+
+def shared_contact_clusters(spark, source_dir):
+    from loanlens.operators import contacts
+
+    (u,) = read_tables(spark, source_dir, "user_details")
+    return contacts.shared_contact_clusters(u)
+
+
+def approx_distinct_borrowers_by_month(spark, source_dir):
+    from loanlens.operators import approx
+
+    return approx.approx_distinct_borrowers_by_month(_loans(spark, source_dir))
+
+
+def approx_settlement_days_quantiles(spark, source_dir):
+    from loanlens.operators import approx
+
+    return approx.approx_settlement_days_quantiles(*_bl(spark, source_dir))
+
+
+def approx_loan_amount_quantiles_by_month(spark, source_dir):
+    from loanlens.operators import approx
+
+    return approx.approx_loan_amount_quantiles_by_month(_loans(spark, source_dir))
+
+
+def sampled_default_rate_by_year(spark, source_dir, seed: int | None = None):
+    from loanlens.operators import approx
+
+    return approx.sampled_default_rate_by_year(_loans(spark, source_dir), fraction=0.01, seed=seed)
+
+
+def heavy_borrowers(spark, source_dir):
+    from loanlens.operators import approx
+
+    return approx.heavy_borrowers(_loans(spark, source_dir), share=0.01)
+
+
+def default_risk_scoring(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the default model, write the holdout quality, return the scores."""
+    from loanlens.operators import modeling
+
+    scores, quality = modeling.default_risk_scoring(*_bl(spark, source_dir))
+    root = join_path(_out(spark, output_dir), "models", "default_risk")
+    version = versions.write_version(scores, join_path(root, "scores"))
+    versions.write_version(quality, join_path(root, "quality"), version)
+    return versions.read_version(spark, join_path(root, "scores"), version)
+
+
+def borrower_segments(spark, source_dir):
+    from loanlens.operators import modeling
+
+    return modeling.borrower_segments(*_bl(spark, source_dir))
+
+
+def repayment_forecast(spark, source_dir):
+    from loanlens.operators import modeling
+
+    return modeling.repayment_forecast(*_bl(spark, source_dir), _as_of(None))
+
+
+def loan_sequence_history(spark, source_dir):
+    return reports.loan_sequence_history(_loans(spark, source_dir))

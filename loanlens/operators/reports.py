@@ -34,7 +34,9 @@ def _months(c: str = "created_at") -> Column:
     return F.month(c).alias("months")
 
 
-ISSUE_PERIODS = {"years": F.year("created_at"), "months": F.month("created_at")}
+def _issue_period(name: str) -> Column:
+    """Calendar year or month of the issue time."""
+    return {"years": F.year, "months": F.month}[name]("created_at")
 
 
 def _loan_outcomes_by_user(loans: DataFrame, loan_keys: dict[str, Column]) -> DataFrame:
@@ -152,7 +154,7 @@ def default_rate(
     Output: the period columns, then the borrower keys, ``loan_issued``,
     ``default_cnt`` and ``default_rate`` = 100 * defaults / loans, unrounded.
     """
-    loan_keys = {p: ISSUE_PERIODS[p] for p in periods}
+    loan_keys = {p: _issue_period(p) for p in periods}
     b = status_breakdown(borrowers, loans, borrower_keys=list(borrower_keys), loan_keys=loan_keys)
     typed = [F.col(p).cast("int") for p in periods] + [F.col(k) for k in borrower_keys]
     out = b.select(
@@ -338,7 +340,7 @@ def monthly_profitability(loans: DataFrame) -> DataFrame:
 
 def yearly_summary(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
     """Joined loan counts and principal by status per issue year, with rounded status rates."""
-    b = status_breakdown(borrowers, loans, loan_keys={"years": ISSUE_PERIODS["years"]})
+    b = status_breakdown(borrowers, loans, loan_keys={"years": _issue_period("years")})
     return b.select(F.col("years").cast("int"), *_outcome_columns(rounded_rates=True, with_amount_rates=False)).orderBy(
         F.asc_nulls_last("years")
     )

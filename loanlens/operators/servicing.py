@@ -21,8 +21,8 @@ SUMMARY_SUBJECT = "Loan operations summary"
 # Message bodies; ${name} is replaced by the column of that name.
 REMINDER_TEMPLATE = "Hello ${user_name}, your loan payment of ${due_amount} is due on ${due_date}."
 SUMMARY_TEMPLATE = (
-    "Activity in the ${days} days to ${date}: ${loan_issued} loans issued for ${total_issued_amount}; "
-    "${loan_paid} loans paid for ${total_paid_amount}."
+    "Activity in the ${days} days to ${date}: ${loan_issued} loans issued for ${issued_amount_text}; "
+    "${loan_paid} loans paid for ${paid_amount_text}."
 )
 
 _PLACEHOLDER = re.compile(r"\$\{([A-Za-z_][A-Za-z0-9_]*)\}")
@@ -133,13 +133,10 @@ def summary_outbox(
         "*",
         F.lit(str(days)).alias("days"),
         F.lit(run_date).alias("date"),
-        money_text("total_issued_amount").alias("_issued_text"),
-        money_text("total_paid_amount").alias("_paid_text"),
+        money_text("total_issued_amount").alias("issued_amount_text"),
+        money_text("total_paid_amount").alias("paid_amount_text"),
     )
-    text = fields.drop("total_issued_amount", "total_paid_amount").withColumnsRenamed(
-        {"_issued_text": "total_issued_amount", "_paid_text": "total_paid_amount"}
-    )
-    body = render_template(text, SUMMARY_TEMPLATE)
+    body = render_template(fields, SUMMARY_TEMPLATE)
     return fields.select(
         F.lit(f"summary/{run_date}").alias("message_key"),
         F.lit(recipient).alias("recipient"),

@@ -37,13 +37,16 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
     An empty field is NULL; a quoted empty field is the empty string.
     """
+    # The parser hands an unquoted empty field over as the null marker and a
+    # quoted empty one as the empty value. With a marker no text can contain,
+    # only the unquoted empty field becomes NULL.
     return (
         spark.read.schema(SCHEMAS[table])
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("multiLine", True)
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -1,25 +1,34 @@
 """Batch client mutations: additions and updates with validation.
 
-Each function takes the current borrowers table and a table of requests and
-returns ``(new_borrowers, outcomes)``. ``outcomes`` has one row per request:
-``request_seq``, ``source`` (the request table), ``user_id``, ``outcome``
-('inserted', 'applied', 'superseded' or 'rejected') and ``reason`` (NULL unless
-rejected). One bad request never blocks the others.
-
-``request_seq`` is the call order. All decisions are per user_id and are made
-with aggregations and joins, so a batch of any size is applied in one pass and
-gives the same result as applying the requests one at a time in that order.
+Requests are first classified, then applied:
+
+- :func:`classify_requests` gives every request one outcome: 'inserted',
+  'applied', 'superseded' or 'rejected' (with a ``reason``);
+- :func:`apply_outcomes` turns the borrowers table and the classified
+  requests into the new borrowers table.
+
+``request_seq`` is the call order. Every decision is per user_id, so one pass
+over the requests (a window per client over the request table, which is small
+next to borrowers) and one lookup of the named ids in borrowers decide a whole
+batch, with the same result as making the calls one at a time in order. One
+bad request never blocks the others.
+
+The convenience functions return ``(new_borrowers, outcomes)``; ``outcomes``
+has ``request_seq``, ``source`` (the request table), ``user_id``, ``outcome``
+and ``reason``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.schemas import TEXT_LIMITS
 
 _LIMITS = TEXT_LIMITS["borrowers"]
 OUTCOME_COLUMNS = ["request_seq", "source", "user_id", "outcome", "reason"]
+ADDITIONS = "add_requests"
+UPDATES = "update_requests"
 
 
 def normalize_denial(requests: DataFrame, as_of: Column) -> DataFrame:
@@ -36,25 +45,87 @@ def _whole(c: str, dtype: str) -> Column:
     return F.bround(F.col(c), 0).cast(dtype)
 
 
-def _basic_rejection(requests: DataFrame) -> Column:
-    """Why a request is invalid on its own (NULL when it is not)."""
-    return (
+def _requests(additions: DataFrame | None, updates: DataFrame | None, as_of: Column) -> DataFrame:
+    parts = []
+    if additions is not None:
+        parts.append(
+            additions.select(
+                "request_seq", "user_id", "status", F.col("batch").cast("int"), "credit_limit", "interest_rate",
+                "denied_reason", F.lit(ADDITIONS).alias("source"),
+            )
+        )
+    if updates is not None:
+        parts.append(
+            updates.select(
+                "request_seq", "user_id", "status", F.lit(None).cast("int").alias("batch"), "credit_limit",
+                "interest_rate", "denied_reason", F.lit(UPDATES).alias("source"),
+            )
+        )
+    reqs = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return normalize_denial(reqs, as_of)
+
+
+def classify_requests(
+    borrowers: DataFrame, additions: DataFrame | None, updates: DataFrame | None, as_of: Column
+) -> DataFrame:
+    """Decide every request as if the calls were made one at a time in ``request_seq`` order.
+
+    An addition is rejected for a NULL id ('null_user_id'), a status over 20
+    characters ('status_too_long'), a kept reason over 200 ('reason_too_long'),
+    an id already in borrowers ('user_exists') or an id a valid earlier
+    addition inserted ('duplicate_request'). An update is rejected for the same
+    length and NULL faults, or when its client is neither in borrowers nor
+    inserted by an earlier addition ('unknown_user'). Of the valid updates of a
+    client the last is 'applied' and the others 'superseded'.
+
+    Returns the requests (denial fields normalized) with ``source``,
+    ``outcome`` and ``reason``.
+    """
+    reqs = _requests(additions, updates, as_of)
+    named = reqs.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    existing = borrowers.select("user_id").join(named, on="user_id", how="left_semi").distinct()
+    reqs = reqs.join(existing.withColumn("_exists", F.lit(True)), on="user_id", how="left").withColumn(
+        "_exists", F.coalesce(F.col("_exists"), F.lit(False))
+    )
+    basic = (
         F.when(F.col("user_id").isNull(), F.lit("null_user_id"))
         .when(F.char_length("status") > _LIMITS["status"], F.lit("status_too_long"))
         .when(F.char_length("denied_reason") > _LIMITS["denied_reason"], F.lit("reason_too_long"))
     )
-
-
-def _existing_ids(borrowers: DataFrame, requests: DataFrame) -> DataFrame:
-    """Distinct user_ids of borrowers that some request names (a semi join)."""
-    named = requests.select("user_id").where(F.col("user_id").isNotNull())
-    return borrowers.select("user_id").join(named, on="user_id", how="left_semi").distinct().withColumn(
-        "_exists", F.lit(True)
+    is_add = F.col("source") == ADDITIONS
+    per_client = Window.partitionBy("user_id")
+    reqs = reqs.withColumn("_basic", basic).withColumn(
+        "_added_at",
+        F.min(F.when(is_add & F.col("_basic").isNull() & ~F.col("_exists"), F.col("request_seq"))).over(per_client),
+    )
+    present = F.col("_exists") | F.coalesce(F.col("request_seq") > F.col("_added_at"), F.lit(False))
+    reason = (
+        F.when(F.col("_basic").isNotNull(), F.col("_basic"))
+        .when(is_add & F.col("_exists"), F.lit("user_exists"))
+        .when(is_add & (F.col("request_seq") != F.col("_added_at")), F.lit("duplicate_request"))
+        .when(~is_add & ~present, F.lit("unknown_user"))
+    )
+    reqs = reqs.withColumn("reason", reason).withColumn(
+        "_last", F.max(F.when(~is_add & F.col("reason").isNull(), F.col("request_seq"))).over(per_client)
+    )
+    outcome = (
+        F.when(F.col("reason").isNotNull(), F.lit("rejected"))
+        .when(is_add, F.lit("inserted"))
+        .when(F.col("request_seq") == F.col("_last"), F.lit("applied"))
+        .otherwise(F.lit("superseded"))
     )
+    return reqs.withColumn("outcome", outcome).drop("_exists", "_basic", "_added_at", "_last")
 
 
-def _new_rows(accepted: DataFrame, as_of: Column) -> DataFrame:
-    return accepted.select(
+def apply_outcomes(borrowers: DataFrame, classified: DataFrame, as_of: Column) -> DataFrame:
+    """The borrowers table after the classified requests.
+
+    Inserted additions become rows with ``created_at = as_of``; each client's
+    applied update overwrites status, credit limit, interest rate and both
+    denial fields (NULLs too) on every row of that client, keeping
+    ``user_id``, ``created_at`` and ``batch``.
+    """
+    inserted = classified.where(F.col("outcome") == "inserted").select(
         F.col("user_id").cast("long"),
         as_of.alias("created_at"),
         "status",
@@ -64,11 +135,7 @@ def _new_rows(accepted: DataFrame, as_of: Column) -> DataFrame:
         "denied_reason",
         F.col("denied_at").cast("timestamp_ntz"),
     )
-
-
-def _apply_winners(rows: DataFrame, winners: DataFrame) -> DataFrame:
-    """Overwrite status, limit, rate and denial fields of rows that have a winning update."""
-    w = winners.select(
+    winners = classified.where(F.col("outcome") == "applied").select(
         "user_id",
         F.lit(True).alias("_hit"),
         F.col("status").alias("_status"),
@@ -77,13 +144,13 @@ def _apply_winners(rows: DataFrame, winners: DataFrame) -> DataFrame:
         F.col("denied_reason").alias("_reason"),
         F.col("denied_at").alias("_denied_at"),
     )
-    j = rows.join(w, on="user_id", how="left")
+    rows = borrowers.unionByName(inserted).join(winners, on="user_id", how="left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
 
     def pick(new: str, old: str) -> Column:
         return F.when(hit, F.col(new)).otherwise(F.col(old))
 
-    return j.select(
+    return rows.select(
         "user_id",
         "created_at",
         pick("_status", "status").alias("status"),
@@ -95,123 +162,31 @@ def _apply_winners(rows: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def _outcomes(df: DataFrame, source: str, outcome: Column, reason: Column) -> DataFrame:
-    return df.select(
-        F.col("request_seq").cast("long"),
-        F.lit(source).alias("source"),
-        F.col("user_id").cast("long"),
-        outcome.alias("outcome"),
-        reason.alias("reason"),
+def outcomes_of(classified: DataFrame) -> DataFrame:
+    """One row per request: request_seq, source, user_id, outcome, reason."""
+    return classified.select(
+        F.col("request_seq").cast("long"), "source", F.col("user_id").cast("long"), "outcome", "reason"
     )
 
 
 def add_clients(borrowers: DataFrame, requests: DataFrame, as_of: Column) -> tuple[DataFrame, DataFrame]:
-    """Insert new clients with ``created_at = as_of``.
-
-    Rejected: a NULL id, an id that already exists, a status over 20 or a kept
-    reason over 200 characters. Of several valid requests for one id the
-    lowest ``request_seq`` is inserted and the others rejected as duplicates.
-    """
-    req = normalize_denial(requests, as_of)
-    req = req.join(_existing_ids(borrowers, req), on="user_id", how="left").withColumn(
-        "_why", F.when(F.col("_exists"), F.lit("user_exists")).otherwise(_basic_rejection(req))
-    )
-    req = req.withColumn("_why", F.when(F.col("user_id").isNull(), F.lit("null_user_id")).otherwise(F.col("_why")))
-    first = req.where(F.col("_why").isNull()).groupBy("user_id").agg(F.min("request_seq").alias("_first"))
-    req = req.join(first, on="user_id", how="left").withColumn(
-        "_why",
-        F.when(F.col("_why").isNull() & (F.col("request_seq") != F.col("_first")), F.lit("duplicate_request")).otherwise(
-            F.col("_why")
-        ),
-    )
-    accepted = req.where(F.col("_why").isNull())
-    new_borrowers = borrowers.unionByName(_new_rows(accepted, as_of))
-    outcomes = _outcomes(
-        req, "add_requests", F.when(F.col("_why").isNull(), F.lit("inserted")).otherwise(F.lit("rejected")), F.col("_why")
-    )
-    return new_borrowers, outcomes
+    """Insert new clients with ``created_at = as_of``; see :func:`classify_requests`."""
+    classified = classify_requests(borrowers, requests, None, as_of)
+    return apply_outcomes(borrowers, classified, as_of), outcomes_of(classified)
 
 
 def update_clients(borrowers: DataFrame, requests: DataFrame, as_of: Column) -> tuple[DataFrame, DataFrame]:
-    """Overwrite status, credit limit, interest rate and both denial fields.
-
-    NULLs overwrite too; ``user_id``, ``created_at`` and ``batch`` stay. Rejected:
-    a NULL or unknown id, a status over 20 or a kept reason over 200
-    characters. The valid request with the highest ``request_seq`` per id wins;
-    the others are superseded. Every row of a repeated id is updated alike.
-    """
-    req = normalize_denial(requests, as_of)
-    req = req.join(_existing_ids(borrowers, req), on="user_id", how="left")
-    why = F.when(F.col("user_id").isNull(), F.lit("null_user_id")).when(
-        F.col("_exists").isNull(), F.lit("unknown_user")
-    ).otherwise(_basic_rejection(req))
-    req = req.withColumn("_why", why)
-    last = req.where(F.col("_why").isNull()).groupBy("user_id").agg(F.max("request_seq").alias("_last"))
-    req = req.join(last, on="user_id", how="left")
-    winners = req.where(F.col("_why").isNull() & (F.col("request_seq") == F.col("_last")))
-    outcome = (
-        F.when(F.col("_why").isNotNull(), F.lit("rejected"))
-        .when(F.col("request_seq") == F.col("_last"), F.lit("applied"))
-        .otherwise(F.lit("superseded"))
-    )
-    return _apply_winners(borrowers, winners), _outcomes(req, "update_requests", outcome, F.col("_why"))
+    """Overwrite status, limit, rate and denial fields of known clients; see :func:`classify_requests`."""
+    classified = classify_requests(borrowers, None, requests, as_of)
+    return apply_outcomes(borrowers, classified, as_of), outcomes_of(classified)
 
 
 def apply_requests(
     borrowers: DataFrame, additions: DataFrame, updates: DataFrame, as_of: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """Apply additions and updates together in ``request_seq`` order.
-
-    The same as one call at a time: an addition is rejected if its id exists
-    in borrowers or was added by an earlier valid addition; an update matches
-    borrowers rows and rows added by an earlier addition, and is rejected as
-    unknown otherwise (including when its user is added only later).
-    """
-    adds = normalize_denial(additions, as_of)
-    upds = normalize_denial(updates, as_of)
-    named = adds.select("user_id").unionByName(upds.select("user_id"))
-    exists = _existing_ids(borrowers, named)
-
-    adds = adds.join(exists, on="user_id", how="left").withColumn("_basic", _basic_rejection(adds))
-    first_add = (
-        adds.where(F.col("_basic").isNull() & F.col("_exists").isNull())
-        .groupBy("user_id")
-        .agg(F.min("request_seq").alias("_added_at"))
-    )
-    adds = adds.join(first_add, on="user_id", how="left").withColumn(
-        "_why",
-        F.when(F.col("_basic").isNotNull(), F.col("_basic"))
-        .when(F.col("_exists") | (F.col("request_seq") != F.col("_added_at")), F.lit("user_exists")),
-    )
-
-    upds = (
-        upds.join(exists, on="user_id", how="left")
-        .join(first_add, on="user_id", how="left")
-        .withColumn("_basic", _basic_rejection(upds))
-    )
-    present = F.coalesce(F.col("_exists"), F.lit(False)) | F.coalesce(F.col("request_seq") > F.col("_added_at"), F.lit(False))
-    upds = upds.withColumn(
-        "_why", F.when(F.col("_basic").isNotNull(), F.col("_basic")).when(~present, F.lit("unknown_user"))
-    )
-    last = upds.where(F.col("_why").isNull()).groupBy("user_id").agg(F.max("request_seq").alias("_last"))
-    upds = upds.join(last, on="user_id", how="left")
-    winners = upds.where(F.col("_why").isNull() & (F.col("request_seq") == F.col("_last")))
-
-    added = _new_rows(adds.where(F.col("_why").isNull()), as_of)
-    result = _apply_winners(borrowers.unionByName(added), winners)
-    outcomes = _outcomes(
-        adds, "add_requests", F.when(F.col("_why").isNull(), F.lit("inserted")).otherwise(F.lit("rejected")), F.col("_why")
-    ).unionByName(
-        _outcomes(
-            upds,
-            "update_requests",
-            F.when(F.col("_why").isNotNull(), F.lit("rejected"))
-            .when(F.col("request_seq") == F.col("_last"), F.lit("applied"))
-            .otherwise(F.lit("superseded")),
-            F.col("_why"),
-        )
-    )
-    return result, outcomes
+    """Apply additions and updates together in ``request_seq`` order."""
+    classified = classify_requests(borrowers, additions, updates, as_of)
+    return apply_outcomes(borrowers, classified, as_of), outcomes_of(classified)
 
 
 def rejected(outcomes: DataFrame) -> DataFrame:

@@ -74,11 +74,22 @@ def load_user_details(spark: SparkSession, source_dir: str, output_dir: str | No
 # --- Client mutations -----------------------------------------------------------
 
 
-def _mutation(spark, result: DataFrame, outcomes: DataFrame, output_dir: str | None) -> DataFrame:
+def _mutation(spark, borrowers: DataFrame, additions, updates, as_of, output_dir: str | None) -> DataFrame:
+    """Classify the requests once, write the outcomes, then the new borrowers version.
+
+    The classified requests are small (one row per request) and are cached
+    for the two writes; the outcomes are the decision log the new version is
+    derived from.
+    """
     root = join_path(_out(spark, output_dir), "tables", "borrowers_versions")
-    version = versions.write_version(result, root)
-    versions.write_version(clients.rejected(outcomes), join_path(root, "_rejected"), version)
-    versions.write_version(outcomes, join_path(root, "_outcomes"), version)
+    classified = clients.classify_requests(borrowers, additions, updates, as_of).cache()
+    try:
+        outcomes = clients.outcomes_of(classified)
+        version = versions.write_version(clients.apply_outcomes(borrowers, classified, as_of), root)
+        versions.write_version(outcomes, join_path(root, "_outcomes"), version)
+        versions.write_version(clients.rejected(outcomes), join_path(root, "_rejected"), version)
+    finally:
+        classified.unpersist()
     return versions.read_version(spark, root, version)
 
 
@@ -86,24 +97,21 @@ def apply_client_additions(spark: SparkSession, source_dir: str, output_dir: str
                            as_of: _dt.datetime | None = None) -> DataFrame:
     """Insert the add requests into borrowers; write the new version and the rejections."""
     borrowers, requests = read_tables(spark, source_dir, "borrowers", "add_requests")
-    result, outcomes = clients.add_clients(borrowers, requests, _as_of(as_of))
-    return _mutation(spark, result, outcomes, output_dir)
+    return _mutation(spark, borrowers, requests, None, _as_of(as_of), output_dir)
 
 
 def apply_client_updates(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                          as_of: _dt.datetime | None = None) -> DataFrame:
     """Apply the update requests to borrowers; write the new version and the rejections."""
     borrowers, requests = read_tables(spark, source_dir, "borrowers", "update_requests")
-    result, outcomes = clients.update_clients(borrowers, requests, _as_of(as_of))
-    return _mutation(spark, result, outcomes, output_dir)
+    return _mutation(spark, borrowers, None, requests, _as_of(as_of), output_dir)
 
 
 def apply_client_requests(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                           as_of: _dt.datetime | None = None) -> DataFrame:
     """Apply additions and updates together in call order; write the new version."""
     borrowers, adds, upds = read_tables(spark, source_dir, "borrowers", "add_requests", "update_requests")
-    result, outcomes = clients.apply_requests(borrowers, adds, upds, _as_of(as_of))
-    return _mutation(spark, result, outcomes, output_dir)
+    return _mutation(spark, borrowers, adds, upds, _as_of(as_of), output_dir)
 
 
 def lookup_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:

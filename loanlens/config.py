@@ -73,3 +73,14 @@ def new_run_folder(root: str, job: str) -> str:
 
 def join_path(root: str, *parts: str) -> str:
     return _join(root, *parts)
+
+
+def reliable_checkpoint(df):
+    """Checkpoint ``df`` eagerly to the shared checkpoint folder and return it.
+
+    The result reads the written files, so every later use sees the same
+    rows and partitions, and a lost executor costs a re-read, not a
+    recomputation of the plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -280,21 +280,72 @@ def lending_rule_violations(loans: DataFrame, borrowers: DataFrame, with_user: b
     )
 
 
-def all_violations(borrowers: DataFrame, loans: DataFrame, user_details: DataFrame) -> DataFrame:
-    """Every integrity and lending-rule check over the three tables, without repeats."""
-    return _union(
-        [
-            check_primary_keys(borrowers, loans, user_details),
-            check_not_null(borrowers, loans, user_details),
-            check_foreign_key(loans, borrowers),
-            check_text_lengths(borrowers, loans, user_details),
-            check_status_fields(borrowers, loans),
-            check_loan_term(loans),
-            check_loan_amounts(loans),
-            check_credit_limit(loans, borrowers),
-            lending_rule_violations(loans, borrowers),
+def _row_rules(table: str) -> list[tuple[Column, str]]:
+    """Rules a single row can break, as (condition, rule name)."""
+    status = F.col("status")
+    rules = [(F.col(c).isNull(), f"null_{c}") for c in REQUIRED[table]]
+    rules += [(F.char_length(c) > n, f"too_long_{c}") for c, n in TEXT_LIMITS[table].items()]
+    if table == "borrowers":
+        rules += [
+            (status.isNull() | ~status.isin(*CLIENT_STATUSES), "unknown_status"),
+            ((status == "approved") & (F.col("denied_reason").isNotNull() | F.col("denied_at").isNotNull()),
+             "denial_fields_on_approved"),
+        ]
+    elif table == "loans":
+        amount, tax, due = F.col("loan_amount"), F.col("tax"), F.col("due_amount")
+        term = F.datediff(F.to_date("due_at"), F.to_date("created_at"))
+        rules += [
+            (status.isNull() | ~status.isin(*LOAN_STATUSES), "unknown_status"),
+            (F.col("paid_at").isNotNull() & (status.isNull() | (status != "paid")), "paid_at_not_paid"),
+            (F.col("created_at").isNotNull() & F.col("due_at").isNotNull() & (term != LOAN_TERM_DAYS),
+             f"term_not_{LOAN_TERM_DAYS}_days"),
+            (amount.isNotNull() & tax.isNotNull() & (F.abs(tax - F.lit(TAX_RATE) * amount) > F.lit(AMOUNT_TOLERANCE)),
+             "tax_mismatch"),
+            (amount.isNotNull() & tax.isNotNull() & due.isNotNull() & (due < amount + tax - F.lit(AMOUNT_TOLERANCE)),
+             "due_below_principal_plus_tax"),
         ]
+    return rules
+
+
+def _exploded(df: DataFrame, table: str, rules: list[tuple[Column, str]]) -> DataFrame:
+    names = F.filter(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for c, n in rules]), lambda r: r.isNotNull())
+    return df.select(
+        F.lit(table).alias("table_name"), F.col(KEYS[table]).cast("long").alias("key_value"), F.explode(names).alias("rule")
+    )
+
+
+def all_violations(borrowers: DataFrame, loans: DataFrame, user_details: DataFrame) -> DataFrame:
+    """Every integrity and lending-rule check over the three tables, without repeats.
+
+    The same rules as the single checks, evaluated with fewer passes over the
+    data: one pass per table for the rules a row can break on its own, in
+    which loans are also joined once to a per-borrower summary (whether the
+    borrower exists, their lowest credit limit, their first denial) for the
+    reference, limit and denial rules; one aggregation per table for repeated
+    keys; and one ordered scan of loans for the open-loan and default rules.
+    """
+    summary = borrowers.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.min("credit_limit").alias("_limit"), F.min("denied_at").alias("_denied"), F.lit(True).alias("_known")
     )
+    with_client = loans.join(summary, on="user_id", how="left")
+    client_rules = [
+        (F.col("user_id").isNotNull() & F.col("_known").isNull(), "no_borrower"),
+        (F.col("loan_amount") > F.col("_limit"), "over_credit_limit"),
+        (F.col("created_at").isNotNull() & (F.col("created_at") > F.col("_denied")), "issued_after_denial"),
+    ]
+    timeline = loan_timeline(loans)
+    parts = [
+        _exploded(borrowers, "borrowers", _row_rules("borrowers")),
+        _exploded(user_details, "user_details", _row_rules("user_details")),
+        _exploded(with_client, "loans", _row_rules("loans") + client_rules),
+        check_primary_key(borrowers, "borrowers"),
+        check_primary_key(loans, "loans"),
+        check_primary_key(user_details, "user_details"),
+        _violations(timeline.where(_open_condition()), "loans", "overlapping_open_loan"),
+        _violations(timeline.where(F.col("earlier_first_default_due") <= F.col("created_at")), "loans",
+                    "issued_after_default"),
+    ]
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def violation_counts(violations: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.config import checkpoint_root
+from loanlens.config import reliable_checkpoint
 
 
 @dataclass(frozen=True)
@@ -82,11 +82,10 @@ def running_before(
     # (reliably, in the checkpoint folder) so that the local scan and the block
     # summary below see the same blocks even if adaptive execution coalesces
     # the two reads of the range exchange differently, or a task is retried.
-    checkpoint_root(df.sparkSession)
-    ranged = (
-        base.repartitionByRange(_blocks(df, blocks), *[F.col(k) for k in keys], *order_cols)
-        .withColumn("_blk", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = reliable_checkpoint(
+        base.repartitionByRange(_blocks(df, blocks), *[F.col(k) for k in keys], *order_cols).withColumn(
+            "_blk", F.spark_partition_id()
+        )
     )
 
     local_w = Window.partitionBy("_blk", *keys).orderBy(*order_cols)
@@ -151,14 +150,9 @@ def global_position(df: DataFrame, order: list[Column | str], name: str = "posit
     rows they number come from the same materialization; the table of
     partition offsets has one row per partition.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     cols = df.columns
-    staged = (
-        df.orderBy(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    staged = reliable_checkpoint(
+        df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     )
     counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.select(

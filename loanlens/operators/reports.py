@@ -641,3 +641,34 @@ def loan_sequence_history(loans: DataFrame) -> DataFrame:
         "previous_status",
         floor_days(F.col("_previous_created_at"), F.col("created_at")).alias("days_since_previous"),
     )
+
+
+def daily_cash_position(loans: DataFrame) -> DataFrame:
+    """Cash lent and cash received per calendar day, with the net flow.
+
+    Lent: principal of loans issued that day. Received: amount paid on 'paid'
+    loans settled that day (the running total of a loan is only known as of its
+    settlement, so partial payments of open loans are not dated). One row per
+    day with any movement, in day order.
+    """
+    lent = loans.where(F.col("created_at").isNotNull()).groupBy(F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("loans_issued"), F.sum(money("loan_amount")).alias("_lent")
+    )
+    received = (
+        loans.where((F.col("status") == "paid") & F.col("paid_at").isNotNull())
+        .groupBy(F.to_date("paid_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("loans_paid"), F.sum(money("amount_paid")).alias("_received"))
+    )
+    both = lent.join(received, on="day", how="full")
+    lent_amount = F.coalesce(F.col("_lent"), F.lit(0)).cast("double")
+    received_amount = F.coalesce(F.col("_received"), F.lit(0)).cast("double")
+    return both.select(
+        "day",
+        F.coalesce(F.col("loans_issued"), F.lit(0)).cast("long").alias("loans_issued"),
+        lent_amount.alias("amount_lent"),
+        F.coalesce(F.col("loans_paid"), F.lit(0)).cast("long").alias("loans_paid"),
+        received_amount.alias("amount_received"),
+        (F.coalesce(F.col("_received"), F.lit(0)) - F.coalesce(F.col("_lent"), F.lit(0))).cast("double").alias(
+            "net_flow"
+        ),
+    ).orderBy("day")

@@ -502,3 +502,7 @@ def repayment_forecast(spark, source_dir):
 
 def loan_sequence_history(spark, source_dir):
     return reports.loan_sequence_history(_loans(spark, source_dir))
+
+
+def daily_cash_position(spark, source_dir):
+    return reports.daily_cash_position(_loans(spark, source_dir))

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from loanlens.schemas import KEYS, REQUIRED, TEXT_LIMITS
 
 
-def _validated(df: DataFrame, table: str, extra: list[tuple[Column, str]] = ()) -> tuple[DataFrame, DataFrame]:
+def _tagged(df: DataFrame, table: str, extra: list[tuple[Column, str]] = (), enrich=None) -> DataFrame:
+    """Distinct rows with ``_reasons``, the array of rules each row breaks."""
     key = KEYS[table]
     rows = df.distinct()
+    if enrich is not None:
+        rows = enrich(rows)
     repeated = (
         rows.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -35,33 +38,49 @@ def _validated(df: DataFrame, table: str, extra: list[tuple[Column, str]] = ())
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for cond, name in rules]),
         lambda r: r.isNotNull(),
     )
-    tagged = rows.withColumn("_reasons", reasons)
-    clean = tagged.where(F.size("_reasons") == 0).select(*df.columns)
+    return rows.withColumn("_reasons", reasons)
+
+
+def split_tagged(tagged: DataFrame, table: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Passing rows (``columns`` only) and the quarantine of a tagged frame."""
+    clean = tagged.where(F.size("_reasons") == 0).select(*columns)
     quarantine = tagged.where(F.size("_reasons") > 0).select(
-        F.lit(table).alias("table_name"), F.col(key).cast("long").alias("key_value"), F.explode("_reasons").alias("reason")
+        F.lit(table).alias("table_name"), F.col(KEYS[table]).cast("long").alias("key_value"),
+        F.explode("_reasons").alias("reason"),
     )
     return clean, quarantine
 
 
+def tag_borrowers(borrowers: DataFrame) -> DataFrame:
+    return _tagged(borrowers, "borrowers")
+
+
+def tag_user_details(user_details: DataFrame) -> DataFrame:
+    return _tagged(user_details, "user_details")
+
+
+def tag_loans(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
+    """The reference is looked up after identical rows have collapsed, against
+    the distinct borrower ids."""
+    known = borrowers.select("user_id").where(F.col("user_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    return _tagged(
+        loans,
+        "loans",
+        extra=[(F.col("user_id").isNotNull() & F.col("_known").isNull(), "no_borrower")],
+        enrich=lambda rows: rows.join(known, on="user_id", how="left"),
+    )
+
+
 def validate_borrowers(borrowers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Key, not-null and length constraints of borrowers (status and reason lengths)."""
-    return _validated(borrowers, "borrowers")
+    return split_tagged(tag_borrowers(borrowers), "borrowers", borrowers.columns)
 
 
 def validate_user_details(user_details: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Key and length constraints of the contact table."""
-    return _validated(user_details, "user_details")
+    return split_tagged(tag_user_details(user_details), "user_details", user_details.columns)
 
 
 def validate_loans(loans: DataFrame, borrowers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Key, not-null, status length and borrower-reference constraints of loans."""
-    known = borrowers.select("user_id").where(F.col("user_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
-    with_ref = loans.join(known, on="user_id", how="left")
-    # The reference flag is computed before the rows collapse, so carry it in a
-    # frame that still has the loans columns and the flag only.
-    clean, quarantine = _validated(
-        with_ref.select(*loans.columns, "_known"),
-        "loans",
-        extra=[(F.col("user_id").isNotNull() & F.col("_known").isNull(), "no_borrower")],
-    )
-    return clean.select(*loans.columns), quarantine
+    return split_tagged(tag_loans(loans, borrowers), "loans", loans.columns)

@@ -43,32 +43,39 @@ def _out(spark: SparkSession, output_dir: str | None) -> str:
 # --- Loading -----------------------------------------------------------------
 
 
-def _load(spark, clean: DataFrame, quarantine: DataFrame, table: str, output_dir: str | None) -> DataFrame:
+def _load(spark, tagged: DataFrame, table: str, columns: list[str], output_dir: str | None) -> DataFrame:
+    """Write the passing rows as a new version and the quarantine beside it.
+
+    The tagged rows feed both writes, so they are cached for the duration of
+    the job and computed once.
+    """
     root = join_path(_out(spark, output_dir), "tables", table)
-    version = versions.write_version(clean, root)
-    versions.write_version(quarantine, join_path(_out(spark, output_dir), "quarantine", table), version)
+    tagged = tagged.persist()
+    try:
+        clean, quarantine = quality.split_tagged(tagged, table, columns)
+        version = versions.write_version(clean, root)
+        versions.write_version(quarantine, join_path(_out(spark, output_dir), "quarantine", table), version)
+    finally:
+        tagged.unpersist()
     return versions.read_version(spark, root, version)
 
 
 def load_borrowers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the borrowers export, quarantine failing rows, write the clean table as a new version."""
     (raw,) = read_tables(spark, source_dir, "borrowers")
-    clean, quarantine = quality.validate_borrowers(raw)
-    return _load(spark, clean, quarantine, "borrowers", output_dir)
+    return _load(spark, quality.tag_borrowers(raw), "borrowers", raw.columns, output_dir)
 
 
 def load_loans(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the loans export against borrowers, quarantine failures, write the clean table."""
     raw, borrowers = read_tables(spark, source_dir, "loans", "borrowers")
-    clean, quarantine = quality.validate_loans(raw, borrowers)
-    return _load(spark, clean, quarantine, "loans", output_dir)
+    return _load(spark, quality.tag_loans(raw, borrowers), "loans", raw.columns, output_dir)
 
 
 def load_user_details(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the contact export, quarantine failing rows, write the clean table."""
     (raw,) = read_tables(spark, source_dir, "user_details")
-    clean, quarantine = quality.validate_user_details(raw)
-    return _load(spark, clean, quarantine, "user_details", output_dir)
+    return _load(spark, quality.tag_user_details(raw), "user_details", raw.columns, output_dir)
 
 
 # --- Client mutations -----------------------------------------------------------

@@ -265,9 +265,10 @@ def client_scores(borrowers: DataFrame, loans: DataFrame, weights: tuple[float,
     )
 
 
-def best_clients(borrowers: DataFrame, loans: DataFrame, k: int = 10) -> DataFrame:
-    """The k best clients by rounded score (NULL first), ties by user_id."""
-    return client_scores(borrowers, loans).orderBy(F.desc_nulls_first("score"), F.asc("user_id")).limit(k)
+def best_clients(borrowers: DataFrame, loans: DataFrame, k: int | None = 10) -> DataFrame:
+    """The k best clients by rounded score (NULL first), ties by user_id; all of them if k is None."""
+    ranked = client_scores(borrowers, loans).orderBy(F.desc_nulls_first("score"), F.asc("user_id"))
+    return ranked if k is None else ranked.limit(k)
 
 
 def unpaid_on_defaults(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
@@ -289,9 +290,10 @@ def unpaid_on_defaults(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
-def worst_clients(borrowers: DataFrame, loans: DataFrame, k: int = 10) -> DataFrame:
-    """The k clients leaving the largest unpaid balance on defaulted loans."""
-    return unpaid_on_defaults(borrowers, loans).orderBy(F.desc_nulls_first("unpaid_amount"), F.asc("user_id")).limit(k)
+def worst_clients(borrowers: DataFrame, loans: DataFrame, k: int | None = 10) -> DataFrame:
+    """The k clients leaving the largest unpaid balance on defaulted loans; all of them if k is None."""
+    ranked = unpaid_on_defaults(borrowers, loans).orderBy(F.desc_nulls_first("unpaid_amount"), F.asc("user_id"))
+    return ranked if k is None else ranked.limit(k)
 
 
 def worst_clients_ranking(borrowers: DataFrame, loans: DataFrame) -> DataFrame:

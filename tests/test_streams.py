@@ -136,3 +136,43 @@ def test_client_requests_stream_equals_batch(spark, scratch):
     expected, expected_out = apply_requests(borrowers, adds, upds, now)
     assert rows_of(table) == rows_of(expected)
     assert outcomes.count() == adds.count() + upds.count()
+
+
+def _last_by_arrival(rows, key):
+    latest = {}
+    for r in rows:
+        if r[key] is not None:
+            latest[r[key]] = r
+    return latest
+
+
+@pytest.mark.parametrize("table,key,start", [("borrowers", "user_id", sj.start_borrower_upsert),
+                                            ("user_details", "user_id", sj.start_contact_upsert)])
+def test_keyed_upserts_keep_the_last_record(spark, scratch, table, key, start):
+    src = scale_dir("odd")
+    out, cp = _dirs(scratch)
+    _run(start(read_feed(spark, src, table, file_glob=f"{table}.parquet"), out, cp))
+    got = {r[key]: tuple(r) for r in sj.read_upserted(spark, out).collect()}
+    stored = with_arrival_order(read_table(spark, table_path(src, table), table)).orderBy("arrival_row").drop(
+        "arrival_file", "arrival_row"
+    ).collect()
+    expected = {k: tuple(v) for k, v in _last_by_arrival(stored, key).items()}
+    assert got == expected
+
+
+def test_loan_upsert_matches_last_valid_record(spark, scratch):
+    src = scale_dir("odd")
+    borrowers = read_table(spark, table_path(src, "borrowers"), "borrowers")
+    known = {r.user_id for r in borrowers.select("user_id").collect()}
+    out, cp = _dirs(scratch)
+    _run(sj.start_loan_upsert(read_feed(spark, src, "loans", file_glob="loans.parquet"), borrowers, out, cp))
+    got = {r.loan_id: tuple(r) for r in sj.read_upserted(spark, out).collect()}
+    stored = with_arrival_order(read_table(spark, table_path(src, "loans"), "loans")).orderBy("arrival_row").drop(
+        "arrival_file", "arrival_row"
+    ).collect()
+    valid = [r for r in stored if r.user_id is not None and r.loan_id is not None
+             and (r.status is None or len(r.status) <= 20) and r.user_id in known]
+    expected = {k: tuple(v) for k, v in _last_by_arrival(valid, "loan_id").items()}
+    assert got == expected
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine", "version=00000001"))
+    assert quarantined.count() >= len(stored) - len(valid)

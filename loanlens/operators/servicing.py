@@ -103,8 +103,8 @@ def reminder_messages(due: DataFrame, run_date: str) -> DataFrame:
 
 
 def reminder_outbox(user_details: DataFrame, loans: DataFrame, as_of: Column, run_date: str) -> DataFrame:
-    """One reminder message per due loan (identical rows once), with its cadence."""
-    return reminder_messages(due_payments(user_details, loans, as_of).distinct(), run_date)
+    """One reminder message per due loan, with its cadence; identical messages appear once."""
+    return reminder_messages(due_payments(user_details, loans, as_of), run_date).distinct()
 
 
 def activity_digest(loans: DataFrame, as_of: Column, days: int = 70) -> DataFrame:

@@ -67,7 +67,8 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     return spark.read.parquet(version_path(root, v))
 
 
-def write_version(df: DataFrame, root: str, version: int | None = None) -> int:
+def write_version(df: DataFrame, root: str, version: int | None = None,
+                  partition_by: list[str] | None = None) -> int:
     """Write ``df`` as a new committed version of the table at ``root``.
 
     Without ``version`` the next number after the latest committed one is used.
@@ -86,8 +87,11 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> int:
     if path_exists(spark, target):
         # An earlier attempt at this version failed before committing: write
         # it under the next free number instead of touching the leftovers.
-        return write_version(df, root, None)
-    df.write.mode("errorifexists").parquet(target)
+        return write_version(df, root, None, partition_by)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
     return version
 
 

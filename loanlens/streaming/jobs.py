@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from loanlens.config import join_path
 from loanlens.functions.exprs import floor_days, money, pct
@@ -27,6 +28,8 @@ from loanlens.streaming.feeds import ARRIVAL
 from loanlens.streaming.sinks import (
     already_done,
     append_batch,
+    append_keyed,
+    read_keyed,
     batch_version,
     current_before,
     latest_by_key,
@@ -281,6 +284,18 @@ REQUEST_SCHEMA = (
     "request_seq bigint, user_id bigint, status string, batch int, credit_limit double, interest_rate double, "
     "denied_reason string, source string"
 )
+REQUEST_STRUCT = StructType(
+    [
+        StructField("request_seq", LongType()),
+        StructField("user_id", LongType()),
+        StructField("status", StringType()),
+        StructField("batch", IntegerType()),
+        StructField("credit_limit", DoubleType()),
+        StructField("interest_rate", DoubleType()),
+        StructField("denied_reason", StringType()),
+        StructField("source", StringType()),
+    ]
+)
 
 
 def request_feed(additions: DataFrame, updates: DataFrame) -> DataFrame:
@@ -297,8 +312,9 @@ def start_client_requests(requests: DataFrame, borrowers: DataFrame, as_of: Colu
                           checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Apply client additions and updates as they arrive, in request_seq order.
 
-    Every request is logged. For the clients a micro-batch names, the borrowers
-    rows and all logged requests of those clients are replayed with
+    Every request is logged, partitioned by a hash bucket of user_id. For the
+    clients a micro-batch names, the borrowers rows and all logged requests of
+    those clients (read from their buckets only) are replayed with
     :func:`loanlens.operators.clients.apply_requests`, and the result replaces
     those clients' rows. Clients are independent of each other, so this equals
     applying every request in order, whichever micro-batch a request arrives in.
@@ -313,12 +329,13 @@ def start_client_requests(requests: DataFrame, borrowers: DataFrame, as_of: Colu
         spark = batch.sparkSession
         if already_done(spark, table, batch_id):
             return
-        append_batch(batch.select(*REQUEST_COLUMNS), log_root, batch_id)
-        logged = read_appended(spark, log_root, REQUEST_SCHEMA).where(
-            F.col("request_seq").isNotNull()
-        ).dropDuplicates(["request_seq", "source"])
+        append_keyed(batch.select(*REQUEST_COLUMNS), log_root, batch_id, "user_id")
         touched = batch.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-        mine = logged.join(touched, on="user_id", how="left_semi")
+        mine = (
+            read_keyed(spark, log_root, REQUEST_STRUCT, touched, "user_id")
+            .where(F.col("request_seq").isNotNull())
+            .dropDuplicates(["request_seq", "source"])
+        )
         base = borrowers.join(touched, on="user_id", how="left_semi")
         rows, outcomes = clients.apply_requests(
             base,
@@ -363,9 +380,10 @@ def start_lending_rule_alerts(feed: DataFrame, borrowers: DataFrame, target_root
                               available_now: bool = True) -> StreamingQuery:
     """Alerts for loans that break the one-open-loan rule or follow a denial or default.
 
-    Each borrower's loans are kept in a log (the per-borrower state). For the
-    borrowers a micro-batch touches, the rules are re-evaluated over all their
-    logged loans and their alerts replaced, so an alert that later data no
+    Each borrower's loans are kept in a log partitioned by a hash bucket of
+    user_id (the per-borrower state). For the borrowers a micro-batch touches,
+    the rules are re-evaluated over all their logged loans, read from their
+    buckets only, and their alerts replaced, so an alert that later data no
     longer supports is withdrawn and the order of arrival does not matter.
     """
     log_root = join_path(target_root, "_loans")
@@ -376,9 +394,9 @@ def start_lending_rule_alerts(feed: DataFrame, borrowers: DataFrame, target_root
         spark = batch.sparkSession
         if already_done(spark, table, batch_id):
             return
-        append_batch(batch.select(*columns), log_root, batch_id)
+        append_keyed(batch.select(*columns), log_root, batch_id, "user_id")
         touched = batch.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-        theirs = read_appended(spark, log_root, LOG_SCHEMA).join(touched, on="user_id", how="left_semi")
+        theirs = read_keyed(spark, log_root, LOG_SCHEMA, touched, "user_id")
         alerts = checks.lending_rule_violations(theirs, borrowers, with_user=True)
         current = current_before(spark, table, batch_id)
         merged = alerts if current is None else current.join(touched, on="user_id", how="left_anti").unionByName(alerts)

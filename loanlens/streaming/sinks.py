@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanlens.sources import versions
 from loanlens.streaming.feeds import arrival_struct
@@ -20,9 +21,9 @@ def already_done(spark: SparkSession, root: str, batch_id: int) -> bool:
     return batch_version(batch_id) in versions.committed_versions(spark, root)
 
 
-def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write the rows of one micro-batch as their own version (skipped if already written)."""
-    versions.write_version(df, root, batch_version(batch_id))
+    versions.write_version(df, root, batch_version(batch_id), partition_by)
 
 
 def read_appended(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -33,6 +34,38 @@ def read_appended(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
+LOG_BUCKETS = 64
+
+
+def key_bucket(column: str) -> "F.Column":
+    """Hash bucket of a key, for logs partitioned so a few keys read a few folders."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(LOG_BUCKETS)).cast("int")
+
+
+def append_keyed(df: DataFrame, root: str, batch_id: int, key: str) -> None:
+    """Append a micro-batch to a log partitioned by the hash bucket of ``key``."""
+    append_batch(df.withColumn("bucket", key_bucket(key)), root, batch_id, ["bucket"])
+
+
+def read_keyed(spark: SparkSession, root: str, schema: StructType, keys: DataFrame, key: str) -> DataFrame:
+    """The logged rows whose ``key`` is among ``keys[key]``.
+
+    Only the bucket folders of those keys are read: the distinct bucket
+    numbers (at most LOG_BUCKETS values) pick the ``bucket=`` folders of each
+    committed micro-batch.
+    """
+    buckets = {r[0] for r in keys.select(key_bucket(key)).distinct().collect()}
+    wanted = {f"bucket={b}" for b in buckets}
+    paths = []
+    for v in versions.committed_versions(spark, root):
+        folder = versions.version_path(root, v)
+        paths += [f"{folder}/{name}" for name in versions.list_children(spark, folder) if name in wanted]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    logged = spark.read.schema(schema).parquet(*paths)
+    return logged.join(keys.select(key).distinct(), on=key, how="left_semi")
+
+
 def latest_by_key(batch: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """One row per key: the record that arrived last in this batch."""
     latest = F.max_by(F.struct(*[F.col(c) for c in columns]), arrival_struct())

@@ -92,3 +92,20 @@ def test_lookup_returns_each_row_once(spark):
     got = sql.lookup_clients(b, ids)
     assert got.columns == b.columns
     assert sorted(r.user_id for r in got.collect()) == [2, 2]
+
+
+def test_contact_clusters_follow_long_chains(spark):
+    from loanlens.operators.contacts import shared_contact_clusters
+    from loanlens.schemas import USER_DETAILS
+
+    # Made-up contacts: clients 1..40 form one chain, each sharing an e-mail with
+    # the next and a phone with the one after that; 100 and 101 share only a
+    # phone written with punctuation; 200 shares nothing.
+    rows = []
+    for i in range(1, 41):
+        rows.append((i, f"n{i}", f"link{i // 2}@example.com", None, f"55{(i + 1) // 2:04d}"))
+    rows += [(100, "a", None, None, "(11) 2222-3333"), (101, "b", " ", None, "11 22223333"), (200, "c", "x@example.com", None, None)]
+    got = {r.user_id: (r.cluster_id, r.cluster_size) for r in shared_contact_clusters(spark.createDataFrame(rows, USER_DETAILS)).collect()}
+    assert {u: got[u] for u in range(1, 41)} == {u: (1, 40) for u in range(1, 41)}
+    assert got[100] == (100, 2) and got[101] == (100, 2)
+    assert 200 not in got

@@ -16,6 +16,7 @@ Loan statuses compare exactly: case and spaces count. Money sums are exact
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -674,3 +675,73 @@ def daily_cash_position(loans: DataFrame) -> DataFrame:
             "net_flow"
         ),
     ).orderBy("day")
+
+
+# Days-past-due buckets of the portfolio-at-risk report.
+PAR_BUCKETS = ["current", "dpd_1_30", "dpd_31_60", "dpd_61_90", "dpd_over_90"]
+
+
+def portfolio_at_risk(borrowers: DataFrame, loans: DataFrame, as_of: Column) -> DataFrame:
+    """Money owed on ongoing loans per batch, split by days past due.
+
+    A loan not yet due (or due exactly at ``as_of``) is 'current'; otherwise
+    its whole days past due put it in 1-30, 31-60, 61-90 or over 90. The
+    balance is the due amount minus the amount paid (rows with a NULL operand
+    or due time are left out of the sums, not the counts). One row per batch,
+    over borrowers joined to loans; loans are reduced per client first.
+    """
+    dpd = floor_days(F.col("due_at"), as_of)
+    late = F.col("due_at") < as_of
+    conditions = {
+        "current": ~late,
+        "dpd_1_30": late & (dpd <= 30),
+        "dpd_31_60": late & (dpd > 30) & (dpd <= 60),
+        "dpd_61_90": late & (dpd > 60) & (dpd <= 90),
+        "dpd_over_90": late & (dpd > 90),
+    }
+    balance = money("due_amount") - money("amount_paid")
+    per_user = (
+        loans.where(F.col("status") == "ongoing")
+        .groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("ongoing_cnt"),
+            *[F.sum(F.when(conditions[b], balance)).alias(b) for b in PAR_BUCKETS],
+        )
+    )
+    by_batch = (
+        per_user.join(borrowers.select("user_id", "batch"), on="user_id", how="inner")
+        .groupBy("batch")
+        .agg(F.sum("ongoing_cnt").alias("ongoing_cnt"), *[F.sum(b).alias(b) for b in PAR_BUCKETS])
+    )
+    amounts = {b: F.coalesce(F.col(b), F.lit(0)) for b in PAR_BUCKETS}
+    total = reduce(lambda a, b: a + b, amounts.values())
+    at_risk = reduce(lambda a, b: a + b, [amounts[b] for b in PAR_BUCKETS if b != "current"])
+    return by_batch.select(
+        F.col("batch").cast("int"),
+        F.col("ongoing_cnt").cast("long"),
+        *[amounts[b].cast("double").alias(f"{b}_amount") for b in PAR_BUCKETS],
+        pct(at_risk.cast("double"), total.cast("double")).alias("at_risk_share"),
+    ).orderBy(F.asc_nulls_last("batch"))
+
+
+def collection_rate_by_due_month(loans: DataFrame, as_of: Column) -> DataFrame:
+    """Share of the due amount collected, per calendar month of the due date.
+
+    Only loans due at or before ``as_of`` count, whatever their status; the
+    rate is 100 * amount paid / amount due over loans with both amounts set.
+    """
+    due = loans.where(F.col("due_at") <= as_of)
+    both = F.col("due_amount").isNotNull() & F.col("amount_paid").isNotNull()
+    g = due.groupBy(F.year("due_at").alias("years"), F.month("due_at").alias("months")).agg(
+        F.count(F.lit(1)).alias("loans_due"),
+        F.sum(F.when(both, money("due_amount"))).alias("_due"),
+        F.sum(F.when(both, money("amount_paid"))).alias("_paid"),
+    )
+    return g.select(
+        F.col("years").cast("int"),
+        F.col("months").cast("int"),
+        F.col("loans_due").cast("long"),
+        F.col("_due").cast("double").alias("amount_due"),
+        F.col("_paid").cast("double").alias("amount_collected"),
+        pct(F.col("_paid").cast("double"), F.col("_due").cast("double")).alias("collection_rate"),
+    ).orderBy("years", "months")

@@ -513,3 +513,11 @@ def loan_sequence_history(spark, source_dir):
 
 def daily_cash_position(spark, source_dir):
     return reports.daily_cash_position(_loans(spark, source_dir))
+
+
+def portfolio_at_risk(spark, source_dir):
+    return reports.portfolio_at_risk(*_bl(spark, source_dir), _as_of(None))
+
+
+def collection_rate_by_due_month(spark, source_dir):
+    return reports.collection_rate_by_due_month(_loans(spark, source_dir), _as_of(None))

@@ -104,3 +104,23 @@ def test_forecast_is_bounded(tables):
     )
     assert bad.count() == 0
     assert f.count() == loans.where("status = 'ongoing' AND due_amount > 0").count()
+
+
+def test_settlement_day_quantiles(tables):
+    borrowers, loans = tables
+    got = approx.approx_settlement_days_quantiles(borrowers, loans).collect()
+    paid = (
+        loans.where("status = 'paid' AND created_at IS NOT NULL AND paid_at IS NOT NULL")
+        .join(borrowers.select("user_id", "batch"), "user_id")
+        .select("batch", ((F.unix_micros(F.col("paid_at").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))) / 86400e6).alias("d"))
+        .collect()
+    )
+    data = {}
+    for r in paid:
+        data.setdefault(r.batch, []).append(r.d)
+    for r in got:
+        values = data[r.batch]
+        assert r.paid_loans == len(values)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert any(abs(v - x) < 1e-9 for x in values)
+            assert _rank_ok([round(x, 9) for x in values], round(v, 9), q)

@@ -127,3 +127,25 @@ def test_summary_message_text(tables):
     row = servicing.summary_outbox(loans, as_timestamp(AS_OF), "2024-01-25", "ops@example.org", ["a", "b"]).collect()[0]
     assert row.body == "Activity in the 70 days to 2024-01-25: 3 loans issued for 4000.00; 1 loans paid for 1200.00."
     assert row.attachments == ["a", "b"]
+
+
+def test_operations_summary_job_exports_its_attachments(spark, scratch):
+    import csv
+    import glob
+    import os
+    import uuid
+
+    from loanlens.plans import jobs
+    from tests.conftest import scale_dir
+
+    out = os.path.join(scratch, f"ops-{uuid.uuid4().hex[:8]}")
+    row = jobs.operations_summary_job(spark, scale_dir("sf0.001"), output_dir=out).collect()[0]
+    assert row.message_key == "summary/2024-01-25" and row.subject == "Loan operations summary"
+    yearly, monthly = row.attachments
+    for path, first in ((yearly, "years"), (monthly, "years")):
+        files = glob.glob(os.path.join(path.replace("file:", ""), "*.csv"))
+        assert files
+        with open(files[0]) as fh:
+            assert next(csv.reader(fh))[0] == first
+    again = jobs.operations_summary_job(spark, scale_dir("sf0.001"), output_dir=out).collect()
+    assert [tuple(r) for r in again] == [tuple(row)]

@@ -76,7 +76,7 @@ def trunc_days(start: Column | str, end: Column | str) -> Column:
 
 
 def as_timestamp(value: str | _dt.datetime | _dt.date) -> Column:
-    """A literal TIMESTAMP_NTZ for a job's reference time."""
+    """A literal TIMESTAMP_NTZ for a job's as-of time."""
     if isinstance(value, _dt.datetime):
         text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     elif isinstance(value, _dt.date):

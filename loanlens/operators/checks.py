@@ -321,7 +321,7 @@ def all_violations(borrowers: DataFrame, loans: DataFrame, user_details: DataFra
     data: one pass per table for the rules a row can break on its own, in
     which loans are also joined once to a per-borrower summary (whether the
     borrower exists, their lowest credit limit, their first denial) for the
-    reference, limit and denial rules; one aggregation per table for repeated
+    missing-borrower, limit and denial rules; one aggregation per table for repeated
     keys; and one ordered scan of loans for the open-loan and default rules.
     """
     summary = borrowers.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(

@@ -60,7 +60,7 @@ def tag_user_details(user_details: DataFrame) -> DataFrame:
 
 
 def tag_loans(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
-    """The reference is looked up after identical rows have collapsed, against
+    """The borrower lookup happens after identical rows have collapsed, against
     the distinct borrower ids."""
     known = borrowers.select("user_id").where(F.col("user_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
     return _tagged(
@@ -82,5 +82,5 @@ def validate_user_details(user_details: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def validate_loans(loans: DataFrame, borrowers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Key, not-null, status length and borrower-reference constraints of loans."""
+    """Key, not-null, status length and borrower-existence constraints of loans."""
     return split_tagged(tag_loans(loans, borrowers), "loans", loans.columns)

@@ -2,7 +2,7 @@
 
 Messages are rows of an outbox table ``(message_key, recipient, subject, body,
 attachments)``; building the outbox sends nothing. Every job takes its
-reference time ``as_of`` explicitly, so a re-run for the same date gives the
+as-of time ``as_of`` explicitly, so a re-run for the same date gives the
 same rows.
 """
 

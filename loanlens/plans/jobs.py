@@ -6,7 +6,7 @@ state (loads, mutations, outboxes, violation lists) write under an output
 folder (``output_dir``, by default ``<warehouse>/loanlens``) and return what
 they wrote, read back from storage.
 
-The reference time of every job defaults to the moment the portfolio data is
+The as-of time of every job defaults to the moment the portfolio data is
 frozen at, 2024-01-25 00:00:00.
 """
 

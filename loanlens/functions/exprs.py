@@ -2,7 +2,9 @@
 
 Money is stored as DOUBLE. Sums of money go through an exact decimal so that a
 total does not depend on how rows are split across tasks or in which order the
-partial sums meet; the total is returned as DOUBLE. Rounding for reports goes
+partial sums meet; the total is returned as DOUBLE. Conversions use
+``try_cast`` and divisions are guarded, so one absurd value (NaN, infinite,
+beyond 18 integer digits) is left out instead of failing a job in ANSI mode. Rounding for reports goes
 through a decimal too, which rounds half away from zero on the decimal digits
 rather than on the binary approximation.
 """
@@ -27,8 +29,8 @@ def _col(c: Column | str) -> Column:
 
 
 def money(c: Column | str) -> Column:
-    """A DOUBLE amount as an exact decimal (NULL stays NULL)."""
-    return _col(c).cast(MONEY_DECIMAL)
+    """A DOUBLE amount as an exact decimal; NULL, NaN, infinite or out-of-range values become NULL."""
+    return _col(c).try_cast(MONEY_DECIMAL)
 
 
 def money_sum(c: Column | str) -> Column:
@@ -42,7 +44,7 @@ def money_sum(c: Column | str) -> Column:
 
 def r2(c: Column | str) -> Column:
     """Round a DOUBLE to two places, half away from zero, returning DOUBLE."""
-    return F.round(_col(c).cast(ROUNDING_DECIMAL), 2).cast("double")
+    return F.round(_col(c).try_cast(ROUNDING_DECIMAL), 2).cast("double")
 
 
 def r2_exact(c: Column | str) -> Column:
@@ -96,7 +98,7 @@ def month_label(years: Column | str, months: Column | str) -> Column:
 
 def money_text(c: Column | str) -> Column:
     """An amount with exactly two decimals, '.' separator and no grouping; 'n/a' for NULL."""
-    return F.coalesce(F.round(_col(c).cast(ROUNDING_DECIMAL), 2).cast("decimal(38,2)").cast("string"), F.lit("n/a"))
+    return F.coalesce(F.round(_col(c).try_cast(ROUNDING_DECIMAL), 2).cast("decimal(38,2)").cast("string"), F.lit("n/a"))
 
 
 def reminder_every_days(due_in: Column | str) -> Column:

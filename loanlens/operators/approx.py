@@ -103,7 +103,7 @@ def heavy_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     total = df.select(F.count(F.lit(1))).scalar()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n").cast("double") >= F.lit(share) * total.cast("double")).select(
-        F.col(key), F.col("n").alias("count"), (F.lit(100.0) * F.col("n") / total.cast("double")).alias("share")
+        F.col(key), F.col("n").alias("count"), F.try_divide(F.lit(100.0) * F.col("n"), total.cast("double")).alias("share")
     )
 
 

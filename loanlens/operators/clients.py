@@ -41,8 +41,13 @@ def normalize_denial(requests: DataFrame, as_of: Column) -> DataFrame:
 
 
 def _whole(c: str, dtype: str) -> Column:
-    """A requested amount as an integer, rounded to the nearest, halves to even."""
-    return F.bround(F.col(c), 0).cast(dtype)
+    """A requested amount as an integer, rounded to the nearest, halves to even
+    (NULL when it cannot be represented)."""
+    return F.bround(F.col(c), 0).try_cast(dtype)
+
+
+def _representable(c: str, dtype: str) -> Column:
+    return F.col(c).isNull() | _whole(c, dtype).isNotNull()
 
 
 def _requests(additions: DataFrame | None, updates: DataFrame | None, as_of: Column) -> DataFrame:
@@ -72,6 +77,7 @@ def classify_requests(
 
     An addition is rejected for a NULL id ('null_user_id'), a status over 20
     characters ('status_too_long'), a kept reason over 200 ('reason_too_long'),
+    a limit or rate that is no representable integer ('amount_out_of_range'),
     an id already in borrowers ('user_exists') or an id a valid earlier
     addition inserted ('duplicate_request'). An update is rejected for the same
     length and NULL faults, or when its client is neither in borrowers nor
@@ -91,6 +97,10 @@ def classify_requests(
         F.when(F.col("user_id").isNull(), F.lit("null_user_id"))
         .when(F.char_length("status") > _LIMITS["status"], F.lit("status_too_long"))
         .when(F.char_length("denied_reason") > _LIMITS["denied_reason"], F.lit("reason_too_long"))
+        .when(
+            ~(_representable("credit_limit", "long") & _representable("interest_rate", "int")),
+            F.lit("amount_out_of_range"),
+        )
     )
     is_add = F.col("source") == ADDITIONS
     per_client = Window.partitionBy("user_id")

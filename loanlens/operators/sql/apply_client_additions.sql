@@ -10,6 +10,8 @@ WITH r AS (
       AND user_id NOT IN (SELECT user_id FROM borrowers WHERE user_id IS NOT NULL)
       AND coalesce(length(status) <= 20, true)
       AND coalesce(length(kept_reason) <= 200, true)
+      AND (credit_limit IS NULL OR TRY_CAST(round_even(credit_limit, 0) AS BIGINT) IS NOT NULL)
+      AND (interest_rate IS NULL OR TRY_CAST(round_even(interest_rate, 0) AS INTEGER) IS NOT NULL)
 ), w AS (
     SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY request_seq) = 1
 )

@@ -16,12 +16,16 @@ WITH a AS (
       AND user_id NOT IN (SELECT user_id FROM borrowers WHERE user_id IS NOT NULL)
       AND coalesce(length(status) <= 20, true)
       AND coalesce(length(kept_reason) <= 200, true)
+      AND (credit_limit IS NULL OR TRY_CAST(round_even(credit_limit, 0) AS BIGINT) IS NOT NULL)
+      AND (interest_rate IS NULL OR TRY_CAST(round_even(interest_rate, 0) AS INTEGER) IS NOT NULL)
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY request_seq) = 1
 ), valid_updates AS (
     SELECT u.* FROM u
     WHERE u.user_id IS NOT NULL
       AND coalesce(length(u.status) <= 20, true)
       AND coalesce(length(u.kept_reason) <= 200, true)
+      AND (u.credit_limit IS NULL OR TRY_CAST(round_even(u.credit_limit, 0) AS BIGINT) IS NOT NULL)
+      AND (u.interest_rate IS NULL OR TRY_CAST(round_even(u.interest_rate, 0) AS INTEGER) IS NOT NULL)
       AND (u.user_id IN (SELECT user_id FROM borrowers WHERE user_id IS NOT NULL)
            OR EXISTS (SELECT 1 FROM added x WHERE x.user_id = u.user_id AND x.request_seq < u.request_seq))
 ), w AS (

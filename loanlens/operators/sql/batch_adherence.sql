@@ -1,6 +1,6 @@
 -- Loan outcomes per client batch over borrowers joined to loans.
 WITH j AS (
-    SELECT b.batch, l.status, CAST(l.loan_amount AS DECIMAL(28,10)) AS amt
+    SELECT b.batch, l.status, TRY_CAST(l.loan_amount AS DECIMAL(28,10)) AS amt
     FROM borrowers b JOIN loans l ON b.user_id = l.user_id
 ), g AS (
     SELECT batch,

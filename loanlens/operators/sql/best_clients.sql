@@ -6,8 +6,8 @@ WITH j AS (
     WHERE b.status = 'approved'
 ), per AS (
     SELECT user_id,
-           SUM(CASE WHEN status = 'paid' THEN CAST(amount_paid AS DECIMAL(28,10)) ELSE 0 END) AS paid_x,
-           SUM(CAST(loan_amount AS DECIMAL(28,10))) AS principal_x,
+           SUM(CASE WHEN status = 'paid' THEN TRY_CAST(amount_paid AS DECIMAL(28,10)) ELSE 0 END) AS paid_x,
+           SUM(TRY_CAST(loan_amount AS DECIMAL(28,10))) AS principal_x,
            SUM(CASE WHEN paid_at IS NOT NULL AND created_at IS NOT NULL
                     THEN trunc((epoch_us(paid_at) - epoch_us(created_at)) / 86400000000.0) END) AS days_sum,
            COUNT(CASE WHEN paid_at IS NOT NULL AND created_at IS NOT NULL THEN 1 END) AS days_n
@@ -26,9 +26,9 @@ WITH j AS (
 )
 SELECT CAST(user_id AS BIGINT) AS user_id,
        CAST(CAST(round(paid_x, 2) AS VARCHAR) AS DOUBLE) AS total_paid_amount,
-       CAST(CAST(round(CAST(ratio AS DECIMAL(38,10)), 2) AS VARCHAR) AS DOUBLE) AS repayment_ratio,
+       CAST(CAST(round(TRY_CAST(ratio AS DECIMAL(38,10)), 2) AS VARCHAR) AS DOUBLE) AS repayment_ratio,
        days AS avg_return_time,
-       CAST(CAST(round(CAST(
+       CAST(CAST(round(TRY_CAST(
            CAST(0.5 AS DOUBLE) * (CASE WHEN phi = plo THEN CAST(0 AS DOUBLE) ELSE (paid - plo) / (phi - plo) END)
          + CAST(0.3 AS DOUBLE) * (CASE WHEN dhi = dlo THEN CAST(0 AS DOUBLE)
                                   ELSE CAST(dhi - days AS DOUBLE) / CAST(dhi - dlo AS DOUBLE) END)

@@ -4,8 +4,8 @@ WITH g AS (
     SELECT CAST(year(created_at) AS INTEGER) AS years,
            CAST(month(created_at) AS INTEGER) AS months,
            COUNT(*) AS n,
-           SUM(CAST(loan_amount AS DECIMAL(28,10))) AS p,
-           SUM(CAST(due_amount AS DECIMAL(28,10)) - CAST(loan_amount AS DECIMAL(28,10)) - CAST(tax AS DECIMAL(28,10))) AS e
+           SUM(TRY_CAST(loan_amount AS DECIMAL(28,10))) AS p,
+           SUM(TRY_CAST(due_amount AS DECIMAL(28,10)) - TRY_CAST(loan_amount AS DECIMAL(28,10)) - TRY_CAST(tax AS DECIMAL(28,10))) AS e
     FROM loans
     GROUP BY 1, 2
 ), d AS (

@@ -9,9 +9,9 @@ WITH c AS (
            COUNT(*) FILTER (WHERE status = 'paid') AS paid_cnt,
            COUNT(*) FILTER (WHERE status = 'default') AS default_cnt,
            COUNT(*) FILTER (WHERE status = 'ongoing') AS ongoing_cnt,
-           SUM(CAST(loan_amount AS DECIMAL(28,10))) AS p,
-           SUM(CASE WHEN status = 'default' THEN CAST(due_amount AS DECIMAL(28,10)) - CAST(amount_paid AS DECIMAL(28,10)) END) AS ud,
-           SUM(CASE WHEN status = 'ongoing' THEN CAST(due_amount AS DECIMAL(28,10)) - CAST(amount_paid AS DECIMAL(28,10)) END) AS oo,
+           SUM(TRY_CAST(loan_amount AS DECIMAL(28,10))) AS p,
+           SUM(CASE WHEN status = 'default' THEN TRY_CAST(due_amount AS DECIMAL(28,10)) - TRY_CAST(amount_paid AS DECIMAL(28,10)) END) AS ud,
+           SUM(CASE WHEN status = 'ongoing' THEN TRY_CAST(due_amount AS DECIMAL(28,10)) - TRY_CAST(amount_paid AS DECIMAL(28,10)) END) AS oo,
            MIN(created_at) AS first_loan_at,
            MAX(created_at) AS last_loan_at
     FROM loans GROUP BY user_id

@@ -3,8 +3,8 @@ WITH g AS (
     SELECT CAST(year(due_at) AS INTEGER) AS years,
            CAST(month(due_at) AS INTEGER) AS months,
            COUNT(*) AS n,
-           SUM(CASE WHEN due_amount IS NOT NULL AND amount_paid IS NOT NULL THEN CAST(due_amount AS DECIMAL(28,10)) END) AS d,
-           SUM(CASE WHEN due_amount IS NOT NULL AND amount_paid IS NOT NULL THEN CAST(amount_paid AS DECIMAL(28,10)) END) AS p
+           SUM(CASE WHEN due_amount IS NOT NULL AND amount_paid IS NOT NULL THEN TRY_CAST(due_amount AS DECIMAL(28,10)) END) AS d,
+           SUM(CASE WHEN due_amount IS NOT NULL AND amount_paid IS NOT NULL THEN TRY_CAST(amount_paid AS DECIMAL(28,10)) END) AS p
     FROM loans
     WHERE due_at <= TIMESTAMP '2024-01-25 00:00:00'
     GROUP BY 1, 2

@@ -1,9 +1,9 @@
 -- Cash lent (principal by issue day) and received (paid loans by settlement day) per day.
 WITH lent AS (
-    SELECT CAST(created_at AS DATE) AS day, COUNT(*) AS n, SUM(CAST(loan_amount AS DECIMAL(28,10))) AS a
+    SELECT CAST(created_at AS DATE) AS day, COUNT(*) AS n, SUM(TRY_CAST(loan_amount AS DECIMAL(28,10))) AS a
     FROM loans WHERE created_at IS NOT NULL GROUP BY 1
 ), received AS (
-    SELECT CAST(paid_at AS DATE) AS day, COUNT(*) AS n, SUM(CAST(amount_paid AS DECIMAL(28,10))) AS a
+    SELECT CAST(paid_at AS DATE) AS day, COUNT(*) AS n, SUM(TRY_CAST(amount_paid AS DECIMAL(28,10))) AS a
     FROM loans WHERE status = 'paid' AND paid_at IS NOT NULL GROUP BY 1
 )
 SELECT COALESCE(l.day, r.day) AS day,

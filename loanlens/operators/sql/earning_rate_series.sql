@@ -8,10 +8,10 @@ WITH g AS (
     SELECT CAST(year(created_at) AS INTEGER) AS years,
            CAST(month(created_at) AS INTEGER) AS months,
            COUNT(*) AS n,
-           SUM(CAST(loan_amount AS DECIMAL(28,10))) AS p,
-           SUM(CASE WHEN status = 'default' THEN CAST(due_amount AS DECIMAL(28,10)) ELSE 0 END) AS d,
-           SUM(CAST(amount_paid AS DECIMAL(28,10))) AS a,
-           SUM(CAST(amount_paid AS DECIMAL(28,10)) - CAST(loan_amount AS DECIMAL(28,10)) - CAST(tax AS DECIMAL(28,10))) AS e
+           SUM(TRY_CAST(loan_amount AS DECIMAL(28,10))) AS p,
+           SUM(CASE WHEN status = 'default' THEN TRY_CAST(due_amount AS DECIMAL(28,10)) ELSE 0 END) AS d,
+           SUM(TRY_CAST(amount_paid AS DECIMAL(28,10))) AS a,
+           SUM(TRY_CAST(amount_paid AS DECIMAL(28,10)) - TRY_CAST(loan_amount AS DECIMAL(28,10)) - TRY_CAST(tax AS DECIMAL(28,10))) AS e
     FROM loans
     GROUP BY 1, 2
 ), w AS (
@@ -27,8 +27,8 @@ SELECT years, months,
        CAST(CAST(round(d, 2) AS VARCHAR) AS DOUBLE) AS default_amount,
        CAST(CAST(round(a, 2) AS VARCHAR) AS DOUBLE) AS total_amount_paid,
        CAST(CAST(round(e, 2) AS VARCHAR) AS DOUBLE) AS total_earning,
-       CAST(CAST(round(CAST(CASE WHEN pd <> 0 THEN CAST(100 AS DOUBLE) * ed / pd END AS DECIMAL(38,10)), 2) AS VARCHAR) AS DOUBLE) AS earning_rate,
-       CAST(CAST(round(CAST(CASE WHEN prev <> 0 THEN CAST(100 AS DOUBLE) * (pd - prev) / prev END AS DECIMAL(38,10)), 2) AS VARCHAR) AS DOUBLE) AS growth_percentage
+       CAST(CAST(round(TRY_CAST(CASE WHEN pd <> 0 THEN CAST(100 AS DOUBLE) * ed / pd END AS DECIMAL(38,10)), 2) AS VARCHAR) AS DOUBLE) AS earning_rate,
+       CAST(CAST(round(TRY_CAST(CASE WHEN prev <> 0 THEN CAST(100 AS DOUBLE) * (pd - prev) / prev END AS DECIMAL(38,10)), 2) AS VARCHAR) AS DOUBLE) AS growth_percentage
 FROM w
 ) m
 WHERE years IS NOT NULL AND months IS NOT NULL AND make_date(years, months, 1) < DATE '2023-11-01'

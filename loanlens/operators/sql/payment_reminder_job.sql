@@ -10,7 +10,7 @@ SELECT DISTINCT 'reminder/2024-01-25/' || CAST(loan_id AS VARCHAR) AS message_ke
        user_email AS recipient,
        'Loan payment reminder' AS subject,
        'Hello ' || coalesce(user_name, 'n/a') || ', your loan payment of '
-           || coalesce(CAST(CAST(round(CAST(due_amount AS DECIMAL(38,10)), 2) AS DECIMAL(38,2)) AS VARCHAR), 'n/a')
+           || coalesce(CAST(CAST(round(TRY_CAST(due_amount AS DECIMAL(38,10)), 2) AS DECIMAL(38,2)) AS VARCHAR), 'n/a')
            || ' is due on ' || coalesce(strftime(due_at, '%Y-%m-%d'), 'n/a') || '.' AS body,
        CAST([] AS VARCHAR[]) AS attachments,
        user_id, loan_id, due_in,

@@ -2,7 +2,7 @@
 WITH j AS (
     SELECT b.batch,
            l.due_at,
-           CAST(l.due_amount AS DECIMAL(28,10)) - CAST(l.amount_paid AS DECIMAL(28,10)) AS bal,
+           TRY_CAST(l.due_amount AS DECIMAL(28,10)) - TRY_CAST(l.amount_paid AS DECIMAL(28,10)) AS bal,
            floor((epoch_us(TIMESTAMP '2024-01-25 00:00:00') - epoch_us(l.due_at)) / 86400000000.0) AS dpd,
            l.due_at < TIMESTAMP '2024-01-25 00:00:00' AS late
     FROM borrowers b JOIN loans l ON b.user_id = l.user_id

@@ -1,6 +1,6 @@
 -- Loan outcomes per issue year with rounded status rates.
 WITH j AS (
-    SELECT CAST(year(l.created_at) AS INTEGER) AS years, l.status, CAST(l.loan_amount AS DECIMAL(28,10)) AS amt
+    SELECT CAST(year(l.created_at) AS INTEGER) AS years, l.status, TRY_CAST(l.loan_amount AS DECIMAL(28,10)) AS amt
     FROM borrowers b JOIN loans l ON b.user_id = l.user_id
 ), g AS (
     SELECT years,
@@ -23,8 +23,8 @@ SELECT years,
        ad AS default_amount,
        ap AS paid_amount,
        ao AS ongoing_amount,
-       CAST(CAST(round(CAST(CAST(100 AS DOUBLE) * CAST(nd AS DOUBLE) / CAST(n AS DOUBLE) AS DECIMAL(38,10)), 2) AS VARCHAR) AS DOUBLE) AS default_rate,
-       CAST(CAST(round(CAST(CAST(100 AS DOUBLE) * CAST(np AS DOUBLE) / CAST(n AS DOUBLE) AS DECIMAL(38,10)), 2) AS VARCHAR) AS DOUBLE) AS paid_rate,
-       CAST(CAST(round(CAST(CAST(100 AS DOUBLE) * CAST(no AS DOUBLE) / CAST(n AS DOUBLE) AS DECIMAL(38,10)), 2) AS VARCHAR) AS DOUBLE) AS ongoing_rate
+       CAST(CAST(round(TRY_CAST(CAST(100 AS DOUBLE) * CAST(nd AS DOUBLE) / CAST(n AS DOUBLE) AS DECIMAL(38,10)), 2) AS VARCHAR) AS DOUBLE) AS default_rate,
+       CAST(CAST(round(TRY_CAST(CAST(100 AS DOUBLE) * CAST(np AS DOUBLE) / CAST(n AS DOUBLE) AS DECIMAL(38,10)), 2) AS VARCHAR) AS DOUBLE) AS paid_rate,
+       CAST(CAST(round(TRY_CAST(CAST(100 AS DOUBLE) * CAST(no AS DOUBLE) / CAST(n AS DOUBLE) AS DECIMAL(38,10)), 2) AS VARCHAR) AS DOUBLE) AS ongoing_rate
 FROM g
 ORDER BY years NULLS LAST

@@ -140,3 +140,34 @@ def test_batch_equals_one_call_at_a_time(spark):
                                       "denied_reason"], u))) for u in upds]
     assert got == _sequential(base, requests, AS_OF)
     assert out.count() == len(adds) + len(upds)
+
+
+def test_absurd_amounts_are_rejected_without_failing_the_batch(spark):
+    b, _, _ = frames(spark)
+    reqs = _adds(
+        spark,
+        [
+            (1, 8, "approved", 1, 1e30, 20.0, None),
+            (2, 9, "approved", 1, float("nan"), 20.0, None),
+            (3, 10, "approved", 1, 1500.0, 20.0, None),
+        ],
+    )
+    new, out = clients.add_clients(b, reqs, now())
+    outcome = {r.request_seq: (r.outcome, r.reason) for r in out.collect()}
+    assert outcome == {
+        1: ("rejected", "amount_out_of_range"),
+        2: ("rejected", "amount_out_of_range"),
+        3: ("inserted", None),
+    }
+
+
+def test_reports_survive_non_finite_amounts(spark):
+    from loanlens.operators import reports
+    from tests.portfolio import LOAN_ROWS
+
+    loans = list(LOAN_ROWS)
+    loans[0] = loans[0][:6] + (float("nan"),) + loans[0][7:]
+    loans[1] = loans[1][:6] + (1e30,) + loans[1][7:]
+    _, l, _ = frames(spark, loans=loans)
+    assert reports.monthly_issuance(l).count() == 7
+    assert reports.monthly_profitability(l).count() == 7

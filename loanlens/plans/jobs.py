@@ -135,51 +135,61 @@ def _three(spark, source_dir):
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key values repeated in borrowers, loans or user_details."""
     b, l, u = _three(spark, source_dir)
     return checks.check_primary_keys(b, l, u)
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows with NULL in a required column, one violation per row and column."""
     b, l, u = _three(spark, source_dir)
     return checks.check_not_null(b, l, u)
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans whose user_id matches no borrowers row."""
     b, l = read_tables(spark, source_dir, "borrowers", "loans")
     return checks.check_foreign_key(l, b)
 
 
 def check_text_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text values longer than their declared length, counted in characters."""
     b, l, u = _three(spark, source_dir)
     return checks.check_text_lengths(b, l, u)
 
 
 def check_status_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unknown statuses, denial data on approved clients and payment times on unpaid loans."""
     b, l = read_tables(spark, source_dir, "borrowers", "loans")
     return checks.check_status_fields(b, l)
 
 
 def check_loan_term(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans whose due date is not 90 calendar days after the issue date."""
     (l,) = read_tables(spark, source_dir, "loans")
     return checks.check_loan_term(l)
 
 
 def check_loan_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans whose tax is not 4.538% of principal or whose due amount is below principal plus tax."""
     (l,) = read_tables(spark, source_dir, "loans")
     return checks.check_loan_amounts(l)
 
 
 def check_credit_limit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans whose principal exceeds the client's current credit limit."""
     b, l = read_tables(spark, source_dir, "borrowers", "loans")
     return checks.check_credit_limit(l, b)
 
 
 def check_single_open_loan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans issued while an earlier loan of the same client was still open."""
     (l,) = read_tables(spark, source_dir, "loans")
     return checks.check_single_open_loan(l)
 
 
 def check_borrower_eligibility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans issued after the client's denial, or on or after an earlier default."""
     b, l = read_tables(spark, source_dir, "borrowers", "loans")
     return checks.check_borrower_eligibility(l, b)
 
@@ -214,115 +224,143 @@ def _bl(spark, source_dir):
 
 
 def monthly_issuance(spark, source_dir):
+    """Loans, principal and contracted margin per issue month."""
     return reports.monthly_issuance(_loans(spark, source_dir))
 
 
 def best_month(spark, source_dir):
+    """The issue month with the largest principal lent."""
     return reports.best_month(_loans(spark, source_dir), by="amount")
 
 
 def best_month_by_count(spark, source_dir):
+    """The issue month with the most loans issued."""
     return reports.best_month(_loans(spark, source_dir), by="count")
 
 
 def batch_adherence(spark, source_dir):
+    """Counts, principal and shares of defaulted, paid and ongoing loans per client batch."""
     return reports.batch_adherence(*_bl(spark, source_dir))
 
 
 def best_batch(spark, source_dir):
+    """The client batch with the lowest default rate by loan count."""
     return reports.best_batch(*_bl(spark, source_dir))
 
 
 def default_rate_by_interest_rate(spark, source_dir):
+    """Default rate per client interest rate."""
     return reports.default_rate_by_interest_rate(*_bl(spark, source_dir))
 
 
 def client_scores(spark, source_dir):
+    """Repayment score (amount, speed, ratio; 0..1) of every approved client who settled a loan."""
     return reports.client_scores(*_bl(spark, source_dir))
 
 
 def best_clients(spark, source_dir):
+    """The ten best clients by repayment score."""
     return reports.best_clients(*_bl(spark, source_dir))
 
 
 def worst_clients(spark, source_dir):
+    """The ten clients leaving the largest unpaid balance on defaulted loans."""
     return reports.worst_clients(*_bl(spark, source_dir))
 
 
 def worst_clients_ranking(spark, source_dir):
+    """Every client with a defaulted loan ranked by unpaid balance, largest first."""
     return reports.worst_clients_ranking(*_bl(spark, source_dir))
 
 
 def default_rate_by_batch(spark, source_dir):
+    """Default rate per client batch."""
     return reports.default_rate_by_batch(*_bl(spark, source_dir))
 
 
 def default_rate_by_month(spark, source_dir):
+    """Default rate per issue month."""
     return reports.default_rate_by_month(*_bl(spark, source_dir))
 
 
 def default_rate_by_month_and_batch(spark, source_dir):
+    """Default rate per issue month and client batch."""
     return reports.default_rate_by_month_and_batch(*_bl(spark, source_dir))
 
 
 def default_rate_by_rate_and_year(spark, source_dir):
+    """Default rate per client interest rate and issue year."""
     return reports.default_rate_by_rate_and_year(*_bl(spark, source_dir))
 
 
 def monthly_profitability(spark, source_dir):
+    """Principal, defaulted due amount, cash received, earning, earning rate and growth per issue month."""
     return reports.monthly_profitability(_loans(spark, source_dir))
 
 
 def yearly_summary(spark, source_dir):
+    """Loan outcomes per issue year with rounded status rates."""
     return reports.yearly_summary(*_bl(spark, source_dir))
 
 
 def yearly_growth(spark, source_dir):
+    """Year-on-year growth of principal, first year 0, the partial year 2024 cut."""
     return reports.yearly_growth(_loans(spark, source_dir), before_year=2024)
 
 
 def yearly_issuance(spark, source_dir):
+    """Principal lent per issue year in units of 100,000."""
     return reports.yearly_issuance(_loans(spark, source_dir))
 
 
 def issuance_series(spark, source_dir):
+    """Monthly issuance in units of 100,000 with an 'MM-yyyy' label, for charts."""
     return reports.issuance_series(_loans(spark, source_dir))
 
 
 def earning_rate_series(spark, source_dir):
+    """Monthly earning rate before November 2023 with profitable months flagged, for charts."""
     return reports.earning_rate_series(_loans(spark, source_dir), before=_dt.date(2023, 11, 1))
 
 
 def monthly_repayments(spark, source_dir):
+    """Loans paid off and cash received per month of payment."""
     return reports.monthly_repayments(_loans(spark, source_dir))
 
 
 def outstanding_exposure_by_batch(spark, source_dir):
+    """Money owed on ongoing loans per batch, not yet due and overdue."""
     return reports.outstanding_exposure_by_batch(*_bl(spark, source_dir), _as_of(None))
 
 
 def borrower_profile(spark, source_dir):
+    """One summary row per client for servicing staff."""
     return reports.borrower_profile(*_three(spark, source_dir))
 
 
 def credit_limit_utilization(spark, source_dir):
+    """Per client and limit: the largest loan, loans over the limit and utilization."""
     return reports.credit_limit_utilization(*_bl(spark, source_dir))
 
 
 def settlement_curve_by_batch(spark, source_dir):
+    """Share of matured loans settled within each day 0..90 from issue, per batch."""
     return reports.settlement_curve_by_batch(*_bl(spark, source_dir), _as_of(None))
 
 
 def signup_cohort_outcomes(spark, source_dir):
+    """Per sign-up month: clients, borrowing clients, loans and default rate."""
     return reports.signup_cohort_outcomes(*_bl(spark, source_dir))
 
 
 def denials_by_reason(spark, source_dir):
+    """Denied clients per normalized denial reason."""
     (b,) = read_tables(spark, source_dir, "borrowers")
     return reports.denials_by_reason(b)
 
 
 def status_value_profile(spark, source_dir):
+    """Raw status texts of borrowers and loans with counts and canonical values."""
     return reports.status_value_profile(*_bl(spark, source_dir))
 
 
@@ -334,26 +372,32 @@ def _ul(spark, source_dir):
 
 
 def due_payments(spark, source_dir):
+    """Ongoing loans not yet due with the client's name, e-mail, due amount and days left."""
     return servicing.due_payments(*_ul(spark, source_dir), _as_of(None))
 
 
 def activity_digest(spark, source_dir):
+    """Loans issued and paid, with amounts, in the 70 days before the as-of time."""
     return servicing.activity_digest(_loans(spark, source_dir), _as_of(None), days=70)
 
 
 def weekly_activity_digest(spark, source_dir):
+    """Loans issued and paid, with amounts, in the 7 days before the as-of time."""
     return servicing.activity_digest(_loans(spark, source_dir), _as_of(None), days=7)
 
 
 def overdue_ongoing_loans(spark, source_dir):
+    """Loans still ongoing after their due time, with days overdue and balance (collections list)."""
     return servicing.overdue_ongoing_loans(_loans(spark, source_dir), _as_of(None))
 
 
 def reminder_calendar(spark, source_dir):
+    """Planned reminder dates of every due loan, spaced by its cadence."""
     return servicing.reminder_calendar(*_ul(spark, source_dir), _as_of(None))
 
 
 def unreachable_borrowers(spark, source_dir):
+    """Clients with loans awaiting payment that no reminder can reach."""
     u, l = _ul(spark, source_dir)
     return servicing.unreachable_borrowers(l, u, _as_of(None))
 
@@ -441,6 +485,7 @@ def read_loans_from_database(spark: SparkSession, source_dir: str, url: str | No
 
 
 def shared_contact_details(spark, source_dir):
+    """E-mails and phones shared by two or more clients."""
     from loanlens.operators import contacts
 
     (u,) = read_tables(spark, source_dir, "user_details")
@@ -448,6 +493,7 @@ def shared_contact_details(spark, source_dir):
 
 
 def shared_contact_clusters(spark, source_dir):
+    """Clients linked directly or through chains of shared contacts."""
     from loanlens.operators import contacts
 
     (u,) = read_tables(spark, source_dir, "user_details")
@@ -455,30 +501,35 @@ def shared_contact_clusters(spark, source_dir):
 
 
 def approx_distinct_borrowers_by_month(spark, source_dir):
+    """Estimated distinct borrowers per issue month."""
     from loanlens.operators import approx
 
     return approx.approx_distinct_borrowers_by_month(_loans(spark, source_dir))
 
 
 def approx_settlement_days_quantiles(spark, source_dir):
+    """Approximate median, 90th and 99th percentile of days to repay per batch."""
     from loanlens.operators import approx
 
     return approx.approx_settlement_days_quantiles(*_bl(spark, source_dir))
 
 
 def approx_loan_amount_quantiles_by_month(spark, source_dir):
+    """Approximate principal quartiles per issue month."""
     from loanlens.operators import approx
 
     return approx.approx_loan_amount_quantiles_by_month(_loans(spark, source_dir))
 
 
 def sampled_default_rate_by_year(spark, source_dir, seed: int | None = None):
+    """Default rate per issue year from a 1% Bernoulli sample of loans."""
     from loanlens.operators import approx
 
     return approx.sampled_default_rate_by_year(_loans(spark, source_dir), fraction=0.01, seed=seed)
 
 
 def heavy_borrowers(spark, source_dir):
+    """Borrowers holding at least 1% of all loans rows."""
     from loanlens.operators import approx
 
     return approx.heavy_borrowers(_loans(spark, source_dir), share=0.01)
@@ -496,28 +547,34 @@ def default_risk_scoring(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def borrower_segments(spark, source_dir):
+    """Clients segmented by repayment behaviour with k-means."""
     from loanlens.operators import modeling
 
     return modeling.borrower_segments(*_bl(spark, source_dir))
 
 
 def repayment_forecast(spark, source_dir):
+    """Expected final repayment and loss of each ongoing loan."""
     from loanlens.operators import modeling
 
     return modeling.repayment_forecast(*_bl(spark, source_dir), _as_of(None))
 
 
 def loan_sequence_history(spark, source_dir):
+    """Each client's loans numbered in issue order with the previous loan's status and gap."""
     return reports.loan_sequence_history(_loans(spark, source_dir))
 
 
 def daily_cash_position(spark, source_dir):
+    """Cash lent and received per calendar day with the net flow."""
     return reports.daily_cash_position(_loans(spark, source_dir))
 
 
 def portfolio_at_risk(spark, source_dir):
+    """Money owed on ongoing loans per batch by days past due."""
     return reports.portfolio_at_risk(*_bl(spark, source_dir), _as_of(None))
 
 
 def collection_rate_by_due_month(spark, source_dir):
+    """Share of the due amount collected per month of the due date."""
     return reports.collection_rate_by_due_month(_loans(spark, source_dir), _as_of(None))

@@ -36,6 +36,7 @@ def _drain(query) -> None:
 
 
 def stream_loan_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean loans table kept from the loans feed; a restated loan replaces its earlier version."""
     target, cp = _folders(spark, "loan_upsert", output_dir)
     (borrowers,) = read_tables(spark, source_dir, "borrowers")
     _drain(sj.start_loan_upsert(_feed(spark, source_dir, "loans"), borrowers, target, cp))
@@ -43,30 +44,35 @@ def stream_loan_upsert(spark: SparkSession, source_dir: str, output_dir: str | N
 
 
 def stream_borrower_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Current borrowers table kept from the borrowers feed; the last record per client wins."""
     target, cp = _folders(spark, "borrower_upsert", output_dir)
     _drain(sj.start_borrower_upsert(_feed(spark, source_dir, "borrowers"), target, cp))
     return sj.read_upserted(spark, target)
 
 
 def stream_contact_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Current contact table kept from the contact feed; the last record per client wins."""
     target, cp = _folders(spark, "contact_upsert", output_dir)
     _drain(sj.start_contact_upsert(_feed(spark, source_dir, "user_details"), target, cp))
     return sj.read_upserted(spark, target)
 
 
 def stream_monthly_issuance(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Monthly issuance kept current as loans arrive, late records included."""
     target, cp = _folders(spark, "monthly_issuance", output_dir)
     _drain(sj.start_monthly_issuance(_feed(spark, source_dir, "loans"), target, cp))
     return sj.read_monthly_issuance(spark, target)
 
 
 def stream_late_loan_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Loan records arriving more than 7 days behind the newest issue time seen before them."""
     target, cp = _folders(spark, "late_loan_audit", output_dir)
     _drain(sj.start_late_loan_audit(_feed(spark, source_dir, "loans"), target, cp))
     return sj.read_late_loans(spark, target)
 
 
 def stream_reminder_outbox(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A reminder written as soon as an ongoing loan not yet due arrives."""
     target, cp = _folders(spark, "reminder_outbox", output_dir)
     (user_details,) = read_tables(spark, source_dir, "user_details")
     query = sj.start_reminder_outbox(
@@ -77,6 +83,7 @@ def stream_reminder_outbox(spark: SparkSession, source_dir: str, output_dir: str
 
 
 def stream_client_requests(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Client additions and updates applied as they arrive, in call order."""
     target, cp = _folders(spark, "client_requests", output_dir)
     (borrowers,) = read_tables(spark, source_dir, "borrowers")
     requests = sj.request_feed(_feed(spark, source_dir, "add_requests"), _feed(spark, source_dir, "update_requests"))
@@ -86,6 +93,7 @@ def stream_client_requests(spark: SparkSession, source_dir: str, output_dir: str
 
 
 def stream_lending_rule_alerts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Alerts for loans breaking the one-open-loan rule or issued after a denial or default."""
     target, cp = _folders(spark, "lending_rule_alerts", output_dir)
     (borrowers,) = read_tables(spark, source_dir, "borrowers")
     _drain(sj.start_lending_rule_alerts(_feed(spark, source_dir, "loans"), borrowers, target, cp))

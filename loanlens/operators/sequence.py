@@ -45,12 +45,6 @@ class Running:
 _LOCAL = {"sum": F.sum, "min": F.min, "max": F.max, "any": F.max}
 
 
-def _blocks(df: DataFrame, blocks: int | None) -> int:
-    if blocks:
-        return blocks
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def running_before(
     df: DataFrame,
     keys: list[str],
@@ -66,6 +60,8 @@ def running_before(
     NULLs first; it must order them totally (add tie-breakers). ``lags``
     maps a column to the name under which the previous row's value is added.
     ``position`` names a 1-based position column. Key columns must not be NULL.
+    ``blocks`` fixes the number of blocks; by default the shuffle partition
+    setting and adaptive execution decide.
     """
     lags = dict(lags or {})
     order_cols = [F.asc_nulls_first(o) for o in order]
@@ -82,11 +78,11 @@ def running_before(
     # (reliably, in the checkpoint folder) so that the local scan and the block
     # summary below see the same blocks even if adaptive execution coalesces
     # the two reads of the range exchange differently, or a task is retried.
-    ranged = reliable_checkpoint(
-        base.repartitionByRange(_blocks(df, blocks), *[F.col(k) for k in keys], *order_cols).withColumn(
-            "_blk", F.spark_partition_id()
-        )
-    )
+    range_cols = [*[F.col(k) for k in keys], *order_cols]
+    # Without an explicit block count, adaptive execution sizes the blocks
+    # (it may coalesce neighbouring ranges, which keeps them in order).
+    spread = base.repartitionByRange(blocks, *range_cols) if blocks else base.repartitionByRange(*range_cols)
+    ranged = reliable_checkpoint(spread.withColumn("_blk", F.spark_partition_id()))
 
     local_w = Window.partitionBy("_blk", *keys).orderBy(*order_cols)
     before_w = local_w.rowsBetween(Window.unboundedPreceding, -1)

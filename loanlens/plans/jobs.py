@@ -15,7 +15,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanlens.config import join_path, new_run_folder, output_root
 from loanlens.functions.exprs import as_timestamp

@@ -10,7 +10,6 @@ and returns its final output. The ``start_*`` functions of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanlens.config import checkpoint_root, join_path, new_run_folder, output_root
 from loanlens.plans.jobs import AS_OF, RUN_DATE, as_of_literal

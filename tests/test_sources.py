@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import uuid
 
-import pytest
 
 from loanlens.schemas import LOANS
 from loanlens.sources import files, sql, versions

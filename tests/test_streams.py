@@ -7,7 +7,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from loanlens.functions.exprs import as_timestamp
 from loanlens.operators import checks, reports

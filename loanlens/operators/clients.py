@@ -202,3 +202,59 @@ def apply_requests(
 def rejected(outcomes: DataFrame) -> DataFrame:
     """The rejected requests of an outcomes table."""
     return outcomes.where(F.col("outcome") == "rejected").select("request_seq", "source", "user_id", "reason")
+
+
+def change_log(classified: DataFrame) -> DataFrame:
+    """One row per request that changed the borrowers table, in call order per client.
+
+    For inserted additions and for updates that were applied or later
+    superseded (each was in force until the next one): ``change`` ('insert' or
+    'update') and the status, credit limit and interest rate before and after.
+    Before an insertion there is nothing; before a client's first update are
+    its borrowers values (kept on the classified rows as ``_before``), and
+    before a later update the values the previous change set.
+    """
+    accepted = classified.where(F.col("outcome").isin("inserted", "applied", "superseded"))
+    after = F.struct(
+        F.col("status").alias("status"),
+        _whole("credit_limit", "long").alias("credit_limit"),
+        _whole("interest_rate", "int").alias("interest_rate"),
+    )
+    in_order = Window.partitionBy("user_id").orderBy("request_seq")
+    rows = accepted.select("user_id", "request_seq", "source", after.alias("_after"), "_before").withColumn(
+        "_previous", F.lag("_after").over(in_order)
+    )
+    is_add = F.col("source") == ADDITIONS
+    before = F.when(~is_add, F.coalesce(F.col("_previous"), F.col("_before")))
+    return rows.select(
+        F.col("user_id").cast("long"),
+        F.col("request_seq").cast("long"),
+        F.when(is_add, F.lit("insert")).otherwise(F.lit("update")).alias("change"),
+        before.getField("status").alias("status_before"),
+        F.col("_after.status").alias("status_after"),
+        before.getField("credit_limit").alias("credit_limit_before"),
+        F.col("_after.credit_limit").alias("credit_limit_after"),
+        before.getField("interest_rate").alias("interest_rate_before"),
+        F.col("_after.interest_rate").alias("interest_rate_after"),
+    )
+
+
+def client_change_log(
+    borrowers: DataFrame, additions: DataFrame, updates: DataFrame, as_of: Column
+) -> DataFrame:
+    """The changes additions and updates make to borrowers, with values before and after.
+
+    A client's values before its first update are those of its borrowers
+    rows when all its rows agree on status, limit and rate; NULL otherwise.
+    """
+    classified = classify_requests(borrowers, additions, updates, as_of)
+    state = F.struct(
+        F.col("status").alias("status"),
+        F.col("credit_limit").cast("long").alias("credit_limit"),
+        F.col("interest_rate").cast("int").alias("interest_rate"),
+    )
+    current = borrowers.groupBy("user_id").agg(
+        F.count_distinct(state).alias("_states"), F.max(state).alias("_state")
+    ).select("user_id", F.when(F.col("_states") == 1, F.col("_state")).alias("_before"))
+    with_before = classified.join(current, on="user_id", how="left")
+    return change_log(with_before)

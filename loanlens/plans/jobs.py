@@ -577,3 +577,9 @@ def portfolio_at_risk(spark, source_dir):
 def collection_rate_by_due_month(spark, source_dir):
     """Share of the due amount collected per month of the due date."""
     return reports.collection_rate_by_due_month(_loans(spark, source_dir), _as_of(None))
+
+
+def client_change_log(spark, source_dir):
+    """Changes the add and update requests make to borrowers, with values before and after."""
+    borrowers, adds, upds = read_tables(spark, source_dir, "borrowers", "add_requests", "update_requests")
+    return clients.client_change_log(borrowers, adds, upds, _as_of(None))

@@ -171,3 +171,18 @@ def test_reports_survive_non_finite_amounts(spark):
     _, l, _ = frames(spark, loans=loans)
     assert reports.monthly_issuance(l).count() == 7
     assert reports.monthly_profitability(l).count() == 7
+
+
+def test_change_log_follows_each_client_in_call_order(spark):
+    b, _, _ = frames(spark)
+    adds = _adds(spark, [(1, 8, "approved", 3, 1000.0, 20.0, None)])
+    upds = _upds(spark, [(2, 8, "approved", 2000.0, 20.0, None), (3, 8, "denied", 3000.0, 25.0, "risk"),
+                         (4, 2, "approved", 2500.0, 30.0, None), (5, 99, "approved", 1.0, 1.0, None)])
+    log = {r.request_seq: (r.change, r.status_before, r.credit_limit_before, r.credit_limit_after)
+           for r in clients.client_change_log(b, adds, upds, now()).collect()}
+    assert log == {
+        1: ("insert", None, None, 1000),
+        2: ("update", "approved", 1000, 2000),
+        3: ("update", "approved", 2000, 3000),
+        4: ("update", "approved", 2000, 2500),
+    }

@@ -745,3 +745,58 @@ def collection_rate_by_due_month(loans: DataFrame, as_of: Column) -> DataFrame:
         F.col("_paid").cast("double").alias("amount_collected"),
         pct(F.col("_paid").cast("double"), F.col("_due").cast("double")).alias("collection_rate"),
     ).orderBy("years", "months")
+
+
+def next_issue_after_settlement(loans: DataFrame) -> DataFrame:
+    """For each settled loan, the client's first loan issue strictly after the payment.
+
+    An as-of lookup written as one ordered scan: issues and settlements of a
+    client are ordered from the latest to the earliest (a settlement before
+    an issue at the same instant, so an issue exactly at the payment does not
+    count), and each settlement takes the smallest issue time among the
+    events before it in that order. The scan stays parallel for clients with
+    a huge number of loans.
+    """
+    from loanlens.operators.sequence import Running, running_before
+
+    rows = loans.where(F.col("created_at").isNotNull()).distinct()
+    issues = rows.select("user_id", F.col("created_at").alias("t"), F.lit(1).alias("_kind"), "loan_id")
+    settled = rows.where((F.col("status") == "paid") & F.col("paid_at").isNotNull())
+    settlements = settled.select("user_id", F.col("paid_at").alias("t"), F.lit(0).alias("_kind"), "loan_id")
+    events = issues.unionByName(settlements).withColumn(
+        "_back", -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("t"))
+    )
+    scanned = running_before(
+        events,
+        keys=["user_id"],
+        order=["_back", "_kind", "loan_id"],
+        measures=[Running("next_issue_at", "min", F.when(F.col("_kind") == 1, F.col("t")))],
+    )
+    return scanned.where(F.col("_kind") == 0).select(
+        "user_id", "loan_id", F.col("t").alias("paid_at"), "next_issue_at"
+    )
+
+
+def repeat_borrowing_rate(borrowers: DataFrame, loans: DataFrame, windows: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """Share of settled loans followed by a new loan of the client within 30, 60 and 90 days, per batch.
+
+    A settled loan is 'paid' with a payment time; the next loan is the
+    client's first issue strictly after that time. Over borrowers joined to
+    settled loans (repeated rows repeat), reduced per client first.
+    """
+    nxt = next_issue_after_settlement(loans)
+    gap = floor_days(F.col("paid_at"), F.col("next_issue_at"))
+    per_user = nxt.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col("next_issue_at").isNotNull() & (gap < w)).alias(f"_r{w}") for w in windows],
+    )
+    by_batch = (
+        per_user.join(borrowers.select("user_id", "batch"), on="user_id", how="inner")
+        .groupBy("batch")
+        .agg(F.sum("_n").alias("_n"), *[F.sum(f"_r{w}").alias(f"_r{w}") for w in windows])
+    )
+    return by_batch.select(
+        F.col("batch").cast("int"),
+        F.col("_n").cast("long").alias("settled_loans"),
+        *[pct(F.col(f"_r{w}"), F.col("_n")).alias(f"repeat_{w}d_share") for w in windows],
+    ).orderBy(F.asc_nulls_last("batch"))

@@ -583,3 +583,8 @@ def client_change_log(spark, source_dir):
     """Changes the add and update requests make to borrowers, with values before and after."""
     borrowers, adds, upds = read_tables(spark, source_dir, "borrowers", "add_requests", "update_requests")
     return clients.client_change_log(borrowers, adds, upds, _as_of(None))
+
+
+def repeat_borrowing_rate(spark, source_dir):
+    """Share of settled loans followed by a new loan within 30, 60 and 90 days, per batch."""
+    return reports.repeat_borrowing_rate(*_bl(spark, source_dir))

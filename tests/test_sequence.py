@@ -79,3 +79,30 @@ def test_global_position_numbers_every_row_once(spark):
     got = global_position(df, [F.desc("x")], name="pos").collect()
     assert sorted(r.pos for r in got) == list(range(1, 1001))
     assert all(r.pos == 1000 - r.x for r in got)
+
+
+def test_next_issue_after_settlement_matches_a_loop(spark):
+    import datetime as dt
+
+    from loanlens.operators.reports import next_issue_after_settlement
+    from loanlens.schemas import LOANS
+
+    rng = random.Random(5)
+    start = dt.datetime(2023, 1, 1)
+    rows = []
+    for i in range(300):
+        user = 1 if rng.random() < 0.5 else rng.randint(2, 6)  # client 1 is hot
+        created = start + dt.timedelta(hours=rng.randint(0, 2000))
+        paid = created + dt.timedelta(hours=rng.randint(1, 300)) if rng.random() < 0.7 else None
+        rows.append((user, 1000 + i, created, created + dt.timedelta(days=90), paid,
+                     "paid" if paid else "ongoing", 100.0, 4.54, 110.0, 110.0 if paid else 0.0))
+    # An issue exactly at a payment time is not "after" it.
+    rows.append((7, 5000, start, start + dt.timedelta(days=90), start + dt.timedelta(days=3), "paid", 1.0, 0.05, 1.1, 1.1))
+    rows.append((7, 5001, start + dt.timedelta(days=3), start + dt.timedelta(days=93), None, "ongoing", 1.0, 0.05, 1.1, 0.0))
+    got = {r.loan_id: r.next_issue_at for r in next_issue_after_settlement(spark.createDataFrame(rows, LOANS)).collect()}
+    expected = {}
+    for r in rows:
+        if r[5] == "paid" and r[4] is not None:
+            later = [o[2] for o in rows if o[0] == r[0] and o[2] > r[4]]
+            expected[r[1]] = min(later) if later else None
+    assert got == expected

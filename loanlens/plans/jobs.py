@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.config import join_path, new_run_folder, output_root
 from loanlens.functions.exprs import as_timestamp
-from loanlens.operators import checks, clients, quality, reports, servicing
+from loanlens.operators import approx, checks, clients, contacts, modeling, quality, reports, servicing
 from loanlens.schemas import DATA_AS_OF
-from loanlens.sources import files, sql, versions
+from loanlens.sources import files, jdbc, sql, versions
 from loanlens.sources.tables import read_table, read_tables, table_path
 
 AS_OF = _dt.datetime.fromisoformat(DATA_AS_OF)
@@ -466,7 +466,6 @@ def read_loans_from_database(spark: SparkSession, source_dir: str, url: str | No
     the JVM of the Spark driver, so that mode only suits a local session. On a
     cluster, pass the URL and properties of a database every executor reaches.
     """
-    from loanlens.sources import jdbc
 
     loans = _loans(spark, source_dir)
     props = dict(properties or {})
@@ -485,7 +484,6 @@ def read_loans_from_database(spark: SparkSession, source_dir: str, url: str | No
 
 def shared_contact_details(spark, source_dir):
     """E-mails and phones shared by two or more clients."""
-    from loanlens.operators import contacts
 
     (u,) = read_tables(spark, source_dir, "user_details")
     return contacts.shared_contact_details(u)
@@ -493,7 +491,6 @@ def shared_contact_details(spark, source_dir):
 
 def shared_contact_clusters(spark, source_dir):
     """Clients linked directly or through chains of shared contacts."""
-    from loanlens.operators import contacts
 
     (u,) = read_tables(spark, source_dir, "user_details")
     return contacts.shared_contact_clusters(u)
@@ -501,42 +498,36 @@ def shared_contact_clusters(spark, source_dir):
 
 def approx_distinct_borrowers_by_month(spark, source_dir):
     """Estimated distinct borrowers per issue month."""
-    from loanlens.operators import approx
 
     return approx.approx_distinct_borrowers_by_month(_loans(spark, source_dir))
 
 
 def approx_settlement_days_quantiles(spark, source_dir):
     """Approximate median, 90th and 99th percentile of days to repay per batch."""
-    from loanlens.operators import approx
 
     return approx.approx_settlement_days_quantiles(*_bl(spark, source_dir))
 
 
 def approx_loan_amount_quantiles_by_month(spark, source_dir):
     """Approximate principal quartiles per issue month."""
-    from loanlens.operators import approx
 
     return approx.approx_loan_amount_quantiles_by_month(_loans(spark, source_dir))
 
 
 def sampled_default_rate_by_year(spark, source_dir, seed: int | None = None):
     """Default rate per issue year from a 1% Bernoulli sample of loans."""
-    from loanlens.operators import approx
 
     return approx.sampled_default_rate_by_year(_loans(spark, source_dir), fraction=0.01, seed=seed)
 
 
 def heavy_borrowers(spark, source_dir):
     """Borrowers holding at least 1% of all loans rows."""
-    from loanlens.operators import approx
 
     return approx.heavy_borrowers(_loans(spark, source_dir), share=0.01)
 
 
 def default_risk_scoring(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the default model, write the holdout quality, return the scores."""
-    from loanlens.operators import modeling
 
     scores, quality = modeling.default_risk_scoring(*_bl(spark, source_dir))
     root = join_path(_out(spark, output_dir), "models", "default_risk")
@@ -547,14 +538,12 @@ def default_risk_scoring(spark: SparkSession, source_dir: str, output_dir: str |
 
 def borrower_segments(spark, source_dir):
     """Clients segmented by repayment behaviour with k-means."""
-    from loanlens.operators import modeling
 
     return modeling.borrower_segments(*_bl(spark, source_dir))
 
 
 def repayment_forecast(spark, source_dir):
     """Expected final repayment and loss of each ongoing loan."""
-    from loanlens.operators import modeling
 
     return modeling.repayment_forecast(*_bl(spark, source_dir), _as_of(None))
 

@@ -158,6 +158,7 @@ def global_position(df: DataFrame, order: list[Column | str], name: str = "posit
             "_before"
         ),
     )
+    # ``offsets`` has one row per partition of the sorted rows.
     return staged.join(F.broadcast(offsets), on="_pid").select(
         *cols, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int").alias(name)
     )

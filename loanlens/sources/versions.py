@@ -38,17 +38,29 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern (one listing call)."""
+    fs, p = _fs_path(spark, pattern)
+    return [str(st.getPath().toString()) for st in (fs.globStatus(p) or [])]
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write completed, ascending."""
+    """Version numbers under ``root`` whose write completed, ascending.
+
+    One glob over ``version=*/_SUCCESS`` finds them, however many versions
+    there are.
+    """
+    fs, _ = _fs_path(spark, root)
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{VERSION_PREFIX}*/_SUCCESS")
+    statuses = fs.globStatus(pattern)
     out = []
-    for name in list_children(spark, root):
-        if name.startswith(VERSION_PREFIX):
-            try:
-                n = int(name[len(VERSION_PREFIX):])
-            except ValueError:
-                continue
-            if path_exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS"):
-                out.append(n)
+    for status in statuses or []:
+        name = status.getPath().getParent().getName()
+        try:
+            out.append(int(name[len(VERSION_PREFIX):]))
+        except ValueError:
+            continue
     return sorted(out)
 
 

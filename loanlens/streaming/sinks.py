@@ -55,11 +55,13 @@ def read_keyed(spark: SparkSession, root: str, schema: StructType, keys: DataFra
     committed micro-batch.
     """
     buckets = {r[0] for r in keys.select(key_bucket(key)).distinct().collect()}
-    wanted = {f"bucket={b}" for b in buckets}
-    paths = []
-    for v in versions.committed_versions(spark, root):
-        folder = versions.version_path(root, v)
-        paths += [f"{folder}/{name}" for name in versions.list_children(spark, folder) if name in wanted]
+    committed = {versions.version_path(root, v).rstrip("/").split("/")[-1]
+                 for v in versions.committed_versions(spark, root)}
+    paths = [
+        path
+        for path in versions.glob_paths(spark, f"{root.rstrip('/')}/{versions.VERSION_PREFIX}*/bucket=*")
+        if path.split("/")[-2] in committed and path.split("/")[-1] in {f"bucket={b}" for b in buckets}
+    ]
     if not paths:
         return spark.createDataFrame([], schema)
     logged = spark.read.schema(schema).parquet(*paths)

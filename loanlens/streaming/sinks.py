@@ -43,8 +43,13 @@ def key_bucket(column: str) -> "F.Column":
 
 
 def append_keyed(df: DataFrame, root: str, batch_id: int, key: str) -> None:
-    """Append a micro-batch to a log partitioned by the hash bucket of ``key``."""
-    append_batch(df.withColumn("bucket", key_bucket(key)), root, batch_id, ["bucket"])
+    """Append a micro-batch to a log partitioned by the hash bucket of ``key``.
+
+    Rows are grouped by bucket before the write, so each bucket of a
+    micro-batch is one file rather than one file per task.
+    """
+    bucketed = df.withColumn("bucket", key_bucket(key)).repartition("bucket")
+    append_batch(bucketed, root, batch_id, ["bucket"])
 
 
 def read_keyed(spark: SparkSession, root: str, schema: StructType, keys: DataFrame, key: str) -> DataFrame:

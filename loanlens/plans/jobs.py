@@ -415,11 +415,15 @@ def payment_reminder_job(spark: SparkSession, source_dir: str, output_dir: str |
 def operations_summary_job(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                            as_of: _dt.datetime | None = None, days: int = 70,
                            recipient: str = "operations@example.org", attachments_dir: str | None = None) -> DataFrame:
-    """Export the yearly summary and monthly profitability, then write the summary message."""
+    """Export the yearly summary and monthly profitability, then write the summary message.
+
+    The exports go to a new folder for each run (never over an earlier one);
+    the message lists them as its attachments.
+    """
     moment = as_of or AS_OF
     run_date = moment.date().isoformat()
     borrowers, loans = _bl(spark, source_dir)
-    folder = attachments_dir or join_path(_out(spark, output_dir), "reports", run_date)
+    folder = attachments_dir or new_run_folder(join_path(_out(spark, output_dir), "reports"), run_date)
     yearly_path = join_path(folder, "yearly_summary")
     monthly_path = join_path(folder, "monthly_profitability")
     files.export_report(reports.yearly_summary(borrowers, loans), yearly_path)

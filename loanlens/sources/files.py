@@ -57,16 +57,16 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def export_report(df: DataFrame, path: str, fmt: str = "csv", single_file: bool = True) -> str:
-    """Write a report with its column names, replacing an earlier export at ``path``.
+    """Write a report with its column names to ``path``, which must not exist yet.
 
     Reports meant as attachments are small (one row per year or month), so by
     default a CSV export is one file; pass ``single_file=False`` for large
     outputs, which are then written by all tasks in parallel.
     """
     if fmt == "csv":
-        write_csv(df.coalesce(1) if single_file else df, path, mode="overwrite")
+        write_csv(df.coalesce(1) if single_file else df, path)
     elif fmt == "parquet":
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
     else:
         raise ValueError(f"unknown report format {fmt!r}")
     return path

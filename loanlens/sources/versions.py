@@ -6,7 +6,8 @@ half-way leaves the previous version as the current one. Versions are never
 overwritten; a new one is written beside the old ones.
 
 Dated outputs (violation lists, outboxes) live in ``<root>/run_date=<date>/``
-and are replaced one date at a time with dynamic partition overwrite.
+as versions of their own; the latest committed version is the date's output.
+Nothing here deletes files: a new version supersedes the previous one.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 VERSION_PREFIX = "version="
 
@@ -107,24 +107,27 @@ def write_version(df: DataFrame, root: str, version: int | None = None,
     return version
 
 
+def _date_folder(root: str, run_date: str | _dt.date) -> str:
+    day = run_date.isoformat() if isinstance(run_date, _dt.date) else str(run_date)
+    return f"{root.rstrip('/')}/run_date={day}"
+
+
 def write_dated(df: DataFrame, root: str, run_date: str | _dt.date) -> str:
     """Write ``df`` as the output of ``run_date`` under ``root``.
 
-    Only that date's folder is replaced; other dates stay as they were. Running
-    the job again for the same date gives the same folder contents.
+    Each run writes a new committed version inside the date's folder; the
+    latest one is that date's output, so a re-run replaces it for readers
+    without deleting what an earlier run wrote, and other dates are untouched.
     """
-    day = run_date.isoformat() if isinstance(run_date, _dt.date) else str(run_date)
-    (
-        df.withColumn("run_date", F.lit(day))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(root)
-    )
-    return f"{root.rstrip('/')}/run_date={day}"
+    folder = _date_folder(root, run_date)
+    version = write_version(df, folder)
+    return version_path(folder, version)
 
 
 def read_dated(spark: SparkSession, root: str, run_date: str | _dt.date) -> DataFrame:
-    """Read back the output written for ``run_date`` (without the date column)."""
-    day = run_date.isoformat() if isinstance(run_date, _dt.date) else str(run_date)
-    return spark.read.parquet(f"{root.rstrip('/')}/run_date={day}")
+    """Read back the latest output written for ``run_date``."""
+    folder = _date_folder(root, run_date)
+    df = read_version(spark, folder)
+    if df is None:
+        raise ValueError(f"nothing written for {run_date} under {root}")
+    return df

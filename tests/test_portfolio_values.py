@@ -148,4 +148,9 @@ def test_operations_summary_job_exports_its_attachments(spark, scratch):
         with open(files[0]) as fh:
             assert next(csv.reader(fh))[0] == first
     again = jobs.operations_summary_job(spark, scale_dir("sf0.001"), output_dir=out).collect()
-    assert [tuple(r) for r in again] == [tuple(row)]
+    # A re-run writes its exports to a new folder and replaces the date's message.
+    assert len(again) == 1
+    assert {k: v for k, v in again[0].asDict().items() if k != "attachments"} == {
+        k: v for k, v in row.asDict().items() if k != "attachments"
+    }
+    assert again[0].attachments != row.attachments

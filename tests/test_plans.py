@@ -44,3 +44,11 @@ def test_joined_report_aggregates_before_join(spark):
     assert join_at >= 0
     # Below the join the loans side is already an aggregate per user_id.
     assert "Aggregate [user_id" in plan[join_at:]
+
+
+def test_filters_reach_the_parquet_scan(spark):
+    df = jobs.due_payments(spark, scale_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):]
+    pushed = pushed[: pushed.index("]")]
+    assert "EqualTo(status,ongoing)" in pushed and "GreaterThan(due_at" in pushed

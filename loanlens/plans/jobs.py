@@ -81,21 +81,18 @@ def load_user_details(spark: SparkSession, source_dir: str, output_dir: str | No
 
 
 def _mutation(spark, borrowers: DataFrame, additions, updates, as_of, output_dir: str | None) -> DataFrame:
-    """Classify the requests once, write the outcomes, then the new borrowers version.
+    """Classify the requests, write the new borrowers version, then the outcomes beside it.
 
-    The classified requests are small (one row per request) and are cached
-    for the two writes; the outcomes are the decision log the new version is
-    derived from.
+    The classification is a small plan over the requests and the named ids of
+    borrowers; it is evaluated per write rather than cached, which keeps
+    adaptive execution free to size its shuffles.
     """
     root = join_path(_out(spark, output_dir), "tables", "borrowers_versions")
-    classified = clients.classify_requests(borrowers, additions, updates, as_of).cache()
-    try:
-        outcomes = clients.outcomes_of(classified)
-        version = versions.write_version(clients.apply_outcomes(borrowers, classified, as_of), root)
-        versions.write_version(outcomes, join_path(root, "_outcomes"), version)
-        versions.write_version(clients.rejected(outcomes), join_path(root, "_rejected"), version)
-    finally:
-        classified.unpersist()
+    classified = clients.classify_requests(borrowers, additions, updates, as_of)
+    outcomes = clients.outcomes_of(classified)
+    version = versions.write_version(clients.apply_outcomes(borrowers, classified, as_of), root)
+    versions.write_version(outcomes, join_path(root, "_outcomes"), version)
+    versions.write_version(clients.rejected(outcomes), join_path(root, "_rejected"), version)
     return versions.read_version(spark, root, version)
 
 

@@ -45,17 +45,15 @@ def _out(spark: SparkSession, output_dir: str | None) -> str:
 def _load(spark, tagged: DataFrame, table: str, columns: list[str], output_dir: str | None) -> DataFrame:
     """Write the passing rows as a new version and the quarantine beside it.
 
-    The tagged rows feed both writes, so they are cached for the duration of
-    the job and computed once.
+    Both writes evaluate the tagged rows; they are not cached, which keeps
+    adaptive execution free to size the shuffles of each write (a cached
+    plan keeps its shuffle partition count, which was measured to cost more
+    than evaluating the tagging twice).
     """
     root = join_path(_out(spark, output_dir), "tables", table)
-    tagged = tagged.persist()
-    try:
-        clean, quarantine = quality.split_tagged(tagged, table, columns)
-        version = versions.write_version(clean, root)
-        versions.write_version(quarantine, join_path(_out(spark, output_dir), "quarantine", table), version)
-    finally:
-        tagged.unpersist()
+    clean, quarantine = quality.split_tagged(tagged, table, columns)
+    version = versions.write_version(clean, root)
+    versions.write_version(quarantine, join_path(_out(spark, output_dir), "quarantine", table), version)
     return versions.read_version(spark, root, version)
 
 

@@ -61,18 +61,16 @@ def _upsert_handler(table: str, keys: list[str], rules_for, target_root: str, qu
         spark = batch.sparkSession
         if already_done(spark, target_root, batch_id):
             return
-        tagged = rules_for(batch).persist()
-        try:
-            bad = tagged.where(F.size("_reasons") > 0).select(
-                *[F.col(k) for k in keys], *ARRIVAL, F.explode("_reasons").alias("reason")
-            )
-            append_batch(bad, quarantine_root, batch_id)
-            good = tagged.where(F.size("_reasons") == 0)
-            updates = latest_by_key(good, keys, columns)
-            merged = merge_into(current_before(spark, target_root, batch_id), updates, keys)
-            versions.write_version(merged, target_root, batch_version(batch_id))
-        finally:
-            tagged.unpersist()
+        # The micro-batch is read once per write; a replayed batch reads the same files.
+        tagged = rules_for(batch)
+        bad = tagged.where(F.size("_reasons") > 0).select(
+            *[F.col(k) for k in keys], *ARRIVAL, F.explode("_reasons").alias("reason")
+        )
+        append_batch(bad, quarantine_root, batch_id)
+        good = tagged.where(F.size("_reasons") == 0)
+        updates = latest_by_key(good, keys, columns)
+        merged = merge_into(current_before(spark, target_root, batch_id), updates, keys)
+        versions.write_version(merged, target_root, batch_version(batch_id))
 
     return handle
 

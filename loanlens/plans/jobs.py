@@ -78,14 +78,14 @@ def load_user_details(spark: SparkSession, source_dir: str, output_dir: str | No
 # --- Client mutations -----------------------------------------------------------
 
 
-def _mutation(spark, borrowers: DataFrame, additions, updates, as_of, output_dir: str | None) -> DataFrame:
+def _mutation(spark, job: str, borrowers: DataFrame, additions, updates, as_of, output_dir: str | None) -> DataFrame:
     """Classify the requests, write the new borrowers version, then the outcomes beside it.
 
     The classification is a small plan over the requests and the named ids of
     borrowers; it is evaluated per write rather than cached, which keeps
     adaptive execution free to size its shuffles.
     """
-    root = join_path(_out(spark, output_dir), "tables", "borrowers_versions")
+    root = join_path(_out(spark, output_dir), "tables", f"borrowers_after_{job}")
     classified = clients.classify_requests(borrowers, additions, updates, as_of)
     outcomes = clients.outcomes_of(classified)
     version = versions.write_version(clients.apply_outcomes(borrowers, classified, as_of), root)
@@ -98,21 +98,21 @@ def apply_client_additions(spark: SparkSession, source_dir: str, output_dir: str
                            as_of: _dt.datetime | None = None) -> DataFrame:
     """Insert the add requests into borrowers; write the new version and the rejections."""
     borrowers, requests = read_tables(spark, source_dir, "borrowers", "add_requests")
-    return _mutation(spark, borrowers, requests, None, _as_of(as_of), output_dir)
+    return _mutation(spark, "additions", borrowers, requests, None, _as_of(as_of), output_dir)
 
 
 def apply_client_updates(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                          as_of: _dt.datetime | None = None) -> DataFrame:
     """Apply the update requests to borrowers; write the new version and the rejections."""
     borrowers, requests = read_tables(spark, source_dir, "borrowers", "update_requests")
-    return _mutation(spark, borrowers, None, requests, _as_of(as_of), output_dir)
+    return _mutation(spark, "updates", borrowers, None, requests, _as_of(as_of), output_dir)
 
 
 def apply_client_requests(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                           as_of: _dt.datetime | None = None) -> DataFrame:
     """Apply additions and updates together in call order; write the new version."""
     borrowers, adds, upds = read_tables(spark, source_dir, "borrowers", "add_requests", "update_requests")
-    return _mutation(spark, borrowers, adds, upds, _as_of(as_of), output_dir)
+    return _mutation(spark, "requests", borrowers, adds, upds, _as_of(as_of), output_dir)
 
 
 def lookup_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming jobs run over a folder of lending tables until the feed is drained.
 
-Each job streams a table of ``source_dir`` (the file ``<table>.parquet``) in
-stored row order, writes under a fresh run folder of the output root, keeps
+Each job streams a table of ``source_dir`` (the file ``<table>.parquet``, or
+the part files in a folder of that name) in stored row order, writes under a fresh run folder of the output root, keeps
 its progress under a fresh run folder of the session's checkpoint directory,
 and returns its final output. The ``start_*`` functions of
 :mod:`loanlens.streaming.jobs` run the same processors continuously.
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.config import checkpoint_root, join_path, new_run_folder, output_root
 from loanlens.plans.jobs import AS_OF, RUN_DATE, as_of_literal
-from loanlens.sources.tables import read_tables
+from loanlens.sources.tables import read_tables, table_path
+from loanlens.sources.versions import is_folder, path_exists
 from loanlens.streaming import jobs as sj
 from loanlens.streaming.feeds import read_feed
 
@@ -25,6 +26,12 @@ def _folders(spark: SparkSession, job: str, output_dir: str | None) -> tuple[str
 
 
 def _feed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """The table's files as a feed, whether it is one file or a folder of part files."""
+    path = table_path(source_dir, table)
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    if is_folder(spark, path):
+        return read_feed(spark, path, table)
     return read_feed(spark, source_dir, table, file_glob=f"{table}.parquet")
 
 

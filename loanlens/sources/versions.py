@@ -1,9 +1,10 @@
 """Versioned tables and dated outputs on plain Parquet folders.
 
-A versioned table lives in ``<root>/version=<n>/``. A version counts only once
-Spark's job commit has written its ``_SUCCESS`` marker, so a write that fails
-half-way leaves the previous version as the current one. Versions are never
-overwritten; a new one is written beside the old ones.
+A versioned table lives in ``<root>/version=<n>/``. Every write goes to a folder
+of its own under ``<root>/_attempts/`` and becomes a version by one rename, which
+only one writer can make for a given number. A write that stops half-way
+therefore leaves every version as it was, and a repeated write takes the number
+it was meant for. Renames must be atomic, as on HDFS and local disks.
 
 Dated outputs (violation lists, outboxes) live in ``<root>/run_date=<date>/``
 as versions of their own; the latest committed version is the date's output.
@@ -13,10 +14,15 @@ Nothing here deletes files: a new version supersedes the previous one.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "version="
+# Local disks check and rename in two steps, so writers of one process take turns.
+_COMMIT = threading.Lock()
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -30,12 +36,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
+    return bool(fs.getFileStatus(p).isDirectory())
 
 
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -79,32 +82,52 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     return spark.read.parquet(version_path(root, v))
 
 
+def _rename_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder unless ``target`` exists, in one step of the file system."""
+    fs, new = _fs_path(spark, target)
+    sc = spark.sparkContext
+    context = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    no_overwrite = sc._gateway.new_array(sc._jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    with _COMMIT:
+        if fs.exists(new):
+            return False
+        fs.mkdirs(new.getParent())
+        try:
+            context.rename(_fs_path(spark, source)[1], new, no_overwrite)
+        except Py4JJavaError:
+            if fs.exists(new):
+                return False
+            raise
+        return True
+
+
 def write_version(df: DataFrame, root: str, version: int | None = None,
                   partition_by: list[str] | None = None) -> int:
     """Write ``df`` as a new committed version of the table at ``root``.
 
-    Without ``version`` the next number after the latest committed one is used.
-    A given version is written once: if it is already committed (a repeated
-    micro-batch, say) the call leaves it alone and returns its number.
+    Without ``version`` it takes the next free number. A given version is
+    written once: if it is already committed (a repeated micro-batch, say) the
+    call leaves it alone and returns its number. An uncommitted folder in its
+    place is set aside under ``_attempts``.
     """
     spark = df.sparkSession
-    existing = committed_versions(spark, root)
-    if version is None:
-        version = (existing[-1] + 1) if existing else 1
-        while path_exists(spark, version_path(root, version)):
-            version += 1
-    elif version in existing:
+    if version is not None and version in committed_versions(spark, root):
         return version
-    target = version_path(root, version)
-    if path_exists(spark, target):
-        # An earlier attempt at this version failed before committing: write
-        # it under the next free number instead of touching the leftovers.
-        return write_version(df, root, None, partition_by)
+    attempts = f"{root.rstrip('/')}/_attempts"
+    attempt = f"{attempts}/{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return version
+    writer.parquet(attempt)
+    number = version if version is not None else max(committed_versions(spark, root), default=0) + 1
+    while not _rename_new(spark, attempt, version_path(root, number)):
+        if version is None:
+            number += 1
+        elif version in committed_versions(spark, root):
+            break
+        else:
+            _rename_new(spark, version_path(root, number), f"{attempts}/uncommitted-{uuid.uuid4().hex}")
+    return number
 
 
 def _date_folder(root: str, run_date: str | _dt.date) -> str:

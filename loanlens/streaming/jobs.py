@@ -349,13 +349,14 @@ def start_client_requests(requests: DataFrame, borrowers: DataFrame, as_of: Colu
         if current is None:
             current = borrowers
         kept = current.join(touched, on="user_id", how="left_anti")
-        versions.write_version(kept.unionByName(rows), table, batch_version(batch_id))
         prev_out = current_before(spark, outcome_root, batch_id)
         new_out = outcomes.unionByName(orphan)
         if prev_out is not None:
             new_out = prev_out.join(new_out.select("request_seq", "source"), on=["request_seq", "source"],
                                     how="left_anti").unionByName(new_out)
+        # The table is written last: it marks the micro-batch as done.
         versions.write_version(new_out, outcome_root, batch_version(batch_id))
+        versions.write_version(kept.unionByName(rows), table, batch_version(batch_id))
 
     return _start(requests, "client_requests", checkpoint_dir, handle, available_now=available_now)
 

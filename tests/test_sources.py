@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 
 from loanlens.schemas import LOANS
@@ -108,3 +109,19 @@ def test_contact_clusters_follow_long_chains(spark):
     assert {u: got[u] for u in range(1, 41)} == {u: (1, 40) for u in range(1, 41)}
     assert got[100] == (100, 2) and got[101] == (100, 2)
     assert 200 not in got
+
+
+def test_concurrent_writers_all_commit(spark, scratch):
+    root = _fresh(scratch, "table")
+    with ThreadPoolExecutor(4) as pool:
+        written = list(pool.map(lambda k: versions.write_version(spark.createDataFrame([(k,)], "a int"), root), range(4)))
+    assert sorted(written) == [1, 2, 3, 4]
+    assert sorted(versions.read_version(spark, root, v).first().a for v in written) == [0, 1, 2, 3]
+
+
+def test_repeated_write_takes_its_own_number(spark, scratch):
+    root = _fresh(scratch, "table")
+    os.makedirs(versions.version_path(root, 2))
+    assert versions.write_version(spark.createDataFrame([(2,)], "a int"), root, 2) == 2
+    assert versions.write_version(spark.createDataFrame([(3,)], "a int"), root, 3) == 3
+    assert [versions.read_version(spark, root, v).first().a for v in (2, 3)] == [2, 3]

@@ -10,6 +10,7 @@ import pytest
 
 from loanlens.functions.exprs import as_timestamp
 from loanlens.operators import checks, reports
+from loanlens.plans import streams
 from loanlens.sources.tables import read_table, table_path, with_arrival_order
 from loanlens.streaming import jobs as sj
 from loanlens.streaming.feeds import read_feed
@@ -175,3 +176,23 @@ def test_loan_upsert_matches_last_valid_record(spark, scratch):
     assert got == expected
     quarantined = spark.read.parquet(os.path.join(out, "quarantine", "version=00000001"))
     assert quarantined.count() >= len(stored) - len(valid)
+
+
+def test_folder_table_and_leftover_of_a_failed_write(spark, scratch, loans_parts):
+    """A table of part files streams like one file, and an uncommitted folder costs no micro-batch."""
+    src, folder = loans_parts
+    tables = os.path.join(scratch, f"tables-{uuid.uuid4().hex[:8]}")
+    os.makedirs(tables)
+    os.symlink(folder, os.path.join(tables, "loans.parquet"))
+    os.symlink(os.path.join(src, "borrowers.parquet"), os.path.join(tables, "borrowers.parquet"))
+    whole = rows_of(streams.stream_loan_upsert(spark, src, os.path.join(scratch, uuid.uuid4().hex)))
+    assert rows_of(streams.stream_loan_upsert(spark, tables, os.path.join(scratch, uuid.uuid4().hex))) == whole
+
+    out, cp = _dirs(scratch)
+    os.makedirs(os.path.join(out, "table", "version=00000002"))
+    borrowers = read_table(spark, table_path(src, "borrowers"), "borrowers")
+    _run(sj.start_loan_upsert(read_feed(spark, folder, "loans", files_per_trigger=1), borrowers, out, cp))
+    assert rows_of(sj.read_upserted(spark, out)) == whole
+
+    with pytest.raises(FileNotFoundError):
+        streams.stream_borrower_upsert(spark, folder)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.lattice import Lattice, joined_words, log_probabilities, piece_counts, vocabulary_pieces, word_counts
+from loanlens.llm.lattice import Lattice, frequent_words, joined_words, log_probabilities, piece_counts, vocabulary_pieces, word_counts
 from loanlens.llm.storage import read_corpus, stored
 from loanlens.llm.text import Words, grouped_sums, split_words, text_slices
 
@@ -54,8 +54,9 @@ def train_language_model(docs: DataFrame, vocabulary: str | None = None) -> Lang
     pieces = vocabulary_pieces(vocabulary)
     logp = log_probabilities(piece_counts(words, pieces, languages))
     totals = words.groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = totals.orderBy(F.desc("n"), "word").limit(min(1 << 18, KEPT_SCORES // len(languages))).select("word").toArrow()
-    return LanguageModel(pieces, languages, logp, frequent["word"].combine_chunks())
+    frequent = frequent_words(totals, min(1 << 18, KEPT_SCORES // len(languages)))
+    column = frequent["word"].combine_chunks() if frequent.num_rows else pa.array([], pa.binary())
+    return LanguageModel(pieces, languages, logp, column)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

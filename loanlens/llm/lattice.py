@@ -137,6 +137,21 @@ def word_counts(docs: DataFrame, group: str | None = None) -> DataFrame:
     return counted.groupBy("label", "word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(words: DataFrame, most: int) -> pa.Table:
+    """The ``word`` and ``n`` of words that occur often enough for at most ``most`` to do so.
+
+    ``words`` has one row per word. The limit is found from a histogram of the
+    counts in steps of a twentieth, so no task sorts or gathers all words.
+    """
+    step = F.floor(F.log("n") / float(np.log(1.05)))
+    sizes = dict(words.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words")).collect())
+    total, lowest = 0, max(sizes, default=0) + 1
+    while total + sizes.get(lowest - 1, 0) <= most and lowest > 0:
+        lowest -= 1
+        total += sizes.get(lowest, 0)
+    return words.where(step >= lowest).select("word", "n").toArrow().combine_chunks()
+
+
 def piece_counts(words: DataFrame, pieces: list[bytes], labels: list[str], logp: np.ndarray | None = None) -> np.ndarray:
     """Expected uses of each piece (rows) in the words of each label (columns).
 

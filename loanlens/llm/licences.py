@@ -53,7 +53,8 @@ def find_licences(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least:
     is compared with the templates by the Dice coefficient of their distinct
     word bigrams, after dropping case and punctuation. Returns ``doc_id``,
     ``licence``, ``similarity``, and the place as ``first_word`` (from 0) and
-    ``n_words``. NULL and empty texts have none; ties go to the first template.
+    ``n_words``; of overlapping places only the most similar is kept. NULL and
+    empty texts have none; ties go to the first template.
     """
     known = Templates(templates, least)
 
@@ -74,9 +75,11 @@ def find_licences(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least:
                 unit = np.searchsorted(edges, hits, side="right") - 1
                 hit_units, n = np.unique(unit[hits + 1 < edges[np.minimum(unit + 1, len(edges) - 1)]], return_counts=True)
                 places |= {(int(edges[u]), int(edges[u + 1])) for u in hit_units[n >= known.fewest]}
-            rows = []
-            for a, b in sorted(places):
-                if match := known.best(pairs[a : b - 1]):
+            rows, taken = [], []
+            matches = [(a, b, match) for a, b in sorted(places) if (match := known.best(pairs[a : b - 1]))]
+            for a, b, match in sorted(matches, key=lambda m: (-m[2][1], m[0], m[1])):
+                if all(b <= c or d <= a for c, d in taken):
+                    taken.append((a, b))
                     doc = int(np.searchsorted(words.first, a, side="right")) - 1
                     rows.append((doc, *match, a - int(words.first[doc]), b - a))
             if rows:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanlens.llm.lattice import Lattice, joined_words, log_probabilities, piece_counts, vocabulary_pieces, word_counts
+from loanlens.llm.lattice import Lattice, frequent_words, joined_words, log_probabilities, piece_counts, vocabulary_pieces, word_counts
 from loanlens.llm.storage import read_corpus, stored
 from loanlens.llm.text import Words, grouped_sums, split_words, text_slices
 
@@ -53,7 +53,7 @@ def score_documents(train: DataFrame, docs: DataFrame, vocabulary: str | None =
     logp = Lattice(pieces).prior()
     for _ in range(ROUNDS if types else 0):
         logp = log_probabilities(piece_counts(words.withColumn("n", F.lit(1).cast("long")), pieces, [""], logp))[:, 0]
-    head = words.orderBy(F.desc("n"), "word").limit(frequent).select("word", "n").toArrow().combine_chunks()
+    head = frequent_words(words, frequent)
     head_words = joined_words(head["word"].combine_chunks() if head.num_rows else pa.array([], pa.binary()))
     order = np.argsort(head_words.hashes())
     table = (

@@ -161,7 +161,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING
     labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, most_rows / max(labels.count(), 1))
     labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = stored(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"), "labelled")
+    # The drawn labels are few by the limit above, so the texts need not be shuffled.
+    rows = stored(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "toxic"), "labelled")
     lexicon = [w.encode() for w in LEXICON]
     voters = Voters([*lexicon, *[s for s in learn_stems(rows) if not any(w.startswith(s) or s.startswith(w) for w in lexicon)]])
 

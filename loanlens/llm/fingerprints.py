@@ -19,7 +19,7 @@ FRACTION = 0.25
 
 
 def with_sketch(df: DataFrame, text: str, name: str, width: int = 5, fraction: float = FRACTION) -> DataFrame:
-    """Add the sorted sketch of a text column as an array of 32-bit values.
+    """Add the sorted sketch of a text column as an array of 31-bit values.
 
     Shingles are runs of ``width`` lower-cased words; a shorter text is one
     shingle. Should no hash of a text fall below the fraction, its smallest is
@@ -29,14 +29,14 @@ def with_sketch(df: DataFrame, text: str, name: str, width: int = 5, fraction: f
     runs = F.when(F.size("_words") > 0, F.sequence(F.lit(0), F.greatest(F.size("_words") - width, F.lit(0)))).otherwise(
         F.array().cast("array<int>")
     )
-    run_hash = lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get("_words", i + k) for k in range(width)]), 32)
+    run_hash = lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get("_words", i + k) for k in range(width)]), 33).cast("int")
     hashed = words.withColumn("_hashes", F.transform(runs, run_hash))
-    low = F.filter("_hashes", lambda h: h < int(fraction * (1 << 32)))
+    low = F.filter("_hashes", lambda h: h < int(fraction * (1 << 31)))
     kept = hashed.withColumn("_low", low).drop("_words")
     chosen = F.when(F.size("_low") > 0, F.array_sort(F.array_distinct("_low"))).when(
         F.size("_hashes") > 0, F.array(F.array_min("_hashes"))
     )
-    return kept.withColumn(name, F.coalesce(chosen, F.array().cast("array<bigint>"))).drop("_hashes", "_low")
+    return kept.withColumn(name, F.coalesce(chosen, F.array().cast("array<int>"))).drop("_hashes", "_low")
 
 
 def as_string(sketch: str) -> Column:
@@ -65,14 +65,16 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     pairs = next_documents(own).join(own.select("doc_id", "n_chars"), "doc_id")
     pairs = stored(pairs.select("next_id", F.col("doc_id").alias("to_id"), F.floor(F.col("n_chars") / 2).cast("int").alias("half")), "pairs")
-    heads = docs.join(pairs, F.col("doc_id") == F.col("next_id")).select(
-        F.col("to_id").alias("doc_id"), "next_id", "half", F.expr("substring(text, 1, half)").alias("head")
+    # A document's beginning and its sketch travel together to the document before it.
+    sketches = own.select("doc_id", "n_chars", "sketch")
+    heads = docs.join(pairs, F.col("doc_id") == F.col("next_id")).drop("next_id").join(sketches, "doc_id").select(
+        F.col("to_id").alias("doc_id"), "half", F.expr("substring(text, 1, half)").alias("head"), F.col("sketch").alias("next_sketch")
     )
-    edited = docs.join(heads, "doc_id").select(
-        "doc_id", "next_id", F.expr("concat(substring(text, 1, char_length(text) - half), head)").alias("edited")
+    edited = docs.join(heads, "doc_id").join(sketches, "doc_id").withColumn(
+        "edited", F.expr("concat(substring(text, 1, char_length(text) - half), head)")
     )
-    edited = with_sketch(edited.withColumn("edited_sha256", F.sha2("edited", 256)), "edited", "edited_sketch").drop("edited")
-    joined = edited.join(own, "doc_id").join(own.select(F.col("doc_id").alias("next_id"), F.col("sketch").alias("next_sketch")), "next_id")
+    edited = edited.withColumn("edited_sha256", F.sha2("edited", 256)).drop("text", "head", "half")
+    joined = with_sketch(edited, "edited", "edited_sketch").drop("edited")
     return joined.select(
         "doc_id",
         "n_chars",

@@ -1,10 +1,11 @@
 """Run a job from the command line or with spark-submit.
 
     python -m loanlens list
-    python -m loanlens <job> <source_dir> [--output DIR] [--show N] [--save PATH]
+    python -m loanlens <job> <source_dir> [--as-of TIME] [--output DIR] [--show N] [--save PATH]
     spark-submit --py-files loanlens.zip -m loanlens daily_health_checks /data/lending --output /data/out
 
-``source_dir`` holds the tables as ``<name>.parquet``. Jobs that write keep
+``source_dir`` holds the tables as ``<name>.parquet``. ``--as-of`` (ISO format, or
+``now`` for the current UTC time) sets the time a job reports on. Jobs that write keep
 their output under ``--output`` (default: the session's warehouse folder);
 ``--save`` also writes the returned rows as Parquet to PATH (it must not exist).
 """
@@ -12,6 +13,7 @@ their output under ``--output`` (default: the session's warehouse folder);
 from __future__ import annotations
 
 import argparse
+import datetime as _dt
 import inspect
 import sys
 
@@ -29,11 +31,18 @@ def available_jobs() -> dict:
     return dict(sorted(found.items()))
 
 
+def _moment(text: str) -> _dt.datetime:
+    """An ISO time, in UTC where it names an offset, or ``now``; without time zone, as the tables store it."""
+    moment = _dt.datetime.now(_dt.timezone.utc) if text == "now" else _dt.datetime.fromisoformat(text)
+    return moment.astimezone(_dt.timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="loanlens", description="Run a loan-portfolio job.")
     parser.add_argument("job", help="job name, or 'list' to print the jobs")
     parser.add_argument("source_dir", nargs="?", help="folder with the tables as <name>.parquet")
     parser.add_argument("--output", help="folder for versioned tables, outboxes and stream state")
+    parser.add_argument("--as-of", type=_moment, help="time to report on, such as 2024-01-25 or 'now'")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--save", help="write the result rows as Parquet to this new path")
     args = parser.parse_args(argv)
@@ -47,10 +56,15 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in found or not args.source_dir:
         parser.error(f"unknown job {args.job!r} or missing source_dir; try 'list'")
     fn = found[args.job]
+    accepted = inspect.signature(fn).parameters
+    if args.as_of and "as_of" not in accepted:
+        parser.error(f"{args.job} does not depend on a time; leave out --as-of")
     spark = build_session(app_name=f"loanlens-{args.job}")
     kwargs = {}
-    if args.output and "output_dir" in inspect.signature(fn).parameters:
+    if args.output and "output_dir" in accepted:
         kwargs["output_dir"] = args.output
+    if args.as_of:
+        kwargs["as_of"] = args.as_of
     result = fn(spark, args.source_dir, **kwargs)
     if args.save:
         result.write.mode("errorifexists").parquet(args.save)

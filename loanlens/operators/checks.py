@@ -74,7 +74,7 @@ def check_not_null(borrowers: DataFrame, loans: DataFrame, user_details: DataFra
 def check_foreign_key(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Loans whose (non-NULL) user_id matches no borrowers row."""
     orphans = loans.where(F.col("user_id").isNotNull()).join(
-        borrowers.select("user_id").where(F.col("user_id").isNotNull()).distinct(), on="user_id", how="left_anti"
+        borrowers.select("user_id").where(F.col("user_id").isNotNull()), on="user_id", how="left_anti"
     )
     return _union([_violations(orphans, "loans", "no_borrower")])
 
@@ -153,15 +153,11 @@ def check_credit_limit(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Loans whose principal exceeds the client's current credit limit.
 
     A loan breaks the rule if it exceeds the limit of any of the client's
-    borrowers rows, that is the smallest of them; borrowers are reduced to one
-    row per client before the join.
+    borrowers rows. Those are joined as they are, not reduced first, so that
+    Spark can split the join for a client with very many loans.
     """
-    lowest = (
-        borrowers.where(F.col("credit_limit").isNotNull())
-        .groupBy("user_id")
-        .agg(F.min("credit_limit").alias("_limit"))
-    )
-    over = loans.join(lowest, on="user_id", how="inner").where(F.col("loan_amount") > F.col("_limit"))
+    limits = borrowers.select("user_id", F.col("credit_limit").alias("_limit"))
+    over = loans.join(limits, on="user_id", how="inner").where(F.col("loan_amount") > F.col("_limit"))
     return _union([_violations(over, "loans", "over_credit_limit")])
 
 
@@ -232,10 +228,9 @@ def _after_default_violations(timeline: DataFrame) -> DataFrame:
 
 
 def _after_denial_rows(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
-    first_denial = (
-        borrowers.where(F.col("denied_at").isNotNull()).groupBy("user_id").agg(F.min("denied_at").alias("_denied"))
-    )
-    return loans.where(F.col("created_at").isNotNull()).join(first_denial, on="user_id", how="inner").where(
+    """Loans issued after a denial of their client, once per such denial."""
+    denials = borrowers.where(F.col("denied_at").isNotNull()).select("user_id", F.col("denied_at").alias("_denied"))
+    return loans.where(F.col("created_at").isNotNull()).join(denials, on="user_id", how="inner").where(
         F.col("created_at") > F.col("_denied")
     )
 

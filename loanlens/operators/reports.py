@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.exprs import floor_days, money, month_label, pct, r2, r2_exact, trunc_days
+from loanlens.operators.restatements import current_loans
 from loanlens.operators.sequence import Running, global_position, running_before
 from loanlens.schemas import KNOWN_STATUSES
 
@@ -648,9 +649,11 @@ def daily_cash_position(loans: DataFrame) -> DataFrame:
 
     Lent: principal of loans issued that day. Received: amount paid on 'paid'
     loans settled that day (the running total of a loan is only known as of its
-    settlement, so partial payments of open loans are not dated). One row per
-    day with any movement, in day order.
+    settlement, so partial payments of open loans are not dated). Every loan
+    counts once, in its current state. One row per day with any movement, in
+    day order.
     """
+    loans = current_loans(loans)
     lent = loans.where(F.col("created_at").isNotNull()).groupBy(F.to_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("loans_issued"), F.sum(money("loan_amount")).alias("_lent")
     )
@@ -684,8 +687,9 @@ def portfolio_at_risk(borrowers: DataFrame, loans: DataFrame, as_of: Column) ->
     A loan not yet due (or due exactly at ``as_of``) is 'current'; otherwise
     its whole days past due put it in 1-30, 31-60, 61-90 or over 90. The
     balance is the due amount minus the amount paid (rows with a NULL operand
-    or due time are left out of the sums, not the counts). One row per batch,
-    over borrowers joined to loans; loans are reduced per client first.
+    or due time are left out of the sums, not the counts). Every loan counts
+    once, in its current state: one that was paid since is not at risk. One row
+    per batch; a client exported twice with the same batch counts once.
     """
     dpd = floor_days(F.col("due_at"), as_of)
     late = F.col("due_at") < as_of
@@ -698,7 +702,8 @@ def portfolio_at_risk(borrowers: DataFrame, loans: DataFrame, as_of: Column) ->
     }
     balance = money("due_amount") - money("amount_paid")
     per_user = (
-        loans.where(F.col("status") == "ongoing")
+        current_loans(loans)
+        .where(F.col("status") == "ongoing")
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("ongoing_cnt"),
@@ -706,7 +711,7 @@ def portfolio_at_risk(borrowers: DataFrame, loans: DataFrame, as_of: Column) ->
         )
     )
     by_batch = (
-        per_user.join(borrowers.select("user_id", "batch"), on="user_id", how="inner")
+        per_user.join(borrowers.select("user_id", "batch").distinct(), on="user_id", how="inner")
         .groupBy("batch")
         .agg(F.sum("ongoing_cnt").alias("ongoing_cnt"), *[F.sum(b).alias(b) for b in PAR_BUCKETS])
     )
@@ -726,8 +731,9 @@ def collection_rate_by_due_month(loans: DataFrame, as_of: Column) -> DataFrame:
 
     Only loans due at or before ``as_of`` count, whatever their status; the
     rate is 100 * amount paid / amount due over loans with both amounts set.
+    Every loan counts once, in its current state.
     """
-    due = loans.where(F.col("due_at") <= as_of)
+    due = current_loans(loans).where(F.col("due_at") <= as_of)
     both = F.col("due_amount").isNotNull() & F.col("amount_paid").isNotNull()
     g = due.groupBy(F.year("due_at").alias("years"), F.month("due_at").alias("months")).agg(
         F.count(F.lit(1)).alias("loans_due"),
@@ -752,9 +758,9 @@ def next_issue_after_settlement(loans: DataFrame) -> DataFrame:
     an issue at the same instant, so an issue exactly at the payment does not
     count), and each settlement takes the smallest issue time among the
     events before it in that order. The scan stays parallel for clients with
-    a huge number of loans.
+    a huge number of loans. Every loan counts once, in its current state.
     """
-    rows = loans.where(F.col("created_at").isNotNull()).distinct()
+    rows = current_loans(loans).where(F.col("created_at").isNotNull())
     issues = rows.select("user_id", F.col("created_at").alias("t"), F.lit(1).alias("_kind"), "loan_id")
     settled = rows.where((F.col("status") == "paid") & F.col("paid_at").isNotNull())
     settlements = settled.select("user_id", F.col("paid_at").alias("t"), F.lit(0).alias("_kind"), "loan_id")
@@ -772,21 +778,25 @@ def next_issue_after_settlement(loans: DataFrame) -> DataFrame:
     )
 
 
-def repeat_borrowing_rate(borrowers: DataFrame, loans: DataFrame, windows: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+def repeat_borrowing_rate(
+    borrowers: DataFrame, loans: DataFrame, as_of: Column, windows: tuple[int, ...] = (30, 60, 90)
+) -> DataFrame:
     """Share of settled loans followed by a new loan of the client within 30, 60 and 90 days, per batch.
 
     A settled loan is 'paid' with a payment time; the next loan is the
-    client's first issue strictly after that time. Over borrowers joined to
-    settled loans (repeated rows repeat), reduced per client first.
+    client's first issue strictly after that time. Only loans settled at least
+    the longest window before ``as_of`` count, so each had the full time to be
+    followed. A client exported twice with the same batch counts once.
     """
-    nxt = next_issue_after_settlement(loans)
+    followed = F.col("paid_at") <= as_of - F.make_dt_interval(F.lit(max(windows)))
+    nxt = next_issue_after_settlement(loans).where(followed)
     gap = floor_days(F.col("paid_at"), F.col("next_issue_at"))
     per_user = nxt.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.count_if(F.col("next_issue_at").isNotNull() & (gap < w)).alias(f"_r{w}") for w in windows],
     )
     by_batch = (
-        per_user.join(borrowers.select("user_id", "batch"), on="user_id", how="inner")
+        per_user.join(borrowers.select("user_id", "batch").distinct(), on="user_id", how="inner")
         .groupBy("batch")
         .agg(F.sum("_n").alias("_n"), *[F.sum(f"_r{w}").alias(f"_r{w}") for w in windows])
     )

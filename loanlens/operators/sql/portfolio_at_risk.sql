@@ -1,11 +1,21 @@
 -- Money owed on ongoing loans per batch by days past due at 2024-01-25 00:00:00.
-WITH j AS (
+WITH current_rows AS (
+    SELECT * FROM loans
+    QUALIFY row_number() OVER (
+        PARTITION BY loan_id
+        ORDER BY COALESCE(lower(trim(status)) IN ('paid', 'default'), false) DESC,
+                 COALESCE(status IN ('paid', 'default'), false) DESC,
+                 amount_paid DESC NULLS LAST, user_id DESC NULLS LAST, created_at DESC NULLS LAST, due_at DESC NULLS LAST,
+                 paid_at DESC NULLS LAST, status DESC NULLS LAST, loan_amount DESC NULLS LAST, tax DESC NULLS LAST,
+                 due_amount DESC NULLS LAST
+    ) = 1
+), j AS (
     SELECT b.batch,
            l.due_at,
            TRY_CAST(l.due_amount AS DECIMAL(28,10)) - TRY_CAST(l.amount_paid AS DECIMAL(28,10)) AS bal,
            floor((epoch_us(TIMESTAMP '2024-01-25 00:00:00') - epoch_us(l.due_at)) / 86400000000.0) AS dpd,
            l.due_at < TIMESTAMP '2024-01-25 00:00:00' AS late
-    FROM borrowers b JOIN loans l ON b.user_id = l.user_id
+    FROM (SELECT DISTINCT user_id, batch FROM borrowers) b JOIN current_rows l ON b.user_id = l.user_id
     WHERE l.status = 'ongoing'
 ), g AS (
     SELECT batch,

@@ -322,9 +322,9 @@ def monthly_repayments(spark, source_dir):
     return reports.monthly_repayments(_loans(spark, source_dir))
 
 
-def outstanding_exposure_by_batch(spark, source_dir):
+def outstanding_exposure_by_batch(spark, source_dir, as_of: _dt.datetime | None = None):
     """Money owed on ongoing loans per batch, not yet due and overdue."""
-    return reports.outstanding_exposure_by_batch(*_bl(spark, source_dir), _as_of(None))
+    return reports.outstanding_exposure_by_batch(*_bl(spark, source_dir), _as_of(as_of))
 
 
 def borrower_profile(spark, source_dir):
@@ -337,9 +337,9 @@ def credit_limit_utilization(spark, source_dir):
     return reports.credit_limit_utilization(*_bl(spark, source_dir))
 
 
-def settlement_curve_by_batch(spark, source_dir):
+def settlement_curve_by_batch(spark, source_dir, as_of: _dt.datetime | None = None):
     """Share of matured loans settled within each day 0..90 from issue, per batch."""
-    return reports.settlement_curve_by_batch(*_bl(spark, source_dir), _as_of(None))
+    return reports.settlement_curve_by_batch(*_bl(spark, source_dir), _as_of(as_of))
 
 
 def signup_cohort_outcomes(spark, source_dir):
@@ -365,35 +365,35 @@ def _ul(spark, source_dir):
     return read_tables(spark, source_dir, "user_details", "loans")
 
 
-def due_payments(spark, source_dir):
+def due_payments(spark, source_dir, as_of: _dt.datetime | None = None):
     """Ongoing loans not yet due with the client's name, e-mail, due amount and days left."""
-    return servicing.due_payments(*_ul(spark, source_dir), _as_of(None))
+    return servicing.due_payments(*_ul(spark, source_dir), _as_of(as_of))
 
 
-def activity_digest(spark, source_dir):
+def activity_digest(spark, source_dir, as_of: _dt.datetime | None = None):
     """Loans issued and paid, with amounts, in the 70 days before the as-of time."""
-    return servicing.activity_digest(_loans(spark, source_dir), _as_of(None), days=70)
+    return servicing.activity_digest(_loans(spark, source_dir), _as_of(as_of), days=70)
 
 
-def weekly_activity_digest(spark, source_dir):
+def weekly_activity_digest(spark, source_dir, as_of: _dt.datetime | None = None):
     """Loans issued and paid, with amounts, in the 7 days before the as-of time."""
-    return servicing.activity_digest(_loans(spark, source_dir), _as_of(None), days=7)
+    return servicing.activity_digest(_loans(spark, source_dir), _as_of(as_of), days=7)
 
 
-def overdue_ongoing_loans(spark, source_dir):
+def overdue_ongoing_loans(spark, source_dir, as_of: _dt.datetime | None = None):
     """Loans still ongoing after their due time, with days overdue and balance (collections list)."""
-    return servicing.overdue_ongoing_loans(_loans(spark, source_dir), _as_of(None))
+    return servicing.overdue_ongoing_loans(_loans(spark, source_dir), _as_of(as_of))
 
 
-def reminder_calendar(spark, source_dir):
+def reminder_calendar(spark, source_dir, as_of: _dt.datetime | None = None):
     """Planned reminder dates of every due loan, spaced by its cadence."""
-    return servicing.reminder_calendar(*_ul(spark, source_dir), _as_of(None))
+    return servicing.reminder_calendar(*_ul(spark, source_dir), _as_of(as_of))
 
 
-def unreachable_borrowers(spark, source_dir):
+def unreachable_borrowers(spark, source_dir, as_of: _dt.datetime | None = None):
     """Clients with loans awaiting payment that no reminder can reach."""
     u, l = _ul(spark, source_dir)
-    return servicing.unreachable_borrowers(l, u, _as_of(None))
+    return servicing.unreachable_borrowers(l, u, _as_of(as_of))
 
 
 def payment_reminder_job(spark: SparkSession, source_dir: str, output_dir: str | None = None,
@@ -541,10 +541,10 @@ def borrower_segments(spark, source_dir):
     return modeling.borrower_segments(*_bl(spark, source_dir))
 
 
-def repayment_forecast(spark, source_dir):
+def repayment_forecast(spark, source_dir, as_of: _dt.datetime | None = None):
     """Expected final repayment and loss of each ongoing loan."""
 
-    return modeling.repayment_forecast(*_bl(spark, source_dir), _as_of(None))
+    return modeling.repayment_forecast(*_bl(spark, source_dir), _as_of(as_of))
 
 
 def loan_sequence_history(spark, source_dir):
@@ -557,22 +557,22 @@ def daily_cash_position(spark, source_dir):
     return reports.daily_cash_position(_loans(spark, source_dir))
 
 
-def portfolio_at_risk(spark, source_dir):
+def portfolio_at_risk(spark, source_dir, as_of: _dt.datetime | None = None):
     """Money owed on ongoing loans per batch by days past due."""
-    return reports.portfolio_at_risk(*_bl(spark, source_dir), _as_of(None))
+    return reports.portfolio_at_risk(*_bl(spark, source_dir), _as_of(as_of))
 
 
-def collection_rate_by_due_month(spark, source_dir):
+def collection_rate_by_due_month(spark, source_dir, as_of: _dt.datetime | None = None):
     """Share of the due amount collected per month of the due date."""
-    return reports.collection_rate_by_due_month(_loans(spark, source_dir), _as_of(None))
+    return reports.collection_rate_by_due_month(_loans(spark, source_dir), _as_of(as_of))
 
 
-def client_change_log(spark, source_dir):
+def client_change_log(spark, source_dir, as_of: _dt.datetime | None = None):
     """Changes the add and update requests make to borrowers, with values before and after."""
     borrowers, adds, upds = read_tables(spark, source_dir, "borrowers", "add_requests", "update_requests")
-    return clients.client_change_log(borrowers, adds, upds, _as_of(None))
+    return clients.client_change_log(borrowers, adds, upds, _as_of(as_of))
 
 
-def repeat_borrowing_rate(spark, source_dir):
+def repeat_borrowing_rate(spark, source_dir, as_of: _dt.datetime | None = None):
     """Share of settled loans followed by a new loan within 30, 60 and 90 days, per batch."""
-    return reports.repeat_borrowing_rate(*_bl(spark, source_dir))
+    return reports.repeat_borrowing_rate(*_bl(spark, source_dir), _as_of(as_of))

@@ -21,3 +21,12 @@ def test_runs_and_saves_a_job(spark, scratch):
     target = os.path.join(scratch, f"cli-{uuid.uuid4().hex[:8]}")
     assert main(["monthly_issuance", scale_dir("sf0.001"), "--save", target]) == 0
     assert spark.read.parquet(target).count() > 0
+
+
+def test_as_of_time_changes_what_is_due(spark, scratch):
+    found = []
+    for moment in ("2024-01-25", "2023-12-01T12:00"):
+        target = os.path.join(scratch, f"due-{uuid.uuid4().hex[:8]}")
+        assert main(["due_payments", scale_dir("sf0.001"), "--as-of", moment, "--save", target]) == 0
+        found.append({tuple(r) for r in spark.read.parquet(target).collect()})
+    assert found[0] and found[1] and found[0] != found[1]

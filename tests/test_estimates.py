@@ -8,9 +8,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from loanlens.functions.exprs import as_timestamp
 from loanlens.operators import approx, modeling
+from loanlens.operators.restatements import current_loans
 from loanlens.sources.tables import read_tables
 from tests.conftest import scale_dir
+from tests.portfolio import frames
 
 
 @pytest.fixture(scope="module")
@@ -94,8 +97,6 @@ def test_segments_cover_every_borrower_with_loans(tables):
 
 
 def test_forecast_is_bounded(tables):
-    from loanlens.functions.exprs import as_timestamp
-
     borrowers, loans = tables
     f = modeling.repayment_forecast(borrowers, loans, as_timestamp("2024-01-25 00:00:00"))
     bad = f.where(
@@ -103,7 +104,32 @@ def test_forecast_is_bounded(tables):
         | (F.col("expected_recovery_rate") > 1)
     )
     assert bad.count() == 0
-    assert f.count() == loans.where("status = 'ongoing' AND due_amount > 0").count()
+    assert f.count() == current_loans(loans).where("status = 'ongoing' AND due_amount > 0").count()
+
+
+def test_forecast_meets_what_held_out_loans_repaid(tables):
+    """Settled loans due after a past date, shown as ongoing, are forecast as a whole to repay what they did."""
+    borrowers, loans = tables
+    settled = current_loans(loans).where("status in ('paid', 'default') and due_amount > 0 and amount_paid is not null")
+    held_out = (F.col("created_at") < "2023-07-01") & (F.col("due_at") > "2023-07-01")
+    past = settled.where("created_at < '2023-07-01'")
+    hidden = past.withColumn("status", F.when(held_out, "ongoing").otherwise(F.col("status"))).withColumn(
+        "amount_paid", F.when(held_out, 0.0).otherwise(F.col("amount_paid"))
+    )
+    forecast = modeling.repayment_forecast(borrowers, hidden, as_timestamp("2023-07-01"))
+    expected, lost = forecast.agg(F.sum("forecast_repaid"), F.sum("expected_loss")).first()
+    repaid = past.where(held_out).agg(F.sum("amount_paid")).first()[0]
+    assert lost > 0
+    assert expected == pytest.approx(repaid, rel=0.05)
+
+
+def test_older_row_of_a_loan_leaves_its_features_unchanged(spark):
+    borrowers, loans, _ = frames(spark)
+    older = loans.where("loan_id in (101, 102, 107)").withColumn("status", F.lit("ongoing")).withColumn(
+        "paid_at", F.lit(None).cast("timestamp_ntz")).withColumn("amount_paid", F.lit(1.0))
+    plain = modeling.issue_features(borrowers, loans).drop("was_ongoing")
+    restated = modeling.issue_features(borrowers, older.union(loans)).drop("was_ongoing")
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, restated.collect()))
 
 
 def test_settlement_day_quantiles(tables):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanlens.functions.exprs import as_timestamp
 from loanlens.operators import checks, reports, servicing
@@ -114,6 +115,28 @@ def test_integrity_checks_are_silent_on_clean_input(tables):
         assert df.count() == 0
 
 
+def test_restated_and_repeated_loans_count_once(spark):
+    """Loan 101 also has its older ongoing row, loan 106 is repeated: neither changes a figure."""
+    b, loans, _ = frames(spark)
+    older = loans.where("loan_id = 101").withColumns({"status": F.lit("ongoing"), "amount_paid": F.lit(10.0)})
+    rows = older.union(loans).union(loans.where("loan_id = 106"))
+    at = as_timestamp(AS_OF)
+    risk = {r.batch: (r.ongoing_cnt, r.current_amount, r.at_risk_share) for r in reports.portfolio_at_risk(b, rows, at).collect()}
+    assert risk == {1: (2, 3760.0, 0.0), 3: (1, 550.0, 0.0), None: (2, 1680.0, 0.0)}
+    day = {str(r.day): (r.loans_issued, r.amount_lent, r.loans_paid, r.amount_received) for r in reports.daily_cash_position(rows).collect()}
+    assert day["2022-12-01"] == (1, 1000.0, 0, 0.0) and day["2022-12-02"] == (0, 0.0, 1, 1100.0)
+    assert day["2023-11-02"] == (1, 500.0, 0, 0.0)
+    march = reports.collection_rate_by_due_month(rows, at).where("years = 2023 and months = 3").collect()
+    assert [(r.loans_due, r.amount_due, r.collection_rate) for r in march] == [(1, 1100.0, 100.0)]
+
+
+def test_repeat_borrowing_leaves_out_recent_settlements(spark):
+    b, loans, _ = frames(spark)
+    got = {r.batch: (r.settled_loans, r.repeat_30d_share, r.repeat_60d_share) for r in reports.repeat_borrowing_rate(b, loans, as_timestamp(AS_OF)).collect()}
+    # Loans 101, 102 and 103; only 101 is followed soon, 38 days later. Loan 107 was settled days ago.
+    assert got == {1: (3, 0.0, pytest.approx(100 / 3))}
+
+
 def test_reminder_message_text(tables):
     _, loans, contacts = tables
     rows = {r.loan_id: r for r in servicing.reminder_outbox(contacts, loans, as_timestamp(AS_OF), "2024-01-25").collect()}

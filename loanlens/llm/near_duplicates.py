@@ -10,10 +10,13 @@ Documents with the same set are one class and are compared once. Classes that
 agree in all rows of a band are candidates, and each candidate is confirmed on
 the full sets. A bucket's members are not paired with each other at first: each
 is compared with one drawn member, then with another, as long as this joins
-many. What is left in different components at the end is compared pair by pair,
-so no link is lost, but only where the shingles that a text has in common with
-any other suffice for the limit: texts made from one template, each with enough
-words of its own, are not paired.
+many. What is left in different components at the end is tested pair by pair
+inside the join, so no link is lost, but only pairs that two exact bounds leave
+open go on to the full sets. One is the number of shingles that a text has in
+common with any other: texts made from one template, each with enough words of
+its own, are not paired. The other is a bitmap per text that keeps, for each of
+its positions, whether an even or odd number of shingles fell there: two sets
+differ in at least as many shingles as their bitmaps differ in bits.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from loanlens.llm.storage import read_corpus, stored
 from loanlens.llm.text import U, grouped_sums, mix, shingle_hashes, split_words, text_slices
 
 BANDS, ROWS = 40, 6
+# 64-bit words of a text's parity bitmap.
+BITMAP_WORDS = 8
 
 
 def _distinct(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,6 +136,29 @@ def _own_shingles(texts: DataFrame, width: int) -> DataFrame:
     return once.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
 
 
+def parity_bitmaps(hashes: np.ndarray, first: np.ndarray, words: int = BITMAP_WORDS) -> np.ndarray:
+    """For every set ``hashes[first[i]:first[i + 1]]``, the parity of its elements at each of ``64 * words`` places."""
+    table = np.zeros((len(first) - 1) * words, U)
+    spread = mix(hashes ^ U(0x5851F42D4C957F2D))
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    place = ((spread >> U(32)) * U(words) >> U(32)).astype(np.int64)
+    np.bitwise_xor.at(table, owner * words + place, U(1) << (spread & U(63)))
+    return table.reshape(-1, words)
+
+
+def _bitmaps(texts: DataFrame, width: int) -> DataFrame:
+    """``(doc_id, bits)``: the parity bitmap of each text's shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, slice_texts in text_slices(batches):
+            bits = parity_bitmaps(*_distinct(*shingle_hashes(split_words(slice_texts), width)))
+            offsets = np.arange(0, bits.size + 1, BITMAP_WORDS, dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(bits.reshape(-1).view(np.int64)))
+            yield pa.record_batch({"doc_id": part.column("doc_id"), "bits": lists})
+
+    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, bits array<long>")
+
+
 def near_duplicate_groups(
     docs: DataFrame, width: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS
 ) -> DataFrame:
@@ -182,11 +210,17 @@ def near_duplicate_groups(
             near = F.expr(f"100 * least(n_shingles, other) >= {percent} * greatest(n_shingles, other)")
             pairs = apart.join(pivots, "band").where((F.col("component") != F.col("from")) & near)
         else:
-            own = _own_shingles(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi"), width)
-            apart = stored(apart.join(own, "doc_id", "left").withColumn("common", F.expr("n_shingles - coalesce(own, 0)")), "apart")
-            second = apart.selectExpr("band", "doc_id as a", "component as from", "n_shingles as other", "common as most")
+            left = texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi")
+            apart = apart.join(_own_shingles(left, width), "doc_id", "left").join(_bitmaps(left, width), "doc_id")
+            apart = stored(apart.withColumn("common", F.expr("n_shingles - coalesce(own, 0)")), "apart")
+            second = apart.selectExpr(
+                "band", "doc_id as a", "component as from", "n_shingles as other", "common as most", "bits as other_bits"
+            )
             near = F.expr(f"100 * least(common, most) >= {percent} * (n_shingles + other - least(common, most))")
-            pairs = apart.join(second, "band").where((F.col("a") < F.col("doc_id")) & (F.col("component") != F.col("from")) & near)
+            differ = " + ".join(f"bit_count(bits[{k}] ^ other_bits[{k}])" for k in range(BITMAP_WORDS))
+            alike = F.expr(f"{100 + percent} * ({differ}) <= {100 - percent} * (n_shingles + other)")
+            apart_pair = (F.col("a") < F.col("doc_id")) & (F.col("component") != F.col("from"))
+            pairs = apart.join(second, "band").where(apart_pair & near & alike)
         pairs = stored(pairs.select("a", F.col("doc_id").alias("b")).distinct(), "pairs")
         confirmed = stored(_confirmed(pairs, texts, width, percent), "links")
         links, turn = links.union(confirmed), turn + 1

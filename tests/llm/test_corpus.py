@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from loanlens.llm import decontamination, fingerprints, language_id, licences, likelihood
@@ -53,7 +54,9 @@ def split(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_near_duplicates_match_all_pairs(docs, none, rows):
+def near_groups(rows):
+    """Groups of ``(doc_id, text, ...)`` rows by comparing every pair of four-word shingle sets."""
+
     def shingles(text):
         w = split(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(w[i : i + 4]) for i in range(max(len(w) - 3, 1))} if w else set()
@@ -71,12 +74,41 @@ def test_near_duplicates_match_all_pairs(docs, none, rows):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
-    expected = {k: (len(sets[k]), find(k), find(k) == k) for k in sets}
+    return {k: (len(sets[k]), find(k), find(k) == k) for k in sets}
+
+
+def test_near_duplicates_match_all_pairs(docs, none, rows):
     found = near_duplicates.near_duplicate_groups(docs, width=4).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == expected
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == near_groups(rows)
     assert near_duplicates.near_duplicate_groups(none).collect() == []
 
 
+def test_near_duplicates_around_the_limit(spark):
+    """Copies of one text with more and more changed words: some are linked, some just miss the limit."""
+    rng = random.Random(3)
+    base = words(rng, 120).split()
+    copies = []
+    for k in range(150):
+        copy = list(base)
+        for at in rng.sample(range(120), k % 10):
+            copy[at] = rng.choice(base)
+        copies.append((k, " ".join(copy)))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(copies, "doc_id long, text string"), width=4)
+    expected = near_groups(copies)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()} == expected
+    assert 1 < sum(kept for _, _, kept in expected.values()) < 150
+
+
+def test_parity_bitmaps_never_overstate_the_difference():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 400, size, dtype=np.uint64)) for size in (0, 1, 50, 300, 300, 2000)]
+    first = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    bitmaps = near_duplicates.parity_bitmaps(np.concatenate(sets), first)
+    for a, bits_a in zip(sets, bitmaps):
+        for b, bits_b in zip(sets, bitmaps):
+            assert np.bitwise_count(bits_a ^ bits_b).sum() <= len(np.setxor1d(a, b))
+
+
 @pytest.mark.parametrize("crowded", [2048, 1])
 def test_repeated_passages_match_counting(docs, none, rows, crowded, monkeypatch):
     monkeypatch.setattr(repeated_passages, "CROWDED", crowded)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.config import join_path, new_run_folder, output_root
 from loanlens.functions.exprs import as_timestamp
-from loanlens.operators import approx, checks, clients, contacts, modeling, quality, reports, servicing
+from loanlens.operators import approx, checks, clients, contacts, lending, modeling, payments, quality, reports, servicing
 from loanlens.schemas import DATA_AS_OF
 from loanlens.sources import files, jdbc, sql, versions
 from loanlens.sources.tables import read_table, read_tables, table_path
@@ -576,3 +576,35 @@ def client_change_log(spark, source_dir, as_of: _dt.datetime | None = None):
 def repeat_borrowing_rate(spark, source_dir, as_of: _dt.datetime | None = None):
     """Share of settled loans followed by a new loan within 30, 60 and 90 days, per batch."""
     return reports.repeat_borrowing_rate(*_bl(spark, source_dir), _as_of(as_of))
+
+
+# --- Payments and lending decisions ---------------------------------------------
+
+
+def _lp(spark, source_dir):
+    return read_tables(spark, source_dir, "loans", "payments")
+
+
+def reconcile_payments(spark, source_dir):
+    """Loans whose payments differ from their recorded paid amount, and payments on unknown loans."""
+    return payments.reconcile_payments(*_lp(spark, source_dir))
+
+
+def vintage_collection_curve(spark, source_dir, as_of: _dt.datetime | None = None):
+    """Share of the due amount collected by 30, 60, 90 and 120 days after issue, per issue month."""
+    return payments.vintage_collection_curve(*_lp(spark, source_dir), _as_of(as_of))
+
+
+def month_end_loan_book(spark, source_dir, as_of: _dt.datetime | None = None):
+    """Open loans and balances at every past month end, by days past due."""
+    return payments.month_end_loan_book(*_lp(spark, source_dir), _as_of(as_of))
+
+
+def delinquency_roll_rates(spark, source_dir, as_of: _dt.datetime | None = None):
+    """Share of open loans moving from one past-due bucket to another within a month."""
+    return payments.delinquency_roll_rates(*_lp(spark, source_dir), _as_of(as_of))
+
+
+def new_loan_eligibility(spark, source_dir):
+    """Whether each client may take a new loan now, and up to what amount."""
+    return lending.new_loan_eligibility(*_bl(spark, source_dir))

@@ -68,12 +68,20 @@ UPDATE_REQUESTS = _schema(
     ("denied_reason", StringType()),
 )
 
+PAYMENTS = _schema(
+    ("payment_id", LongType()),
+    ("loan_id", LongType()),
+    ("paid_at", TimestampNTZType()),
+    ("amount", DoubleType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "borrowers": BORROWERS,
     "loans": LOANS,
     "user_details": USER_DETAILS,
     "add_requests": ADD_REQUESTS,
     "update_requests": UPDATE_REQUESTS,
+    "payments": PAYMENTS,
 }
 
 # Primary key of each stored table.

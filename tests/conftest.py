@@ -18,7 +18,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from loanlens.config import build_session  # noqa: E402
 
-TABLES = ["borrowers", "loans", "user_details", "add_requests", "update_requests"]
+TABLES = ["borrowers", "loans", "user_details", "add_requests", "update_requests", "payments"]
 
 
 def data_root() -> str:

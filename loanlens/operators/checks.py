@@ -29,6 +29,7 @@ from loanlens.schemas import (
 )
 
 VIOLATION_COLUMNS = ["table_name", "key_value", "rule"]
+STATUS_RULES = ("unknown_status", "denial_fields_on_approved", "paid_at_not_paid")
 
 
 def _violations(df: DataFrame, table: str, rule: Column | str) -> DataFrame:
@@ -64,11 +65,8 @@ def check_primary_keys(borrowers: DataFrame, loans: DataFrame, user_details: Dat
 
 def check_not_null(borrowers: DataFrame, loans: DataFrame, user_details: DataFrame) -> DataFrame:
     """NULL in a required column: one row per offending row and column."""
-    parts = []
-    for table, df in (("borrowers", borrowers), ("loans", loans), ("user_details", user_details)):
-        for column in REQUIRED[table]:
-            parts.append(_violations(df.where(F.col(column).isNull()), table, f"null_{column}"))
-    return _union(parts)
+    tables = {"borrowers": borrowers, "loans": loans, "user_details": user_details}
+    return _union([_broken(df, table, "null_") for table, df in tables.items()])
 
 
 def check_foreign_key(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
@@ -81,11 +79,7 @@ def check_foreign_key(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
 
 def check_lengths(df: DataFrame, table: str) -> DataFrame:
     """Text values longer than the declared length, counted in characters."""
-    parts = [
-        _violations(df.where(F.char_length(column) > limit), table, f"too_long_{column}")
-        for column, limit in TEXT_LIMITS[table].items()
-    ]
-    return _union(parts)
+    return _union([_broken(df, table, "too_long_")])
 
 
 def check_text_lengths(borrowers: DataFrame, loans: DataFrame, user_details: DataFrame) -> DataFrame:
@@ -101,31 +95,12 @@ def check_text_lengths(borrowers: DataFrame, loans: DataFrame, user_details: Dat
 
 def check_status_fields(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
     """Unknown statuses, denial data on approved clients, payment dates on unpaid loans."""
-    b_status, l_status = F.col("status"), F.col("status")
-    parts = [
-        _violations(borrowers.where(b_status.isNull() | ~b_status.isin(*CLIENT_STATUSES)), "borrowers", "unknown_status"),
-        _violations(
-            borrowers.where(
-                (b_status == "approved") & (F.col("denied_reason").isNotNull() | F.col("denied_at").isNotNull())
-            ),
-            "borrowers",
-            "denial_fields_on_approved",
-        ),
-        _violations(loans.where(l_status.isNull() | ~l_status.isin(*LOAN_STATUSES)), "loans", "unknown_status"),
-        _violations(
-            loans.where(F.col("paid_at").isNotNull() & (l_status.isNull() | (l_status != "paid"))),
-            "loans",
-            "paid_at_not_paid",
-        ),
-    ]
-    return _union(parts)
+    return _union([_broken(borrowers, "borrowers", *STATUS_RULES), _broken(loans, "loans", *STATUS_RULES)])
 
 
 def check_loan_term(loans: DataFrame, days: int = LOAN_TERM_DAYS) -> DataFrame:
     """Loans whose due date is not ``days`` calendar days after the issue date."""
-    term = F.datediff(F.to_date("due_at"), F.to_date("created_at"))
-    bad = loans.where(F.col("created_at").isNotNull() & F.col("due_at").isNotNull() & (term != days))
-    return _union([_violations(bad, "loans", f"term_not_{days}_days")])
+    return _union([_broken(loans, "loans", "term_not_", days=days)])
 
 
 def check_loan_amounts(loans: DataFrame, tax_rate: float = TAX_RATE, tolerance: float = AMOUNT_TOLERANCE) -> DataFrame:
@@ -134,19 +109,7 @@ def check_loan_amounts(loans: DataFrame, tax_rate: float = TAX_RATE, tolerance:
     The interest part of the due amount is not specified, so only that lower
     bound is checked.
     """
-    amount, tax, due = F.col("loan_amount"), F.col("tax"), F.col("due_amount")
-    tax_off = F.abs(tax - F.lit(tax_rate) * amount) > F.lit(tolerance)
-    due_low = due < amount + tax - F.lit(tolerance)
-    return _union(
-        [
-            _violations(loans.where(amount.isNotNull() & tax.isNotNull() & tax_off), "loans", "tax_mismatch"),
-            _violations(
-                loans.where(amount.isNotNull() & tax.isNotNull() & due.isNotNull() & due_low),
-                "loans",
-                "due_below_principal_plus_tax",
-            ),
-        ]
-    )
+    return _union([_broken(loans, "loans", "tax_", "due_below_", tax_rate=tax_rate, tolerance=tolerance)])
 
 
 def check_credit_limit(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
@@ -275,7 +238,9 @@ def lending_rule_violations(loans: DataFrame, borrowers: DataFrame, with_user: b
     )
 
 
-def _row_rules(table: str) -> list[tuple[Column, str]]:
+def _row_rules(
+    table: str, days: int = LOAN_TERM_DAYS, tax_rate: float = TAX_RATE, tolerance: float = AMOUNT_TOLERANCE
+) -> list[tuple[Column, str]]:
     """Rules a single row can break, as (condition, rule name)."""
     status = F.col("status")
     rules = [(F.col(c).isNull(), f"null_{c}") for c in REQUIRED[table]]
@@ -292,11 +257,11 @@ def _row_rules(table: str) -> list[tuple[Column, str]]:
         rules += [
             (status.isNull() | ~status.isin(*LOAN_STATUSES), "unknown_status"),
             (F.col("paid_at").isNotNull() & (status.isNull() | (status != "paid")), "paid_at_not_paid"),
-            (F.col("created_at").isNotNull() & F.col("due_at").isNotNull() & (term != LOAN_TERM_DAYS),
-             f"term_not_{LOAN_TERM_DAYS}_days"),
-            (amount.isNotNull() & tax.isNotNull() & (F.abs(tax - F.lit(TAX_RATE) * amount) > F.lit(AMOUNT_TOLERANCE)),
+            (F.col("created_at").isNotNull() & F.col("due_at").isNotNull() & (term != days),
+             f"term_not_{days}_days"),
+            (amount.isNotNull() & tax.isNotNull() & (F.abs(tax - F.lit(tax_rate) * amount) > F.lit(tolerance)),
              "tax_mismatch"),
-            (amount.isNotNull() & tax.isNotNull() & due.isNotNull() & (due < amount + tax - F.lit(AMOUNT_TOLERANCE)),
+            (amount.isNotNull() & tax.isNotNull() & due.isNotNull() & (due < amount + tax - F.lit(tolerance)),
              "due_below_principal_plus_tax"),
         ]
     return rules
@@ -309,20 +274,28 @@ def _exploded(df: DataFrame, table: str, rules: list[tuple[Column, str]]) -> Dat
     )
 
 
+def _broken(df: DataFrame, table: str, *names: str, **limits) -> DataFrame:
+    """Violations of the row rules whose names start with one of ``names``, in one pass over ``df``."""
+    return _exploded(df, table, [(c, n) for c, n in _row_rules(table, **limits) if n.startswith(names)])
+
+
 def all_violations(borrowers: DataFrame, loans: DataFrame, user_details: DataFrame) -> DataFrame:
     """Every integrity and lending-rule check over the three tables, without repeats.
 
     The same rules as the single checks, evaluated with fewer passes over the
     data: one pass per table for the rules a row can break on its own, in
-    which loans are also joined once to a per-borrower summary (whether the
-    borrower exists, their lowest credit limit, their first denial) for the
+    which loans are also joined once to the borrowers rows for the
     missing-borrower, limit and denial rules; one aggregation per table for repeated
     keys; and one ordered scan of loans for the open-loan and default rules.
+
+    Borrowers rows are joined as they are, so that Spark can split the join for
+    a client with very many loans; a violation found on several of a client's
+    rows counts once.
     """
-    summary = borrowers.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.min("credit_limit").alias("_limit"), F.min("denied_at").alias("_denied"), F.lit(True).alias("_known")
+    terms = borrowers.select(
+        "user_id", F.col("credit_limit").alias("_limit"), F.col("denied_at").alias("_denied"), F.lit(True).alias("_known")
     )
-    with_client = loans.join(summary, on="user_id", how="left")
+    with_client = loans.join(terms, on="user_id", how="left")
     client_rules = [
         (F.col("user_id").isNotNull() & F.col("_known").isNull(), "no_borrower"),
         (F.col("loan_amount") > F.col("_limit"), "over_credit_limit"),

@@ -1,11 +1,11 @@
 """Load-time validation: constraint checks with a quarantine.
 
-Each validator takes a raw export read with its declared schema and returns
-``(clean, quarantine)``. Identical repeated rows first collapse into one. A
-row then fails for every rule it breaks; ``quarantine`` holds one row per
-failing row and broken rule (the row's key and ``reason``). ``clean`` holds the
-passing rows with their values unchanged: no trimming, case folding or status
-validation.
+``tag_*`` takes a raw export read with its declared schema and lists the rules
+each row breaks; :func:`split_tagged` makes ``(clean, quarantine)`` of it.
+Identical repeated rows first collapse into one. ``quarantine`` holds one row per
+failing row and broken rule: the row's key, the ``reason`` and the whole row.
+``clean`` holds the passing rows with their values unchanged: no trimming, case
+folding or status validation.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def split_tagged(tagged: DataFrame, table: str, columns: list[str]) -> tuple[Dat
     clean = tagged.where(F.size("_reasons") == 0).select(*columns)
     quarantine = tagged.where(F.size("_reasons") > 0).select(
         F.lit(table).alias("table_name"), F.col(KEYS[table]).cast("long").alias("key_value"),
-        F.explode("_reasons").alias("reason"),
+        F.explode("_reasons").alias("reason"), *columns,
     )
     return clean, quarantine
 
@@ -60,27 +60,15 @@ def tag_user_details(user_details: DataFrame) -> DataFrame:
 
 
 def tag_loans(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
-    """The borrower lookup happens after identical rows have collapsed, against
-    the distinct borrower ids."""
-    known = borrowers.select("user_id").where(F.col("user_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
-    return _tagged(
-        loans,
-        "loans",
-        extra=[(F.col("user_id").isNotNull() & F.col("_known").isNull(), "no_borrower")],
-        enrich=lambda rows: rows.join(known, on="user_id", how="left"),
-    )
-
-
-def validate_borrowers(borrowers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Key, not-null and length constraints of borrowers (status and reason lengths)."""
-    return split_tagged(tag_borrowers(borrowers), "borrowers", borrowers.columns)
-
+    """The borrower lookup happens after identical rows have collapsed.
 
-def validate_user_details(user_details: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Key and length constraints of the contact table."""
-    return split_tagged(tag_user_details(user_details), "user_details", user_details.columns)
+    It is a semi and an anti join against the borrowers rows as they are, so that
+    Spark can split both for a client with very many loans.
+    """
+    ids = borrowers.select("user_id")
 
+    def look_up(rows: DataFrame) -> DataFrame:
+        found = rows.join(ids, on="user_id", how="left_semi").withColumn("_known", F.lit(True))
+        return found.unionByName(rows.join(ids, on="user_id", how="left_anti").withColumn("_known", F.lit(False)))
 
-def validate_loans(loans: DataFrame, borrowers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Key, not-null, status length and borrower-existence constraints of loans."""
-    return split_tagged(tag_loans(loans, borrowers), "loans", loans.columns)
+    return _tagged(loans, "loans", extra=[(F.col("user_id").isNotNull() & ~F.col("_known"), "no_borrower")], enrich=look_up)

@@ -42,6 +42,15 @@ def _out(spark: SparkSession, output_dir: str | None) -> str:
 # --- Loading -----------------------------------------------------------------
 
 
+def _exports(spark, source_dir: str, source_format: str, *tables: str) -> list[DataFrame]:
+    """Raw exports stored as ``<table>.parquet`` or, with a header line, as ``<table>.csv``."""
+    if source_format == "parquet":
+        return read_tables(spark, source_dir, *tables)
+    if source_format == "csv":
+        return [files.read_csv(spark, join_path(source_dir, f"{t}.csv"), t) for t in tables]
+    raise ValueError(f"unknown source format {source_format!r}")
+
+
 def _load(spark, tagged: DataFrame, table: str, columns: list[str], output_dir: str | None) -> DataFrame:
     """Write the passing rows as a new version and the quarantine beside it.
 
@@ -57,21 +66,24 @@ def _load(spark, tagged: DataFrame, table: str, columns: list[str], output_dir:
     return versions.read_version(spark, root, version)
 
 
-def load_borrowers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_borrowers(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                   source_format: str = "parquet") -> DataFrame:
     """Validate the borrowers export, quarantine failing rows, write the clean table as a new version."""
-    (raw,) = read_tables(spark, source_dir, "borrowers")
+    (raw,) = _exports(spark, source_dir, source_format, "borrowers")
     return _load(spark, quality.tag_borrowers(raw), "borrowers", raw.columns, output_dir)
 
 
-def load_loans(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_loans(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+               source_format: str = "parquet") -> DataFrame:
     """Validate the loans export against borrowers, quarantine failures, write the clean table."""
-    raw, borrowers = read_tables(spark, source_dir, "loans", "borrowers")
+    raw, borrowers = _exports(spark, source_dir, source_format, "loans", "borrowers")
     return _load(spark, quality.tag_loans(raw, borrowers), "loans", raw.columns, output_dir)
 
 
-def load_user_details(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_user_details(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                      source_format: str = "parquet") -> DataFrame:
     """Validate the contact export, quarantine failing rows, write the clean table."""
-    (raw,) = read_tables(spark, source_dir, "user_details")
+    (raw,) = _exports(spark, source_dir, source_format, "user_details")
     return _load(spark, quality.tag_user_details(raw), "user_details", raw.columns, output_dir)
 
 

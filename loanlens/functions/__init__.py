@@ -4,8 +4,8 @@ from loanlens.functions.exprs import (
     as_timestamp,
     floor_days,
     money,
-    money_sum,
     money_text,
+    money_total,
     month_label,
     pct,
     r2,
@@ -18,8 +18,8 @@ __all__ = [
     "as_timestamp",
     "floor_days",
     "money",
-    "money_sum",
     "money_text",
+    "money_total",
     "month_label",
     "pct",
     "r2",

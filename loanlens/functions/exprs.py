@@ -4,14 +4,16 @@ Money is stored as DOUBLE. Sums of money go through an exact decimal so that a
 total does not depend on how rows are split across tasks or in which order the
 partial sums meet; the total is returned as DOUBLE. Conversions use
 ``try_cast`` and divisions are guarded, so one absurd value (NaN, infinite,
-beyond 18 integer digits) is left out instead of failing a job in ANSI mode. Rounding for reports goes
-through a decimal too, which rounds half away from zero on the decimal digits
+beyond 18 integer digits) does not fail a job in ANSI mode; :func:`money_total`
+adds such values as DOUBLE. Rounding for reports goes through a decimal too, which rounds half away from zero on the decimal digits
 rather than on the binary approximation.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import operator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,18 +35,22 @@ def money(c: Column | str) -> Column:
     return _col(c).try_cast(MONEY_DECIMAL)
 
 
-def money_sum(c: Column | str) -> Column:
-    """Order-independent sum of a money expression, returned as DOUBLE.
+def money_total(amount: Column | str, *less: Column | str) -> Column:
+    """Sum over all rows of ``amount`` minus ``less``, as DOUBLE.
 
-    ``c`` may be a DOUBLE column or an expression already built from
-    :func:`money`. NULL operands are skipped; an empty sum is NULL.
+    Rows with a NULL operand are skipped; an empty sum is NULL. Amounts are added
+    as exact decimals, so the total does not depend on the order of rows. What no
+    decimal holds (NaN, infinite, beyond 18 integer digits) is added as DOUBLE.
     """
-    return F.sum(money(c)).cast("double")
+    exact = reduce(operator.sub, [money(c) for c in (amount, *less)])
+    plain = reduce(operator.sub, [_col(c) for c in (amount, *less)])
+    total, rest = F.sum(exact).cast("double"), F.sum(F.when(exact.isNull(), plain))
+    return F.coalesce(total + rest, total, rest)
 
 
 def r2(c: Column | str) -> Column:
-    """Round a DOUBLE to two places, half away from zero, returning DOUBLE."""
-    return F.round(_col(c).try_cast(ROUNDING_DECIMAL), 2).cast("double")
+    """Round a DOUBLE to two places, half away from zero; NaN, infinite and very large values stay as they are."""
+    return F.coalesce(F.round(_col(c).try_cast(ROUNDING_DECIMAL), 2).cast("double"), _col(c).cast("double"))
 
 
 def r2_exact(c: Column | str) -> Column:

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.exprs import floor_days, money, month_label, pct, r2, r2_exact, trunc_days
+from loanlens.functions.exprs import floor_days, money, money_total, month_label, pct, r2, r2_exact, trunc_days
 from loanlens.operators.restatements import current_loans
 from loanlens.operators.sequence import Running, global_position, running_before
 from loanlens.schemas import KNOWN_STATUSES
@@ -99,8 +99,8 @@ def monthly_issuance(loans: DataFrame) -> DataFrame:
     """
     g = loans.groupBy(_years(), _months()).agg(
         F.count(F.lit(1)).alias("loan_issued"),
-        F.sum(money("loan_amount")).alias("_p"),
-        F.sum(money("due_amount") - money("loan_amount") - money("tax")).alias("_e"),
+        money_total("loan_amount").alias("_p"),
+        money_total("due_amount", "loan_amount", "tax").alias("_e"),
     )
     p, e = F.col("_p").cast("double"), F.col("_e").cast("double")
     return g.select(
@@ -320,10 +320,10 @@ def monthly_profitability(loans: DataFrame) -> DataFrame:
     """
     g = loans.groupBy(_years(), _months()).agg(
         F.count(F.lit(1)).alias("loan_issued"),
-        F.sum(money("loan_amount")).alias("_p"),
-        F.sum(F.when(F.col("status") == "default", money("due_amount")).otherwise(0)).alias("_d"),
-        F.sum(money("amount_paid")).alias("_a"),
-        F.sum(money("amount_paid") - money("loan_amount") - money("tax")).alias("_e"),
+        money_total("loan_amount").alias("_p"),
+        money_total(F.when(F.col("status") == "default", F.col("due_amount")).otherwise(0)).alias("_d"),
+        money_total("amount_paid").alias("_a"),
+        money_total("amount_paid", "loan_amount", "tax").alias("_e"),
     )
     # One row per month: ordering the months in a single task is cheap.
     w = Window.orderBy(F.asc_nulls_last("years"), F.asc_nulls_last("months"))
@@ -334,10 +334,10 @@ def monthly_profitability(loans: DataFrame) -> DataFrame:
         F.col("years").cast("int"),
         F.col("months").cast("int"),
         F.col("loan_issued").cast("long"),
-        r2_exact("_p").alias("total_loan_amount"),
-        r2_exact("_d").alias("default_amount"),
-        r2_exact("_a").alias("total_amount_paid"),
-        r2_exact("_e").alias("total_earning"),
+        r2("_p").alias("total_loan_amount"),
+        r2("_d").alias("default_amount"),
+        r2("_a").alias("total_amount_paid"),
+        r2("_e").alias("total_earning"),
         r2(pct(F.col("_e"), F.col("_p"))).alias("earning_rate"),
         r2(growth).alias("growth_percentage"),
     ).orderBy(F.asc_nulls_last("years"), F.asc_nulls_last("months"))
@@ -360,7 +360,7 @@ def yearly_growth(loans: DataFrame, before_year: int | None = 2024) -> DataFrame
     g = (
         loans.where(F.col("created_at").isNotNull())
         .groupBy(_years())
-        .agg(F.sum(money("loan_amount")).alias("_p"))
+        .agg(money_total("loan_amount").alias("_p"))
     )
     w = Window.orderBy("years")
     p = F.col("_p").cast("double")
@@ -374,7 +374,7 @@ def yearly_growth(loans: DataFrame, before_year: int | None = 2024) -> DataFrame
 
 def yearly_issuance(loans: DataFrame, unit: int = 100_000) -> DataFrame:
     """Principal lent per issue year, in units of ``unit``."""
-    g = loans.groupBy(_years()).agg(F.sum(money("loan_amount")).alias("_p"))
+    g = loans.groupBy(_years()).agg(money_total("loan_amount").alias("_p"))
     return g.select(
         F.col("years").cast("int"), (F.col("_p").cast("double") / F.lit(float(unit))).alias("loan_amount_issued")
     ).orderBy(F.asc_nulls_last("years"))
@@ -415,7 +415,7 @@ def monthly_repayments(loans: DataFrame) -> DataFrame:
     paid = loans.where((F.col("status") == "paid") & F.col("paid_at").isNotNull())
     return (
         paid.groupBy(_years("paid_at"), _months("paid_at"))
-        .agg(F.count(F.lit(1)).alias("loans_paid"), F.sum(money("amount_paid")).alias("_a"))
+        .agg(F.count(F.lit(1)).alias("loans_paid"), money_total("amount_paid").alias("_a"))
         .select(
             F.col("years").cast("int"),
             F.col("months").cast("int"),

@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.exprs import floor_days, money, money_text, reminder_every_days
+from loanlens.functions.exprs import floor_days, money_text, money_total, reminder_every_days
 
 REMINDER_SUBJECT = "Loan payment reminder"
 SUMMARY_SUBJECT = "Loan operations summary"
@@ -118,9 +118,9 @@ def activity_digest(loans: DataFrame, as_of: Column, days: int = 70) -> DataFram
     paid = F.col("paid_at") > since
     return loans.agg(
         F.count_if(issued).cast("long").alias("loan_issued"),
-        F.sum(F.when(issued, money("loan_amount"))).cast("double").alias("total_issued_amount"),
+        money_total(F.when(issued, F.col("loan_amount"))).alias("total_issued_amount"),
         F.count_if(paid).cast("long").alias("loan_paid"),
-        F.sum(F.when(paid, money("amount_paid"))).cast("double").alias("total_paid_amount"),
+        money_total(F.when(paid, F.col("amount_paid"))).alias("total_paid_amount"),
     )
 
 

@@ -3,6 +3,7 @@ requests one call at a time."""
 
 from __future__ import annotations
 
+import math
 import random
 
 from loanlens.functions.exprs import as_timestamp
@@ -161,7 +162,7 @@ def test_absurd_amounts_are_rejected_without_failing_the_batch(spark):
     }
 
 
-def test_reports_survive_non_finite_amounts(spark):
+def test_non_finite_amounts_show_in_totals(spark):
     from loanlens.operators import reports
     from tests.portfolio import LOAN_ROWS
 
@@ -169,8 +170,10 @@ def test_reports_survive_non_finite_amounts(spark):
     loans[0] = loans[0][:6] + (float("nan"),) + loans[0][7:]
     loans[1] = loans[1][:6] + (1e30,) + loans[1][7:]
     _, l, _ = frames(spark, loans=loans)
-    assert reports.monthly_issuance(l).count() == 7
-    assert reports.monthly_profitability(l).count() == 7
+    for report in (reports.monthly_issuance, reports.monthly_profitability):
+        totals = {(r.years, r.months): r.total_loan_amount for r in report(l).collect()}
+        assert len(totals) == 7
+        assert math.isnan(totals[2022, 12]) and totals[2023, 1] == 1e30 and totals[2023, 7] == 1500.0
 
 
 def test_change_log_follows_each_client_in_call_order(spark):

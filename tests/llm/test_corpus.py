@@ -237,3 +237,60 @@ def test_licences_by_line_paragraph_and_text(spark, none):
     found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.licence) for r in found) == [(0, "MIT (short)"), (1, "ISC"), (2, "CC-BY-NC-4.0 (short)")]
     assert licences.find_licences(none).collect() == []
+
+
+# The notices as their publishers lay them out; the names and the text around them are made up for the test.
+LAID_OUT = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.""",
+    "Apache-2.0": """   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at
+
+       http://www.apache.org/licenses/LICENSE-2.0
+
+   Unless required by applicable law or agreed to in writing, software
+   distributed under the License is distributed on an "AS IS" BASIS,
+   WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+   See the License for the specific language governing permissions and
+   limitations under the License.""",
+    "GPL-3.0-or-later": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.""",
+}
+
+
+def test_licences_across_paragraphs_and_inside_lines(spark):
+    rng = random.Random(9)
+    around = lambda text, gap: f"{words(rng, 300)}{gap}{text}{gap}{words(rng, 300)}"
+    cases = [(around(text, "\n\n"), name, len(re.findall("[A-Za-z0-9]+", text))) for name, text in LAID_OUT.items()]
+    cases += [(around(text.replace("software", "library"), "\n"), name, n) for (name, text), (_, _, n) in zip(LAID_OUT.items(), cases)]
+    cases += [(around("Released under the MIT License.", " "), "MIT (short)", 5)]
+    cases += [(around(f"{LAID_OUT['MIT']}\n\n{words(rng, 9)} licensed under CC BY-SA 4.0", " "), "MIT", cases[0][2])]
+    others = [around("Licensed under the Apache License, Version 1.1.", " "), around(LAID_OUT["MIT"][:400], " ")]
+    texts = [*(c[0] for c in cases), *others]
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)).collect()
+    places = {(r.doc_id, r.licence, r.first_word, r.n_words) for r in found}
+    last = len(cases) - 1
+    assert places == {*((k, name, 300, n) for k, (_, name, n) in enumerate(cases)), (last, "CC-BY-SA-4.0 (short)", 300 + cases[last][2] + 9, 7)}

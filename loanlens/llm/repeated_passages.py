@@ -30,6 +30,8 @@ GRAM = 32
 CHUNK = 1 << 18
 #: Different texts around one anchor, above which they are not searched in one task.
 CROWDED = 2048
+#: Bytes of such texts, above which they are not searched either: with ``CHUNK`` more they still fit the sort keys.
+LONGEST = 1 << 20
 SPANS = "array<struct<a:int,b:int>>"
 
 
@@ -101,6 +103,8 @@ def _suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray,
     transform begins. The text must be shorter than 2**21 symbols.
     """
     bits = len(text).bit_length()
+    if 3 * bits > 63:
+        raise ValueError(f"{len(text)} symbols are too many to be sorted at once")
     codes = np.cumsum(np.bincount(text) > 0) - 1
     width = int(codes.max()).bit_length() or 1
     known = min((63 - bits) // width, depth)
@@ -204,29 +208,35 @@ def _search(length: int):
 
 
 def _counted(texts: DataFrame, length: int) -> DataFrame:
-    """Repeats among runs whose smallest hash is shared by too many different texts for one task.
+    """Repeats among runs whose smallest hash is shared by too many or too long texts for one task.
 
     Every stretch is hashed and counted by itself, which spreads them evenly.
+    Marked stretches that start within ``length`` bytes of each other overlap
+    or touch, so each such part of a text gives one span.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, limit=CHUNK):
             prefix = rolling(np.frombuffer(b"".join(texts), np.uint8))
             n = part.column("n").to_numpy().astype(np.int64)
-            row = np.repeat(np.arange(len(n)), n)
-            offset = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-            start = offset + np.repeat(np.cumsum(n + length - 1) - n - length + 1, n)
-            columns = [part.column(c).take(pa.array(row)) for c in ("anchor", "content", "n", "copies")]
-            hashes = slice_hashes(prefix, start, start + length).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(offset.astype(np.int32)), pa.array(hashes)], ["anchor", "content", "n", "copies", "a", "stretch"]
-            )
+            ends = np.cumsum(n)
+            for done in range(0, int(ends[-1]), CHUNK):
+                at = np.arange(done, min(done + CHUNK, int(ends[-1])))
+                row = np.searchsorted(ends, at, side="right")
+                start = at + row * (length - 1)
+                columns = [part.column(c).take(pa.array(row)) for c in ("anchor", "content", "n", "copies")]
+                hashes = slice_hashes(prefix, start, start + length).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, pa.array((at - (ends - n)[row]).astype(np.int32)), pa.array(hashes)],
+                    ["anchor", "content", "n", "copies", "a", "stretch"],
+                )
 
     schema = "anchor long, content long, n int, copies long, a int, stretch long"
     stretches = stored(texts.mapInArrow(run, schema), "stretches")
     again = stored(stretches.groupBy("stretch").agg(F.sum("copies").alias("times")).where("times > 1").select("stretch"), "stretches")
-    spans = F.collect_list(F.struct("a", (F.col("a") + length).alias("b"))).alias("spans")
-    return stretches.join(again, "stretch").groupBy("anchor", "content", "n").agg(spans)
+    parts = stretches.join(again, "stretch").groupBy("anchor", "content", "n", F.expr(f"a div {length}").alias("part"))
+    spans = parts.agg(F.min("a").alias("a"), (F.max("a") + length).alias("b"))
+    return spans.groupBy("anchor", "content", "n").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
 
 
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -247,7 +257,8 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         ),
         "contents",
     )
-    crowded = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > CROWDED)
+    size = F.sum(F.col("n").cast("long") + length - 1).alias("size")
+    crowded = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts"), size).where((F.col("texts") > CROWDED) | (F.col("size") > LONGEST))
     crowded = stored(crowded.select("anchor", F.lit(True).alias("crowded")), "crowded")
     wanted = contents.join(crowded, "anchor", "left").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "n", "copies", "anchor", "content", "crowded")).alias("runs")

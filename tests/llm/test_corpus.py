@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from loanlens.llm import decontamination, fingerprints, language_id, licences, likelihood
-from loanlens.llm import near_duplicates, repeated_passages, source_mixing, toxicity, web_archives
+from loanlens.llm import near_duplicates, repeated_passages, source_mixing, text, toxicity, web_archives
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 LETTERS = {"en": "th er on an re he in ed nd ha", "de": "sch ein ung lich der auf zu keit ge", "fr": "eau tion que ou ai elle oi eux"}
@@ -128,6 +128,25 @@ def test_repeated_passages_match_counting(docs, none, rows, crowded, monkeypatch
     assert repeated_passages.remove_repeated_passages(none, length).collect() == []
 
 
+def test_repeated_passages_in_long_regions_of_one_line(spark):
+    """Every text repeats the same line, so that all these regions share one smallest hash and together exceed 4 MiB."""
+    rng, length = random.Random(11), 200
+    line = words(rng, 14)[:79] + "\n"
+    own = lambda: "".join(rng.choices("abcdefghijklmnop", k=230))
+    texts = [own() + line * 30 + own() for _ in range(1900)]
+    joined = np.frombuffer("".join(texts).encode(), np.uint8)
+    size = len(texts[0])
+    start = (np.arange(len(texts))[:, None] * size + np.arange(size - length + 1)).reshape(-1)
+    _, place, times = np.unique(text.slice_hashes(text.rolling(joined), start, start + length), return_inverse=True, return_counts=True)
+    often = start[times[place] > 1]
+    edges = np.bincount(often, minlength=len(joined) + length + 1) - np.bincount(often + length, minlength=len(joined) + length + 1)
+    expected = (np.cumsum(edges)[: len(joined)] > 0).reshape(len(texts), size).sum(axis=1)
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), length)
+    assert {r.doc_id: r.n_removed for r in found.select("doc_id", "n_removed").collect()} == dict(enumerate(expected.tolist()))
+    with pytest.raises(ValueError):
+        repeated_passages.repeated_starts(np.zeros(1 << 21, np.uint8), np.ones(1 << 21, np.int64), length)
+
+
 def test_benchmark_items_are_found_and_others_left(spark, docs, none, rows):
     rng = random.Random(3)
     items = [(k, words(rng, 30)) for k in range(40)]

@@ -25,9 +25,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; rows without an id stay."""
+    """Keep the document with the smallest id of each near-duplicate group; rows without an id stay.
+
+    Rows that repeat both id and text, as after a load that ran twice, are one
+    document and stay once. Different texts need different ids.
+    """
     repeats = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(repeats, "doc_id", "left_anti")
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return left.withColumn("_own", own).dropDuplicates(["doc_id", "text", "_own"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

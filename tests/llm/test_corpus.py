@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from loanlens.llm import decontamination, fingerprints, language_id, licences, likelihood
 from loanlens.llm import near_duplicates, repeated_passages, source_mixing, text, toxicity, web_archives
 
@@ -147,6 +148,17 @@ def test_repeated_passages_in_long_regions_of_one_line(spark):
         repeated_passages.repeated_starts(np.zeros(1 << 21, np.uint8), np.ones(1 << 21, np.int64), length)
 
 
+def test_repeated_rows_stay_once_in_the_corpus(spark):
+    """Rows loaded twice count once, through both stages that look for repeats; rows without an id all stay."""
+    rng = random.Random(13)
+    once = [(k, words(rng, 60 if k % 2 else 12), "en", "a", 0) for k in range(20)]
+    loaded = spark.createDataFrame([*once, *once, once[3], *[(None, once[5][1], "en", "a", 0)] * 2], DOCS).repartition(3)
+    left = corpus_pipeline.drop_near_duplicates(spark, loaded, "")
+    left = corpus_pipeline.cut_repeated_passages(spark, left, "").select("doc_id", "text").collect()
+    expected = [*((k, text) for k, text, *_ in once), *[(None, once[5][1])] * 2]
+    assert Counter(map(tuple, left)) == Counter(expected)
+
+
 def test_benchmark_items_are_found_and_others_left(spark, docs, none, rows):
     rng = random.Random(3)
     items = [(k, words(rng, 30)) for k in range(40)]

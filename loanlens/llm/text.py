@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -131,6 +132,42 @@ def text_slices(
             start = stop
 
 
+def cut_text(text: bytes, table: bytes = TO_SPACE, limit: int = SLICE_BYTES) -> Iterator[bytes]:
+    """Cut a text between words into pieces of about ``limit`` bytes; a longer word stays whole.
+
+    ``table`` maps the bytes that separate words to spaces.
+    """
+    start = 0
+    while len(text) - start > limit:
+        end = start + text[start : start + limit].translate(table).rfind(b" ")
+        look = start + limit
+        while end < start:
+            if look >= len(text):
+                yield text[start:]
+                return
+            found = text[look : look + limit].translate(table).find(b" ")
+            end = look + found if found >= 0 else -1
+            look += limit
+        yield text[start : end + 1]
+        start = end + 1
+    yield text[start:]
+
+
+def text_pieces(
+    batches: Iterable[pa.RecordBatch], table: bytes = TO_SPACE, column: str = "text", limit: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, Iterable[list[bytes]], Iterable[np.ndarray]]]:
+    """Like :func:`text_slices`, but a text beyond ``limit`` comes in pieces, cut between words.
+
+    Yields each slice, the lists of texts or pieces to work through one after
+    the other, and for each list the rows of the slice its members belong to.
+    """
+    for part, texts in text_slices(batches, column, limit):
+        if len(texts) == 1 and len(texts[0]) > limit:
+            yield part, ([piece] for piece in cut_text(texts[0], table, limit)), repeat(np.zeros(1, np.int64))
+        else:
+            yield part, [texts], [np.arange(len(texts))]
+
+
 def grouped_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum of ``values[first[i]:first[i + 1]]`` for each i, also where that is empty."""
     total = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])

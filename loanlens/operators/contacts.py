@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.config import reliable_checkpoint
+from loanlens.operators.components import connected_components
 
 
 def contact_keys(user_details: DataFrame) -> DataFrame:
@@ -49,40 +49,14 @@ def shared_contact_details(user_details: DataFrame) -> DataFrame:
 def shared_contact_clusters(user_details: DataFrame) -> DataFrame:
     """Connected groups of clients linked by shared contact keys, chains included.
 
-    The graph is bipartite (clients and keys). Each round:
-
-    1. a key takes the smallest label of its clients and each client the
-       smallest label of its keys (two aggregations, so a key shared by very
-       many clients is reduced map-side and no pairs of clients are formed);
-    2. each client then jumps to its label's own label (a join of the labels
-       with themselves), which halves the length of label chains, so a long
-       chain of shared contacts needs a number of rounds that grows with the
-       logarithm of its length rather than with the length.
-
-    Labels only ever decrease and stay inside the cluster, so rounds repeat
-    until no label changes; the labels are checkpointed every round to keep
-    the plan short. A client's final label is the smallest id of its cluster.
+    Each client of a key is linked with the key's smallest client, so a key shared
+    by very many clients gives as many links and no pairs of clients. The groups
+    are the connected components of these links, named by their smallest id.
     """
-    edges = reliable_checkpoint(
-        contact_keys(user_details).select(F.concat_ws(":", "contact_type", "contact_value").alias("key"), "user_id")
-    )
-    labels = reliable_checkpoint(edges.select("user_id").distinct().withColumn("label", F.col("user_id")))
-    while True:
-        key_label = edges.join(labels, on="user_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        proposed = edges.join(key_label, on="key").groupBy("user_id").agg(F.min("key_label").alias("proposed"))
-        stepped = labels.join(proposed, on="user_id", how="left").select(
-            "user_id", F.least("label", "proposed").alias("label"), F.col("label").alias("_before")
-        )
-        parents = stepped.select(F.col("user_id").alias("label"), F.col("label").alias("_parent"))
-        jumped = reliable_checkpoint(
-            stepped.join(parents, on="label", how="left").select(
-                "user_id", F.least("label", "_parent").alias("label"), "_before"
-            )
-        )
-        changed = jumped.where(F.col("label") < F.col("_before")).limit(1).count()
-        labels = jumped.drop("_before")
-        if changed == 0:
-            break
+    keys = contact_keys(user_details)
+    first = keys.groupBy("contact_type", "contact_value").agg(F.min("user_id").alias("a"))
+    links = keys.join(first, ["contact_type", "contact_value"]).select("a", F.col("user_id").alias("b")).where("a <> b")
+    labels = connected_components(links).select(F.col("node").alias("user_id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         labels.join(sizes, on="label")

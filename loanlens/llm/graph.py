@@ -1,33 +1,13 @@
-"""Connected components of an undirected graph given as a table of links."""
+"""Connected components whose rounds are kept as compressed tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanlens.llm.storage import stored
+from loanlens.operators import components
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of ``links(a, b)``; component is the smallest node reachable.
-
-    Every round gives each node the smallest label among its neighbours (an
-    aggregation that is reduced before the shuffle, so a hub costs no more than
-    its links) and then its label's own label, which halves the length of
-    label chains. Rounds end when no label changes. Links to NULL are ignored.
-    """
-    links = links.where("a is not null and b is not null")
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")), "labels")
-    while True:
-        near = (
-            both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near"))
-        )
-        stepped = labels.join(near, "node").select("node", F.least("label", "near").alias("step"), F.col("label").alias("before"))
-        parents = labels.select(F.col("node").alias("step"), F.col("label").alias("parent"))
-        labels = stored(
-            stepped.join(parents, "step", "left").select("node", F.least("step", "parent").alias("label"), "before"), "labels"
-        )
-        if labels.where("label < before").isEmpty():
-            return labels.select("node", F.col("label").alias("component"))
-        labels = labels.drop("before")
+    """``(node, component)`` for every node of ``links(a, b)``; component is the smallest node reachable."""
+    return components.connected_components(links, keep=lambda df: stored(df, "components"))

@@ -11,8 +11,10 @@ shorter of the two lengths demands.
 The result is the groups of linked documents, so pairs inside a group that is
 already joined need no test. Documents with the same shingle are first compared
 with one of them, which joins large groups of copies at the cost of their size,
-and only what is left in different groups is compared in pairs. No link is lost
-by that, and neither by the prefixes.
+and only what is left in different groups is compared in pairs. A bitmap of each
+set, which bounds from below in how many elements two sets differ, is tested
+inside that join, so that copies which just miss the limit with each other do not
+become candidates. No link is lost by that, and neither by the prefixes.
 """
 
 from __future__ import annotations
@@ -25,11 +27,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.graph import connected_components
+from loanlens.llm.near_duplicates import BITMAP_WORDS, parity_bitmaps
 from loanlens.llm.storage import read_corpus, stored
 from loanlens.llm.text import U, grouped_sums, mix, shingle_hashes, split_words, text_slices
 
 # What verifying a candidate costs, in entries of a shingle's list of documents.
 VERIFY_COST = 30
+# Pairs for each entry of the lists up to which all of them are compared at once.
+FEW_PAIRS = 8
 
 
 def _distinct(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,11 +97,11 @@ def _listed(width: int):
 
 
 def adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """The prefix of every set of ``sets(doc, n, shingles)``: rows ``(doc, n, shingle, place, depth)``.
+    """The prefix of every set of ``sets(doc, n, shingles)``: rows ``(doc, n, shingle, place, depth, own)``.
 
     ``place`` counts from 0 in the order of rising frequency. ``depth`` is the
     number of elements that a similar set must share with the prefix, if its own
-    depth is not smaller. Shingles of one set only are left out.
+    depth is not smaller. Shingles of one set only are left out; ``own`` counts them.
     """
     each = sets.select("doc", "n", F.explode("shingles").alias("shingle"))
     frequency = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
@@ -111,19 +116,41 @@ def adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
     # A document with ``depth`` shared elements fills as many entries, which bounds the candidates.
     cost = F.when(F.col("depth") > 0, F.col("entries") * (1 + VERIFY_COST / F.col("depth")))
-    chosen = ranked.withColumn("first", F.min("place").over(own)).withColumn("depth", F.min_by("depth", cost).over(own))
-    return chosen.where((F.col("first") <= spare) & (F.col("place") < spare + F.col("depth"))).select(
-        "doc", "n", "shingle", F.col("place").cast("int"), F.col("depth").cast("int")
+    chosen = ranked.withColumn("own", F.min("place").over(own)).withColumn("depth", F.min_by("depth", cost).over(own))
+    return chosen.where((F.col("own") <= spare) & (F.col("place") < spare + F.col("depth"))).select(
+        "doc", "n", "shingle", F.col("place").cast("int"), F.col("depth").cast("int"), F.col("own").cast("int")
     )
 
 
+def _bitmaps(sets: DataFrame) -> DataFrame:
+    """``(doc, bits)``: for each place of a bitmap, whether an odd number of the set's elements fell there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("shingles")
+            first = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
+            bits = parity_bitmaps(lists.flatten().to_numpy().view(U), first)
+            offsets = pa.array(np.arange(0, bits.size + 1, BITMAP_WORDS, dtype=np.int32))
+            yield pa.record_batch(
+                {"doc": batch.column("doc"), "bits": pa.ListArray.from_arrays(offsets, pa.array(bits.reshape(-1).view(np.int64)))}
+            )
+
+    return sets.select("doc", "shingles").mapInArrow(run, "doc long, bits array<long>")
+
+
 def _candidates(rows: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of different groups whose prefixes share enough; ``others`` has the columns of ``rows``."""
-    second = others.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("doc", "n", "place", "depth", "component")])
+    """Pairs ``(a, b)`` of different groups whose prefixes share enough; ``others`` has the columns of ``rows``.
+
+    If both have ``bits``, pairs that differ in too many places are left out.
+    """
+    second = others.select("shingle", *[F.col(c).alias(f"{c}_b") for c in others.columns if c != "shingle"])
     depth = "least(depth, depth_b)"
     # Sets of these sizes must share so many elements; the first ones lie before these places.
     shared = f"({percent} * (n + n_b) + {99 + percent}) div {100 + percent}"
     alike = F.expr(f"component <> component_b and place < n - {shared} + {depth} and place_b < n_b - {shared} + {depth}")
+    if "bits" in rows.columns and "bits" in others.columns:
+        differ = " + ".join(f"bit_count(bits[{k}] ^ bits_b[{k}])" for k in range(BITMAP_WORDS))
+        alike &= F.expr(f"doc < doc_b and {100 + percent} * ({differ}) <= {100 - percent} * (n + n_b)")
     pairs = rows.join(second, "shingle").where(alike)
     counted = pairs.groupBy(F.least("doc", "doc_b").alias("a"), F.greatest("doc", "doc_b").alias("b")).agg(
         F.count(F.lit(1)).alias("shared"), F.min(F.expr(depth)).alias("depth")
@@ -174,12 +201,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         rows = prefixes.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
         mixed = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         rows = stored(rows.join(mixed.select("shingle"), "shingle"), "apart")
-        if rows.isEmpty():
+        lists = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+        entries, pairs = lists.agg(F.sum("n"), F.sum(F.expr("n * (n - 1) / 2"))).first()
+        if not entries:
             break
+        joining = joining and pairs > FEW_PAIRS * entries
         if joining:
-            drawn = F.min_by(F.struct("doc", "n", "place", "depth", "component"), F.xxhash64("doc", F.lit(turn)))
+            # A text without shingles of its own is the likely origin of its copies; after it, any other is as good.
+            order = F.struct(F.lit(0) if turn else F.col("own"), F.xxhash64("doc", F.lit(turn)))
+            drawn = F.min_by(F.struct("doc", "n", "place", "depth", "component"), order)
             others = rows.groupBy("shingle").agg(drawn.alias("one")).select("shingle", "one.*")
         else:
+            left = sets.join(rows.select("doc").distinct(), "doc", "left_semi")
+            rows = stored(rows.join(_bitmaps(left), "doc"), "apart")
             others = rows
         pairs = stored(_candidates(rows, others, percent), "candidates")
         found = stored(_verified(pairs, sets, percent), "links")

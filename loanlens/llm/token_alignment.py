@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.storage import read_corpus, stored
-from loanlens.llm.text import SLICE_BYTES, rolling, slice_hashes, text_slices
+from loanlens.llm.text import SLICE_BYTES, grouped_sums, rolling, slice_hashes, text_slices
 
 # How byte-level BPE splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,6 +63,8 @@ def piece_tokenizer(path: str) -> tuple[Callable[[list[str]], list[list[int]]],
     """The encoder of a SentencePiece model, and the bytes of every id."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [model.id_to_piece(k) for k in range(model.get_piece_size())]
+    if any("▁" in p.lstrip("▁") for p in pieces):
+        raise ValueError(f"{path} has pieces that go on after a space, so texts cannot be cut there")
     table = [
         bytes([int(p[3:5], 16)]) if model.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)
     ]
@@ -139,21 +142,21 @@ def _tokens(texts: list[bytes], encode_a, bytes_a, encode_b, bytes_b):
     parts = [data[a:b] for a, b in zip(start[sample].tolist(), end[sample].tolist())]
     strings = [p.decode() for p in parts]
     ids_a, ids_b = [encode_a(s) for s in strings], encode_b([s[1:] for s in strings])
-    spelled = np.array(
-        [
-            b"".join([bytes_a[k] for k in x]) == p == b"".join([bytes_b[k] for k in y])
-            for x, y, p in zip(ids_a, ids_b, parts)
-        ],
-        bool,
-    )
+    spelled, encoded = np.ones(len(parts), bool), []
+    for ids, table in ((ids_a, bytes_a), (ids_b, bytes_b)):
+        flat = list(chain.from_iterable(ids))
+        first = np.concatenate([[0], np.cumsum(list(map(len, ids)))])
+        encoded.append((np.array(flat, np.int64), first))
+        spelling = [table[k] for k in flat]
+        size = grouped_sums(np.array(list(map(len, spelling)), np.int64), first)
+        if b"".join(spelling) != b"".join(parts) or (size != end[sample] - start[sample]).any():
+            spelled &= [b"".join(spelling[x:y]) == p for x, y, p in zip(first.tolist(), first[1:].tolist(), parts)]
     part_first = np.searchsorted(start, text_first)
     exact = np.logical_and.reduceat(spelled[which], part_first[:-1])
     keep = np.repeat(exact, np.diff(part_first))
     part_first = np.concatenate([[0], np.cumsum(np.where(exact, np.diff(part_first), 0))])
     out = []
-    for ids in (ids_a, ids_b):
-        first = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
-        flat = np.fromiter((k for x in ids for k in x), np.int64, first[-1])
+    for flat, first in encoded:
         at, begin = _ragged(first, which[keep])
         out += [flat[at], begin[part_first]]
     return (*out, exact)

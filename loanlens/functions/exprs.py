@@ -42,9 +42,22 @@ def money_total(amount: Column | str, *less: Column | str) -> Column:
     as exact decimals, so the total does not depend on the order of rows. What no
     decimal holds (NaN, infinite, beyond 18 integer digits) is added as DOUBLE.
     """
+    return money_sum(*money_parts(amount, *less))
+
+
+def money_parts(amount: Column | str, *less: Column | str) -> tuple[Column, Column]:
+    """The two sums of :func:`money_total`, for totals taken in several steps: exact amounts, and what no decimal holds.
+
+    Later steps add up each part with ``sum``; :func:`money_sum` joins them.
+    """
     exact = reduce(operator.sub, [money(c) for c in (amount, *less)])
     plain = reduce(operator.sub, [_col(c) for c in (amount, *less)])
-    total, rest = F.sum(exact).cast("double"), F.sum(F.when(exact.isNull(), plain))
+    return F.sum(exact), F.sum(F.when(exact.isNull(), plain))
+
+
+def money_sum(exact: Column | str, rest: Column | str) -> Column:
+    """The total of both parts as DOUBLE; NULL if there were no amounts."""
+    total, rest = _col(exact).cast("double"), _col(rest)
     return F.coalesce(total + rest, total, rest)
 
 

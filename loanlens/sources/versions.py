@@ -6,6 +6,9 @@ only one writer can make for a given number. A write that stops half-way
 therefore leaves every version as it was, and a repeated write takes the number
 it was meant for. Renames must be atomic, as on HDFS and local disks.
 
+A write may carry a label that names its origin, such as a micro-batch of a
+stream. A label is written once: repeating the write leaves the table alone.
+
 Dated outputs (violation lists, outboxes) live in ``<root>/run_date=<date>/``
 as versions of their own; the latest committed version is the date's output.
 Nothing here deletes files: a new version supersedes the previous one.
@@ -16,6 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 import threading
 import uuid
+from collections.abc import Callable, Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -101,16 +105,30 @@ def _rename_new(spark: SparkSession, source: str, target: str) -> bool:
         return True
 
 
+def labelled_version(spark: SparkSession, root: str, label: str) -> int | None:
+    """The committed version that was written under ``label``, if there is one."""
+    found = glob_paths(spark, f"{root.rstrip('/')}/{VERSION_PREFIX}*/_label-{label}")
+    return int(found[0].split("/")[-2][len(VERSION_PREFIX):]) if found else None
+
+
+def _mark(spark: SparkSession, folder: str, name: str) -> None:
+    fs, path = _fs_path(spark, f"{folder}/{name}")
+    fs.create(path).close()
+
+
 def write_version(df: DataFrame, root: str, version: int | None = None,
-                  partition_by: list[str] | None = None) -> int:
+                  partition_by: list[str] | None = None, label: str | None = None) -> int:
     """Write ``df`` as a new committed version of the table at ``root``.
 
     Without ``version`` it takes the next free number. A given version is
     written once: if it is already committed (a repeated micro-batch, say) the
     call leaves it alone and returns its number. An uncommitted folder in its
-    place is set aside under ``_attempts``.
+    place is set aside under ``_attempts``. With a ``label`` the call does
+    nothing if a committed version has that label.
     """
     spark = df.sparkSession
+    if label is not None and (done := labelled_version(spark, root, label)) is not None:
+        return done
     if version is not None and version in committed_versions(spark, root):
         return version
     attempts = f"{root.rstrip('/')}/_attempts"
@@ -119,6 +137,13 @@ def write_version(df: DataFrame, root: str, version: int | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(attempt)
+    if label is not None:
+        _mark(spark, attempt, f"_label-{label}")
+    return _commit(spark, attempt, root, version)
+
+
+def _commit(spark: SparkSession, attempt: str, root: str, version: int | None) -> int:
+    attempts = f"{root.rstrip('/')}/_attempts"
     number = version if version is not None else max(committed_versions(spark, root), default=0) + 1
     while not _rename_new(spark, attempt, version_path(root, number)):
         if version is None:
@@ -130,6 +155,35 @@ def write_version(df: DataFrame, root: str, version: int | None = None,
     return number
 
 
+def update_version(spark: SparkSession, root: str, label: str,
+                   change: Callable[[DataFrame | None], DataFrame]) -> None:
+    """Write ``change(latest version)`` as the next version, once for each ``label``.
+
+    Should another writer take the next number first, the change is made again
+    on that writer's version, so neither is lost.
+    """
+    while labelled_version(spark, root, label) is None:
+        latest = max(committed_versions(spark, root), default=0)
+        current = read_version(spark, root, latest) if latest else None
+        write_version(change(current), root, latest + 1, label=label)
+
+
+def write_tables(tables: Mapping[str, DataFrame], root: str) -> int:
+    """Write several tables as one new version, committed together; each is a folder in it."""
+    spark = next(iter(tables.values())).sparkSession
+    attempt = f"{root.rstrip('/')}/_attempts/{uuid.uuid4().hex}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
+    _mark(spark, attempt, "_SUCCESS")
+    return _commit(spark, attempt, root, None)
+
+
+def read_written(spark: SparkSession, root: str, table: str, version: int | None = None) -> DataFrame | None:
+    """A table of the latest (or a given) version written by :func:`write_tables`."""
+    version = version or max(committed_versions(spark, root), default=0)
+    return spark.read.parquet(f"{version_path(root, version)}/{table}") if version else None
+
+
 def _date_folder(root: str, run_date: str | _dt.date) -> str:
     day = run_date.isoformat() if isinstance(run_date, _dt.date) else str(run_date)
     return f"{root.rstrip('/')}/run_date={day}"

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from loanlens.config import join_path
-from loanlens.functions.exprs import floor_days, money, pct
+from loanlens.functions.exprs import floor_days, money_parts, money_sum, pct
 from loanlens.operators import checks, clients, servicing
 from loanlens.operators.sequence import Running, running_before
 from loanlens.schemas import ADD_REQUESTS, SCHEMAS, TEXT_LIMITS, UPDATE_REQUESTS
@@ -29,20 +29,24 @@ from loanlens.streaming.sinks import (
     already_done,
     append_batch,
     append_keyed,
-    read_keyed,
-    batch_version,
-    current_before,
+    batch_label,
     latest_by_key,
     merge_into,
     read_appended,
+    read_keyed,
 )
 
 
 def _start(df: DataFrame, name: str, checkpoint_dir: str, handler, output_mode: str = "append",
            available_now: bool = True) -> StreamingQuery:
+    """Start a query whose micro-batches go to ``handler`` with a label that names stream and batch."""
+
+    def labelled(batch: DataFrame, batch_id: int) -> None:
+        handler(batch, batch_label(batch.sparkSession, checkpoint_dir, batch_id))
+
     writer = df.writeStream.queryName(name).outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.foreachBatch(handler).start()
+    return writer.foreachBatch(labelled).start()
 
 
 def _reasons(rules: list[tuple[Column, str]]) -> Column:
@@ -57,20 +61,19 @@ def _reasons(rules: list[tuple[Column, str]]) -> Column:
 def _upsert_handler(table: str, keys: list[str], rules_for, target_root: str, quarantine_root: str):
     columns = [f.name for f in SCHEMAS[table].fields]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, label: str) -> None:
         spark = batch.sparkSession
-        if already_done(spark, target_root, batch_id):
+        if already_done(spark, target_root, label):
             return
         # The micro-batch is read once per write; a replayed batch reads the same files.
         tagged = rules_for(batch)
         bad = tagged.where(F.size("_reasons") > 0).select(
             *[F.col(k) for k in keys], *ARRIVAL, F.explode("_reasons").alias("reason")
         )
-        append_batch(bad, quarantine_root, batch_id)
+        append_batch(bad, quarantine_root, label)
         good = tagged.where(F.size("_reasons") == 0)
         updates = latest_by_key(good, keys, columns)
-        merged = merge_into(current_before(spark, target_root, batch_id), updates, keys)
-        versions.write_version(merged, target_root, batch_version(batch_id))
+        versions.update_version(spark, target_root, label, lambda current: merge_into(current, updates, keys))
 
     return handle
 
@@ -140,37 +143,36 @@ def start_monthly_issuance(feed: DataFrame, target_root: str, checkpoint_dir: st
 
     The running sums live in the streaming state (no watermark, so nothing is
     dropped for lateness; the state holds one row per month). Each micro-batch
-    emits the months it changed, which replace those months in the table.
+    emits the months it changed, which replace those months of the same feed in
+    the table; reading adds up the feeds.
     """
+    parts = {"lent": money_parts("loan_amount"), "earned": money_parts("due_amount", "loan_amount", "tax")}
     agg = feed.groupBy(F.year("created_at").alias("years"), F.month("created_at").alias("months")).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(money("loan_amount")).alias("_p"),
-        F.sum(money("due_amount") - money("loan_amount") - money("tax")).alias("_e"),
+        F.count(F.lit(1)).alias("loans"),
+        *[part.alias(f"{name}_{kind}") for name, both in parts.items() for part, kind in zip(both, ("exact", "rest"))],
     )
     table = join_path(target_root, "table")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if already_done(spark, table, batch_id):
-            return
-        p, e = F.col("_p").cast("double"), F.col("_e").cast("double")
-        rows = batch.select(
-            F.col("years").cast("int"),
-            F.col("months").cast("int"),
-            F.col("_n").cast("long").alias("loan_issued"),
-            p.alias("total_loan_amount"),
-            e.alias("expected_earning"),
-            pct(e, p).alias("expected_earning_rate"),
-        )
-        merged = merge_into(current_before(spark, table, batch_id), rows, ["years", "months"])
-        versions.write_version(merged, table, batch_version(batch_id))
+    def handle(batch: DataFrame, label: str) -> None:
+        rows = batch.withColumn("feed", F.lit(label.rsplit("-", 1)[0]))
+        keys = ["feed", "years", "months"]
+        versions.update_version(batch.sparkSession, table, label, lambda current: merge_into(current, rows, keys))
 
     return _start(agg, "monthly_issuance", checkpoint_dir, handle, output_mode="update", available_now=available_now)
 
 
 def read_monthly_issuance(spark, target_root: str) -> DataFrame | None:
-    t = versions.read_version(spark, join_path(target_root, "table"))
-    return None if t is None else t.orderBy(F.asc_nulls_last("years"), F.asc_nulls_last("months"))
+    """The monthly figures of all feeds, as :func:`loanlens.operators.reports.monthly_issuance` gives them."""
+    feeds = versions.read_version(spark, join_path(target_root, "table"))
+    if feeds is None:
+        return None
+    total = lambda name: money_sum(F.sum(f"{name}_exact"), F.sum(f"{name}_rest"))
+    months = feeds.groupBy("years", "months").agg(
+        F.sum("loans").alias("loan_issued"), total("lent").alias("total_loan_amount"), total("earned").alias("expected_earning")
+    )
+    return months.withColumn("expected_earning_rate", pct("expected_earning", "total_loan_amount")).orderBy(
+        F.asc_nulls_last("years"), F.asc_nulls_last("months")
+    )
 
 
 # --- Late arrivals -----------------------------------------------------------------------
@@ -188,11 +190,11 @@ def start_late_loan_audit(feed: DataFrame, target_root: str, checkpoint_dir: str
     late_root = join_path(target_root, "late")
     max_root = join_path(target_root, "_max_seen")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, label: str) -> None:
         spark = batch.sparkSession
-        if already_done(spark, max_root, batch_id):
+        if already_done(spark, max_root, label):
             return
-        prev = current_before(spark, max_root, batch_id)
+        prev = versions.read_version(spark, max_root)
         rows = batch.where(F.col("created_at").isNotNull()).select("loan_id", "user_id", "created_at", *ARRIVAL)
         scanned = running_before(
             rows, keys=[], order=ARRIVAL, measures=[Running("_earlier_max", "max", F.col("created_at"))]
@@ -212,12 +214,14 @@ def start_late_loan_audit(feed: DataFrame, target_root: str, checkpoint_dir: str
             "created_at",
             floor_days(F.col("created_at"), newest).alias("lateness_days"),
         )
-        append_batch(late, late_root, batch_id)
-        seen_so_far = rows.select(F.col("created_at").alias("max_created_at"))
-        if prev is not None:
-            seen_so_far = seen_so_far.unionByName(prev.select("max_created_at"))
-        state = seen_so_far.agg(F.max("max_created_at").alias("max_created_at"))
-        versions.write_version(state, max_root, batch_version(batch_id))
+        append_batch(late, late_root, label)
+        seen_here = rows.select(F.col("created_at").alias("max_created_at"))
+
+        def newest_of(current: DataFrame | None) -> DataFrame:
+            both = seen_here if current is None else seen_here.unionByName(current)
+            return both.agg(F.max("max_created_at").alias("max_created_at"))
+
+        versions.update_version(spark, max_root, label, newest_of)
 
     return _start(feed, "late_loan_audit", checkpoint_dir, handle, available_now=available_now)
 
@@ -258,8 +262,8 @@ def start_reminder_outbox(feed: DataFrame, user_details: DataFrame, as_of: Colum
     )
     out = join_path(target_root, "outbox")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, out, batch_id)
+    def handle(batch: DataFrame, label: str) -> None:
+        append_batch(batch, out, label)
 
     return _start(unique, "reminder_outbox", checkpoint_dir, handle, available_now=available_now)
 
@@ -271,7 +275,8 @@ OUTBOX_SCHEMA = (
 
 
 def read_reminder_outbox(spark, target_root: str) -> DataFrame:
-    return read_appended(spark, join_path(target_root, "outbox"), OUTBOX_SCHEMA)
+    """All messages so far, each once, also if several feeds brought the same loan."""
+    return read_appended(spark, join_path(target_root, "outbox"), OUTBOX_SCHEMA).distinct()
 
 
 # --- Client requests -------------------------------------------------------------------------
@@ -323,11 +328,11 @@ def start_client_requests(requests: DataFrame, borrowers: DataFrame, as_of: Colu
     update_cols = [f.name for f in UPDATE_REQUESTS.fields]
     add_cols = [f.name for f in ADD_REQUESTS.fields]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, label: str) -> None:
         spark = batch.sparkSession
-        if already_done(spark, table, batch_id):
+        if already_done(spark, table, label):
             return
-        append_keyed(batch.select(*REQUEST_COLUMNS), log_root, batch_id, "user_id")
+        append_keyed(batch.select(*REQUEST_COLUMNS), log_root, label, "user_id")
         touched = batch.select("user_id").where(F.col("user_id").isNotNull()).distinct()
         mine = (
             read_keyed(spark, log_root, REQUEST_STRUCT, touched, "user_id")
@@ -345,18 +350,18 @@ def start_client_requests(requests: DataFrame, borrowers: DataFrame, as_of: Colu
             F.col("request_seq").cast("long"), "source", F.col("user_id").cast("long"),
             F.lit("rejected").alias("outcome"), F.lit("null_user_id").alias("reason"),
         )
-        current = current_before(spark, table, batch_id)
-        if current is None:
-            current = borrowers
-        kept = current.join(touched, on="user_id", how="left_anti")
-        prev_out = current_before(spark, outcome_root, batch_id)
         new_out = outcomes.unionByName(orphan)
-        if prev_out is not None:
-            new_out = prev_out.join(new_out.select("request_seq", "source"), on=["request_seq", "source"],
-                                    how="left_anti").unionByName(new_out)
+
         # The table is written last: it marks the micro-batch as done.
-        versions.write_version(new_out, outcome_root, batch_version(batch_id))
-        versions.write_version(kept.unionByName(rows), table, batch_version(batch_id))
+        versions.update_version(
+            spark, outcome_root, label, lambda current: merge_into(current, new_out, ["request_seq", "source"])
+        )
+        versions.update_version(
+            spark, table, label,
+            lambda current: (borrowers if current is None else current)
+            .join(touched, on="user_id", how="left_anti")
+            .unionByName(rows),
+        )
 
     return _start(requests, "client_requests", checkpoint_dir, handle, available_now=available_now)
 
@@ -389,17 +394,20 @@ def start_lending_rule_alerts(feed: DataFrame, borrowers: DataFrame, target_root
     table = join_path(target_root, "alerts")
     columns = [f.name for f in LOG_SCHEMA.fields]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, label: str) -> None:
         spark = batch.sparkSession
-        if already_done(spark, table, batch_id):
+        if already_done(spark, table, label):
             return
-        append_keyed(batch.select(*columns), log_root, batch_id, "user_id")
+        append_keyed(batch.select(*columns), log_root, label, "user_id")
         touched = batch.select("user_id").where(F.col("user_id").isNotNull()).distinct()
         theirs = read_keyed(spark, log_root, LOG_SCHEMA, touched, "user_id")
         alerts = checks.lending_rule_violations(theirs, borrowers, with_user=True)
-        current = current_before(spark, table, batch_id)
-        merged = alerts if current is None else current.join(touched, on="user_id", how="left_anti").unionByName(alerts)
-        versions.write_version(merged, table, batch_version(batch_id))
+        versions.update_version(
+            spark, table, label,
+            lambda current: alerts
+            if current is None
+            else current.join(touched, on="user_id", how="left_anti").unionByName(alerts),
+        )
 
     return _start(feed, "lending_rule_alerts", checkpoint_dir, handle, available_now=available_now)
 

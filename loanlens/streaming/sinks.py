@@ -1,4 +1,8 @@
-"""Idempotent micro-batch sinks on versioned Parquet folders."""
+"""Micro-batch sinks on versioned Parquet folders.
+
+Every write is labelled with its stream and micro-batch. A replayed micro-batch
+finds its label and writes nothing, and several streams can feed one target.
+"""
 
 from __future__ import annotations
 
@@ -12,18 +16,23 @@ from loanlens.sources import versions
 from loanlens.streaming.feeds import arrival_struct
 
 
-def batch_version(batch_id: int) -> int:
-    """Version number written by micro-batch ``batch_id`` (versions start at 1)."""
-    return batch_id + 1
+def batch_label(spark: SparkSession, checkpoint_dir: str, batch_id: int) -> str:
+    """A name for one micro-batch of one stream.
+
+    The stream's id lies in its checkpoint, so a restart goes on under the same
+    names, while a second feed or a new checkpoint never takes the names of another.
+    """
+    stream = spark.read.schema("id string").json(f"{checkpoint_dir.rstrip('/')}/metadata").first()[0]
+    return f"{stream}-{batch_id}"
 
 
-def already_done(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return batch_version(batch_id) in versions.committed_versions(spark, root)
+def already_done(spark: SparkSession, root: str, label: str) -> bool:
+    return versions.labelled_version(spark, root, label) is not None
 
 
-def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+def append_batch(df: DataFrame, root: str, label: str, partition_by: list[str] | None = None) -> None:
     """Write the rows of one micro-batch as their own version (skipped if already written)."""
-    versions.write_version(df, root, batch_version(batch_id), partition_by)
+    versions.write_version(df, root, partition_by=partition_by, label=label)
 
 
 def read_appended(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -42,14 +51,14 @@ def key_bucket(column: str) -> "F.Column":
     return F.pmod(F.xxhash64(F.col(column)), F.lit(LOG_BUCKETS)).cast("int")
 
 
-def append_keyed(df: DataFrame, root: str, batch_id: int, key: str) -> None:
+def append_keyed(df: DataFrame, root: str, label: str, key: str) -> None:
     """Append a micro-batch to a log partitioned by the hash bucket of ``key``.
 
     Rows are grouped by bucket before the write, so each bucket of a
     micro-batch is one file rather than one file per task.
     """
     bucketed = df.withColumn("bucket", key_bucket(key)).repartition("bucket")
-    append_batch(bucketed, root, batch_id, ["bucket"])
+    append_batch(bucketed, root, label, ["bucket"])
 
 
 def read_keyed(spark: SparkSession, root: str, schema: StructType, keys: DataFrame, key: str) -> DataFrame:
@@ -89,11 +98,3 @@ def merge_into(current: DataFrame | None, updates: DataFrame, keys: list[str]) -
     cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(updates[k]) for k in keys])
     kept = current.join(updates.select(*keys), cond, how="left_anti")
     return kept.unionByName(updates.select(*current.columns))
-
-
-def current_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The table as left by the micro-batches before ``batch_id``."""
-    done = [v for v in versions.committed_versions(spark, root) if v < batch_version(batch_id)]
-    if not done:
-        return None
-    return spark.read.parquet(versions.version_path(root, done[-1]))

@@ -196,3 +196,52 @@ def test_folder_table_and_leftover_of_a_failed_write(spark, scratch, loans_parts
 
     with pytest.raises(FileNotFoundError):
         streams.stream_borrower_upsert(spark, folder)
+
+
+def _second_feeds(spark, src):
+    """For each stream: its start with a feed and folders, the table it reads, and how to read its output."""
+    table = lambda name: read_table(spark, table_path(src, name), name)
+    now = as_timestamp("2024-01-25 00:00:00")
+    requests = lambda adds: sj.request_feed(adds, adds.drop("batch"))
+    return {
+        "loans": (lambda f, o, c: sj.start_loan_upsert(f, table("borrowers"), o, c), "loans", sj.read_upserted),
+        "borrowers": (sj.start_borrower_upsert, "borrowers", sj.read_upserted),
+        "contacts": (sj.start_contact_upsert, "user_details", sj.read_upserted),
+        "issuance": (sj.start_monthly_issuance, "loans", sj.read_monthly_issuance),
+        "late": (sj.start_late_loan_audit, "loans", sj.read_late_loans),
+        "reminders": (lambda f, o, c: sj.start_reminder_outbox(f, table("user_details"), now, "2024-01-25", o, c), "loans",
+                      sj.read_reminder_outbox),
+        "requests": (lambda f, o, c: sj.start_client_requests(requests(f), table("borrowers"), now, o, c), "add_requests",
+                     lambda s, o: sj.read_client_requests(s, o)[1]),
+        "alerts": (lambda f, o, c: sj.start_lending_rule_alerts(f, table("borrowers"), o, c), "loans", sj.read_lending_rule_alerts),
+    }
+
+
+@pytest.mark.parametrize("stream", ["loans", "borrowers", "contacts", "issuance", "late", "reminders", "requests", "alerts"])
+def test_second_feed_with_its_own_checkpoint_adds_its_rows(spark, scratch, stream):
+    src = scale_dir("sf0.001")
+    start, table, read = _second_feeds(spark, src)[stream]
+    rows = read_table(spark, table_path(src, table), table)
+    order = {"loans": "created_at", "add_requests": "request_seq"}.get(table, "user_id")
+    half = rows.select(order).orderBy(order).collect()[rows.count() // 2][0]
+    folder = os.path.join(scratch, f"halves-{uuid.uuid4().hex[:8]}")
+    # All loans of a client reach the same feed, so that every output can be compared with one feed.
+    from pyspark.sql import functions as F
+
+    first = (F.col("user_id") % 2 == 0) if stream in ("alerts", "reminders") else F.coalesce(F.col(order) < half, F.lit(True))
+    rows.where(first).coalesce(1).write.parquet(f"{folder}/1")
+    rows.where(~F.coalesce(first, F.lit(False))).coalesce(1).write.parquet(f"{folder}/2")
+    out, checkpoint = _dirs(scratch)
+    seen = []
+    for turn in ("1", "2", "2"):  # the last start finds nothing new
+        _run(start(read_feed(spark, f"{folder}/{turn}", table), out, f"{checkpoint}-{turn}"))
+        seen.append(rows_of(read(spark, out)))
+    assert len(seen[0]) < len(seen[1]) or stream == "late"
+    assert seen[2] == seen[1]
+    if stream not in ("late", "requests"):
+        once, checkpoint = _dirs(scratch)
+        _run(start(read_feed(spark, src, table, file_glob=f"{table}.parquet"), once, checkpoint))
+        if stream in ("issuance", "reminders", "alerts"):
+            assert seen[1] == rows_of(read(spark, once))
+        else:
+            assert len(seen[1]) == read(spark, once).count()

@@ -2,6 +2,7 @@
 
     python -m loanlens list
     python -m loanlens <job> <source_dir> [--as-of TIME] [--output DIR] [--show N] [--save PATH]
+    python -m loanlens load_csv_exports <source_dir>
     python -m loanlens load_loans <source_dir> --format csv
     python -m loanlens run_sql_query <source_dir> --sql TEXT [--param NAME=VALUE ...]
     spark-submit --py-files loanlens.zip -m loanlens daily_health_checks /data/lending --output /data/out
@@ -21,12 +22,12 @@ import inspect
 import sys
 
 from loanlens.config import build_session
-from loanlens.plans import jobs, streams
+from loanlens.plans import exports, jobs, streams
 
 
 def available_jobs() -> dict:
     found = {}
-    for module in (jobs, streams):
+    for module in (exports, jobs, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "source_dir"]:

@@ -17,9 +17,9 @@ from loanlens.schemas import KEYS, REQUIRED, TEXT_LIMITS
 
 
 def _tagged(df: DataFrame, table: str, extra: list[tuple[Column, str]] = (), enrich=None) -> DataFrame:
-    """Distinct rows with ``_reasons``, the array of rules each row breaks."""
+    """Distinct rows with ``_reasons``, the rules each row breaks, and ``_rows``, how often it occurs."""
     key = KEYS[table]
-    rows = df.distinct()
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
     if enrich is not None:
         rows = enrich(rows)
     repeated = (
@@ -51,6 +51,16 @@ def split_tagged(tagged: DataFrame, table: str, columns: list[str]) -> tuple[Dat
     return clean, quarantine
 
 
+def load_counts(tagged: DataFrame, table: str) -> DataFrame:
+    """One row: how many rows of a tagged frame were read, were repeats, were rejected and passed."""
+    failed = F.count_if(F.size("_reasons") > 0)
+    read, distinct = F.coalesce(F.sum("_rows"), F.lit(0)), F.count(F.lit(1))
+    return tagged.agg(
+        read.alias("rows_read"), (read - distinct).alias("rows_repeated"), failed.alias("rows_rejected"),
+        (distinct - failed).alias("rows_loaded"),
+    ).select(F.lit(table).alias("table_name"), "*")
+
+
 def tag_borrowers(borrowers: DataFrame) -> DataFrame:
     return _tagged(borrowers, "borrowers")
 

@@ -16,7 +16,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.config import join_path, new_run_folder, output_root
+from loanlens.config import join_path, new_run_folder, output_root, reliable_checkpoint
 from loanlens.functions.exprs import as_timestamp
 from loanlens.operators import approx, checks, clients, contacts, lending, modeling, payments, quality, reports, servicing
 from loanlens.schemas import DATA_AS_OF
@@ -52,13 +52,7 @@ def _exports(spark, source_dir: str, source_format: str, *tables: str) -> list[D
 
 
 def _load(spark, tagged: DataFrame, table: str, columns: list[str], output_dir: str | None) -> DataFrame:
-    """Write the passing rows as a new version and the quarantine beside it.
-
-    Both writes evaluate the tagged rows; they are not cached, which keeps
-    adaptive execution free to size the shuffles of each write (a cached
-    plan keeps its shuffle partition count, which was measured to cost more
-    than evaluating the tagging twice).
-    """
+    """Write the passing rows as a new version and the quarantine beside it."""
     root = join_path(_out(spark, output_dir), "tables", table)
     clean, quarantine = quality.split_tagged(tagged, table, columns)
     version = versions.write_version(clean, root)
@@ -441,6 +435,31 @@ def operations_summary_job(spark: SparkSession, source_dir: str, output_dir: str
     return versions.read_dated(spark, root, run_date)
 
 
+def scheduled_mail_runs(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                        as_of: _dt.datetime | None = None, runs: int = 7, every_days: int = 2, days: int = 70,
+                        recipient: str = "operations@example.org") -> DataFrame:
+    """Run the reminder and summary jobs on their schedule, each run as of its own time.
+
+    ``runs`` runs start at ``as_of``, ``every_days`` days apart. Every run's messages
+    are written under its run date, and the yearly and monthly reports are
+    exported for its summary. Repeating a run (``runs=1``) replaces only that
+    date's messages.
+    """
+    times = [(as_of or AS_OF) + _dt.timedelta(days=every_days * k) for k in range(runs)]
+    dates = [t.date() for t in times]
+    borrowers, loans, user_details = _three(spark, source_dir)
+    exports = {"yearly_summary": reports.yearly_summary(borrowers, loans), "monthly_profitability": reports.monthly_profitability(loans)}
+    exports = {name: reliable_checkpoint(report) for name, report in exports.items()}
+    attachments = {}
+    for day in dates:
+        folder = new_run_folder(join_path(_out(spark, output_dir), "reports"), day.isoformat())
+        attachments[day] = [files.export_report(report, join_path(folder, name)) for name, report in exports.items()]
+    messages = servicing.scheduled_messages(user_details, loans, times, recipient, attachments, days)
+    root = join_path(_out(spark, output_dir), "outbox", "scheduled")
+    versions.write_dates(messages, root, dates)
+    return versions.read_dates(spark, root, dates).select("run_date", "message_key", "recipient", "subject", "body")
+
+
 # --- Sources --------------------------------------------------------------------
 
 

@@ -107,3 +107,12 @@ def stream_lending_rule_alerts(spark: SparkSession, source_dir: str, output_dir:
     if result is None:
         return spark.createDataFrame([], "table_name string, key_value bigint, rule string")
     return result
+
+
+def stream_loan_balances(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Paid total and open balance of every loan, kept current as payments arrive."""
+    target, cp = _folders(spark, "loan_balances", output_dir)
+    (loans,) = read_tables(spark, source_dir, "loans")
+    for query in sj.start_loan_balances(_feed(spark, source_dir, "payments"), loans, target, cp):
+        _drain(query)
+    return sj.read_loan_balances(spark, target)

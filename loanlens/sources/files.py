@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from loanlens.schemas import SCHEMAS
 
@@ -56,6 +58,36 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     )
 
 
+UNREADABLE = "unreadable_line"
+
+
+def read_csv_lines(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of comma-separated files with a header, and the lines that do not fit the declared schema.
+
+    An empty field is NULL, quoted or not. A line with a value of another type, or
+    with too few or too many fields, does not end the load: it comes back as text
+    in the second frame's column ``unreadable_line``. A header with other columns
+    does end it.
+    """
+    schema = StructType([*SCHEMAS[table].fields, StructField(UNREADABLE, StringType())])
+    lines = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", UNREADABLE)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("nullValue", "")
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+        .option("enforceSchema", False)
+        .csv(path)
+    )
+    return lines.where(F.col(UNREADABLE).isNull()).drop(UNREADABLE), lines.where(F.col(UNREADABLE).isNotNull())
+
+
 def export_report(df: DataFrame, path: str, fmt: str = "csv", single_file: bool = True) -> str:
     """Write a report with its column names to ``path``, which must not exist yet.
 

@@ -20,9 +20,11 @@ import datetime as _dt
 import threading
 import uuid
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "version="
 # Local disks check and rename in two steps, so writers of one process take turns.
@@ -201,6 +203,30 @@ def write_dated(df: DataFrame, root: str, run_date: str | _dt.date) -> str:
     return version_path(folder, version)
 
 
+def write_dates(df: DataFrame, root: str, run_dates: list[_dt.date]) -> None:
+    """Write the rows of several run dates (column ``run_date``) in one job.
+
+    Each date's rows become a new version of that date's output; other dates
+    keep theirs. A date without rows gets an empty output.
+    """
+    spark = df.sparkSession
+    attempt = f"{root.rstrip('/')}/_attempts/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy("run_date").parquet(attempt)
+    for day in run_dates:
+        part = f"{attempt}/run_date={day.isoformat()}"
+        if path_exists(spark, part):
+            _mark(spark, part, "_SUCCESS")
+            _commit(spark, part, _date_folder(root, day), None)
+        else:
+            write_dated(df.limit(0).drop("run_date"), root, day)
+
+
+def read_dates(spark: SparkSession, root: str, run_dates: list[_dt.date]) -> DataFrame:
+    """The latest output of each run date, with its ``run_date``."""
+    each = [read_dated(spark, root, day).withColumn("run_date", F.lit(day)) for day in run_dates]
+    return reduce(DataFrame.unionByName, each)
+
+
 def read_dated(spark: SparkSession, root: str, run_date: str | _dt.date) -> DataFrame:
     """Read back the latest output written for ``run_date``."""
     folder = _date_folder(root, run_date)

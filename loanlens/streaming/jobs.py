@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from loanlens.config import join_path
-from loanlens.functions.exprs import floor_days, money_parts, money_sum, pct
+from loanlens.functions.exprs import floor_days, money, money_parts, money_sum, pct, r2, r2_exact
 from loanlens.operators import checks, clients, servicing
 from loanlens.operators.sequence import Running, running_before
 from loanlens.schemas import ADD_REQUESTS, SCHEMAS, TEXT_LIMITS, UPDATE_REQUESTS
@@ -175,6 +175,67 @@ def read_monthly_issuance(spark, target_root: str) -> DataFrame | None:
     )
 
 
+# --- Loan balances ------------------------------------------------------------------------
+
+
+def start_loan_balances(feed: DataFrame, loans: DataFrame, target_root: str, checkpoint_dir: str,
+                        available_now: bool = True) -> list[StreamingQuery]:
+    """Keep the paid total and the open balance of every loan current as payments arrive.
+
+    Identical payments count once, however far apart they arrive: the streaming
+    state remembers them, and holds the running totals of each loan. A
+    micro-batch appends the new totals of the loans it touched and leaves the
+    rest of the table alone. Payments without time or amount, or on an unknown
+    loan, go to a quarantine with a reason, written by a second query.
+    Identical payments in two feeds on one target count once in each.
+    """
+    due = loans.groupBy("loan_id").agg(F.max("due_amount").alias("due_amount"), F.lit(True).alias("known"))
+    payments = feed.select(*[f.name for f in SCHEMAS["payments"].fields]).join(due, "loan_id", "left")
+    valid = F.col("paid_at").isNotNull() & F.col("amount").isNotNull() & F.col("known").isNotNull()
+    reason = F.when(F.col("paid_at").isNull(), "null_paid_at").when(F.col("amount").isNull(), "null_amount").otherwise("no_loan")
+
+    exact, rest = money_parts("amount")
+    once = payments.where(valid).dropDuplicates(["payment_id", "loan_id", "paid_at", "amount"])
+    totals = once.groupBy("loan_id").agg(
+        F.count(F.lit(1)).alias("payment_cnt"), exact.alias("exact"), rest.alias("rest"),
+        F.max("paid_at").alias("last_paid_at"), F.max("due_amount").alias("due_amount"),
+    )
+    table, quarantine = join_path(target_root, "totals"), join_path(target_root, "quarantine")
+
+    def add_totals(batch: DataFrame, label: str) -> None:
+        append_batch(batch.withColumn("feed", F.lit(label.rsplit("-", 1)[0])), table, label)
+
+    def set_aside(batch: DataFrame, label: str) -> None:
+        append_batch(batch, quarantine, label)
+
+    bad = payments.where(~valid).withColumn("reason", reason).drop("due_amount", "known")
+    return [
+        _start(totals, "loan_balances", join_path(checkpoint_dir, "totals"), add_totals, "update", available_now),
+        _start(bad, "payment_quarantine", join_path(checkpoint_dir, "quarantine"), set_aside, available_now=available_now),
+    ]
+
+
+TOTALS_SCHEMA = (
+    "loan_id bigint, payment_cnt bigint, exact decimal(38,10), rest double, last_paid_at timestamp_ntz, due_amount double, feed string"
+)
+
+
+def read_loan_balances(spark, target_root: str) -> DataFrame:
+    """Per loan with payments: their number, sum and latest time, and what is still owed."""
+    appended = read_appended(spark, join_path(target_root, "totals"), TOTALS_SCHEMA)
+    # Every change of a loan's totals adds payments, so the row with the most is the latest.
+    latest = appended.groupBy("loan_id", "feed").agg(F.max_by(F.struct(*appended.columns[1:-1]), "payment_cnt").alias("t"))
+    paid = money_sum(F.sum("t.exact"), F.sum("t.rest"))
+    exact = money(F.max("t.due_amount")) - F.sum("t.exact")
+    balance = F.when(F.count("t.rest") == 0, r2_exact(exact))
+    return latest.groupBy("loan_id").agg(
+        F.sum("t.payment_cnt").alias("payment_cnt"),
+        r2(paid).alias("paid_total"),
+        F.max("t.last_paid_at").alias("last_paid_at"),
+        F.coalesce(balance, r2(F.max("t.due_amount") - paid)).alias("balance"),
+    )
+
+
 # --- Late arrivals -----------------------------------------------------------------------
 
 

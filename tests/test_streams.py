@@ -245,3 +245,31 @@ def test_second_feed_with_its_own_checkpoint_adds_its_rows(spark, scratch, strea
             assert seen[1] == rows_of(read(spark, once))
         else:
             assert len(seen[1]) == read(spark, once).count()
+
+
+def test_loan_balances_over_restarts_and_repeats(spark, scratch):
+    """Made-up payments: repeats far apart, a reversal, invalid ones, and a stop between two files."""
+    from datetime import datetime
+
+    from loanlens.schemas import LOANS, PAYMENTS
+
+    day = lambda d: datetime(2024, 1, d)
+    loan = lambda k, due: (1, k, day(1), None, None, "ongoing", 50.0, 1.0, due, 0.0)
+    loans = spark.createDataFrame([loan(1, 100.0), loan(1, 110.55), loan(2, None), loan(3, 1e30), loan(4, 9.0)], LOANS)
+    files = [
+        [(1, 1, day(5), 10.1), (2, 1, day(6), 20.2), (3, 2, day(7), 5.0), (4, 1, None, 3.0)],
+        [(1, 1, day(5), 10.1), (5, 1, day(4), -20.2), (6, 9, day(4), 1.0), (7, 3, day(4), 2.0), (8, 2, day(8), None)],
+        [(2, 1, day(6), 20.2), (9, 1, day(9), 100.45)],
+    ]
+    folder = os.path.join(scratch, f"payments-{uuid.uuid4().hex[:8]}")
+    out, cp = _dirs(scratch)
+    for k, rows in enumerate(files):
+        spark.createDataFrame(rows, PAYMENTS).coalesce(1).write.mode("append").parquet(folder)
+        if k:
+            for query in sj.start_loan_balances(read_feed(spark, folder, "payments", files_per_trigger=1), loans, out, cp):
+                _run(query)
+    assert rows_of(sj.read_loan_balances(spark, out)) == [
+        (1, 4, 110.55, day(9), 0.0), (2, 1, 5.0, day(7), None), (3, 1, 2.0, day(4), 1e30),
+    ]
+    aside = sj.read_appended(spark, os.path.join(out, "quarantine"), "payment_id bigint, reason string")
+    assert rows_of(aside) == [(4, "null_paid_at"), (6, "no_loan"), (8, "null_amount")]

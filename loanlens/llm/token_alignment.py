@@ -17,9 +17,10 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.storage import read_corpus, stored
-from loanlens.llm.text import SLICE_BYTES, grouped_sums, rolling, slice_hashes, text_slices
+from loanlens.llm.text import SLICE_BYTES, text_slices
 
 # How byte-level BPE splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -111,8 +112,9 @@ def shared_cuts(a: np.ndarray, b: np.ndarray, first_a: np.ndarray, first_b: np.n
         found = cut >= 0
         low, high, low_b, high_b, cut, cut_b = (x[found] for x in (low, high, low_b, high_b, cut, cut_b))
         shared[cut] = True
-        low, high = np.concatenate([low, cut + 1]), np.concatenate([cut, high])
-        low_b, high_b = np.concatenate([low_b, cut_b + 1]), np.concatenate([cut_b, high_b])
+        # Both halves stand side by side, so that bisection goes through the ends in order.
+        halves = lambda left, right: np.stack([left, right], axis=1).reshape(-1)
+        low, high, low_b, high_b = halves(low, cut + 1), halves(cut, high), halves(low_b, cut_b + 1), halves(cut_b, high_b)
     return shared
 
 
@@ -123,7 +125,46 @@ def _ragged(first: np.ndarray, pick: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.arange(begin[-1]) + np.repeat(first[pick] - begin[:-1], size), begin
 
 
-def _tokens(texts: list[bytes], encode_a, bytes_a, encode_b, bytes_b):
+class Encoded:
+    """Token ids of the stretches of text that a process has met, on both sides.
+
+    Most stretches are single words, which return in many texts and are then
+    looked up. Beyond ``limit`` bytes of stretches all are forgotten.
+    """
+
+    def __init__(self, path_a: str, path_b: str, limit: int = 16 << 20):
+        self.encode_a, self.bytes_a = byte_level_tokenizer(path_a)
+        self.encode_b, self.bytes_b = piece_tokenizer(path_b)
+        self.limit = limit
+        self.forget()
+
+    def forget(self) -> None:
+        self.place: dict[bytes, int] = {}
+        self.size = 0
+        # For each side the ids of all stretches and where each stretch begins.
+        self.ids = [array("q"), array("q")]
+        self.first = [array("q", [0]), array("q", [0])]
+        self.exact = bytearray()
+
+    def look_up(self, parts: list[bytes]) -> np.ndarray:
+        """The places of the stretches; each begins with a space. Valid until the next call."""
+        if self.size > self.limit:
+            self.forget()
+        new = list(dict.fromkeys(p for p in parts if p not in self.place))
+        texts = [p.decode() for p in new]
+        both = ([self.encode_a(t) for t in texts], self.encode_b([t[1:] for t in texts]))
+        exact = [True] * len(new)
+        for side, (found, table) in enumerate(zip(both, (self.bytes_a, self.bytes_b))):
+            exact = [ok and b"".join([table[x] for x in ids]) == part for ok, ids, part in zip(exact, found, new)]
+            self.first[side].extend(accumulate(map(len, found[1:]), initial=len(self.ids[side]) + len(found[0])) if found else [])
+            self.ids[side].extend(chain.from_iterable(found))
+        self.exact.extend(exact)
+        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+        self.size += sum(map(len, new))
+        return np.array([self.place[p] for p in parts], np.int64)
+
+
+def _tokens(texts: list[bytes], encoded: Encoded):
     """Token ids of both sides per text (flat, with begins), and which texts both sides spell exactly.
 
     Texts are encoded with a space before them. Stretches between plain spaces
@@ -136,29 +177,16 @@ def _tokens(texts: list[bytes], encode_a, bytes_a, encode_b, bytes_b):
     begins &= PLAIN[buffer[1:]]
     begins[text_first[:-1]] = True
     start = np.flatnonzero(begins)
-    end = np.concatenate([start[1:], text_first[-1:]])
-    _, sample, which = np.unique(slice_hashes(rolling(buffer), start, end), return_index=True, return_inverse=True)
-    data = buffer.tobytes()
-    parts = [data[a:b] for a, b in zip(start[sample].tolist(), end[sample].tolist())]
-    strings = [p.decode() for p in parts]
-    ids_a, ids_b = [encode_a(s) for s in strings], encode_b([s[1:] for s in strings])
-    spelled, encoded = np.ones(len(parts), bool), []
-    for ids, table in ((ids_a, bytes_a), (ids_b, bytes_b)):
-        flat = list(chain.from_iterable(ids))
-        first = np.concatenate([[0], np.cumsum(list(map(len, ids)))])
-        encoded.append((np.array(flat, np.int64), first))
-        spelling = [table[k] for k in flat]
-        size = grouped_sums(np.array(list(map(len, spelling)), np.int64), first)
-        if b"".join(spelling) != b"".join(parts) or (size != end[sample] - start[sample]).any():
-            spelled &= [b"".join(spelling[x:y]) == p for x, y, p in zip(first.tolist(), first[1:].tolist(), parts)]
+    data, edges = buffer.tobytes(), [*start.tolist(), int(text_first[-1])]
+    which = encoded.look_up([data[a:b] for a, b in zip(edges, edges[1:])])
     part_first = np.searchsorted(start, text_first)
-    exact = np.logical_and.reduceat(spelled[which], part_first[:-1])
+    exact = np.logical_and.reduceat(np.array(encoded.exact, bool)[which], part_first[:-1])
     keep = np.repeat(exact, np.diff(part_first))
     part_first = np.concatenate([[0], np.cumsum(np.where(exact, np.diff(part_first), 0))])
     out = []
-    for flat, first in encoded:
-        at, begin = _ragged(first, which[keep])
-        out += [flat[at], begin[part_first]]
+    for ids, first in zip(encoded.ids, encoded.first):
+        at, begin = _ragged(np.array(first), which[keep])
+        out += [np.array(ids)[at], begin[part_first]]
     return (*out, exact)
 
 
@@ -226,8 +254,8 @@ def _pieces(texts: list[bytes], limit: int) -> Iterator[list[bytes]]:
 
 def _align(path_a: str, path_b: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_a, bytes_a = byte_level_tokenizer(path_a)
-        encode_b, bytes_b = piece_tokenizer(path_b)
+        encoded = Encoded(path_a, path_b)
+        bytes_a, bytes_b = encoded.bytes_a, encoded.bytes_b
         length_a, length_b = (np.array([len(x) for x in table]) for table in (bytes_a, bytes_b))
         digits, width = _decimals(max(len(bytes_a), len(bytes_b))), len(bytes_b)
         for part, texts in text_slices(batches):
@@ -236,7 +264,7 @@ def _align(path_a: str, path_b: str):
             exact, digests = np.array([bool(t) for t in texts]), [hashlib.sha256() for _ in texts]
             of = pair = times = np.zeros(0, np.int64)
             for turn, some in enumerate(_pieces(texts, SLICE_BYTES)):
-                a, text_a, b, text_b, good = _tokens(some, encode_a, bytes_a, encode_b, bytes_b)
+                a, text_a, b, text_b, good = _tokens(some, encoded)
                 exact &= good
                 ends_a, ends_b = np.cumsum(length_a[a]), np.cumsum(length_b[b])
                 cut = shared_cuts(ends_a, ends_b, text_a, text_b)

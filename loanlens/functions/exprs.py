@@ -55,6 +55,17 @@ def money_parts(amount: Column | str, *less: Column | str) -> tuple[Column, Colu
     return F.sum(exact), F.sum(F.when(exact.isNull(), plain))
 
 
+def money_step(name: str, amount: Column | str, *less: Column | str) -> list[Column]:
+    """Both parts of a total as the columns ``name`` and ``name_rest``, for :func:`money_steps` to add up."""
+    exact, rest = money_parts(amount, *less)
+    return [exact.alias(name), rest.alias(f"{name}_rest")]
+
+
+def money_steps(name: str) -> Column:
+    """Total of the columns that :func:`money_step` made in an earlier aggregation."""
+    return money_sum(F.sum(name), F.sum(f"{name}_rest"))
+
+
 def money_sum(exact: Column | str, rest: Column | str) -> Column:
     """The total of both parts as DOUBLE; NULL if there were no amounts."""
     total, rest = _col(exact).cast("double"), _col(rest)

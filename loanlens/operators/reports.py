@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.exprs import floor_days, money, money_total, month_label, pct, r2, r2_exact, trunc_days
+from loanlens.functions.exprs import floor_days, money, money_step, money_steps, money_total, month_label, pct, r2, trunc_days
 from loanlens.operators.restatements import current_loans
 from loanlens.operators.sequence import Running, global_position, running_before
 from loanlens.schemas import KNOWN_STATUSES
@@ -44,10 +44,10 @@ def _issue_period(name: str) -> Column:
 
 def _loan_outcomes_by_user(loans: DataFrame, loan_keys: dict[str, Column]) -> DataFrame:
     """Per user_id (and loan keys): loan counts and principal, in total and by status."""
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(money("loan_amount")).alias("amt")]
+    aggs = [F.count(F.lit(1)).alias("n"), *money_step("amt", "loan_amount")]
     for s in OUTCOMES:
         aggs.append(F.count_if(F.col("status") == s).alias(f"n_{s}"))
-        aggs.append(F.sum(F.when(F.col("status") == s, money("loan_amount")).otherwise(0)).alias(f"amt_{s}"))
+        aggs += money_step(f"amt_{s}", F.when(F.col("status") == s, F.col("loan_amount")).otherwise(0.0))
     return loans.groupBy("user_id", *[c.alias(n) for n, c in loan_keys.items()]).agg(*aggs)
 
 
@@ -59,28 +59,28 @@ def status_breakdown(
 ) -> DataFrame:
     """Joined loan counts and principal by status, grouped by the given keys.
 
-    Columns: the keys, ``loan_issued``, ``{s}_cnt`` and exact decimal
+    Columns: the keys, ``loan_issued``, ``{s}_cnt`` and the totals
     ``issued_amount`` and ``{s}_amount`` for s in default, paid, ongoing.
     """
     loan_keys = dict(loan_keys or {})
     per_user = _loan_outcomes_by_user(loans, loan_keys)
     key_names = list(loan_keys)
     joined = per_user.join(borrowers.select("user_id", *borrower_keys), on="user_id", how="inner")
-    aggs = [F.sum("n").alias("loan_issued"), F.sum("amt").alias("issued_amount")]
+    aggs = [F.sum("n").alias("loan_issued"), money_steps("amt").alias("issued_amount")]
     for s in OUTCOMES:
         aggs.append(F.sum(f"n_{s}").alias(f"{s}_cnt"))
-        aggs.append(F.sum(f"amt_{s}").alias(f"{s}_amount"))
+        aggs.append(money_steps(f"amt_{s}").alias(f"{s}_amount"))
     return joined.groupBy(*key_names, *borrower_keys).agg(*aggs)
 
 
 def _outcome_columns(rounded_rates: bool, with_amount_rates: bool) -> list[Column]:
     cols = [F.col("loan_issued").cast("long").alias("loan_issued")]
     cols += [F.col(f"{s}_cnt").cast("long").alias(f"{s}_cnt") for s in OUTCOMES]
-    cols.append(F.col("issued_amount").cast("double").alias("issued_amount"))
-    cols += [F.col(f"{s}_amount").cast("double").alias(f"{s}_amount") for s in OUTCOMES]
+    cols.append(F.col("issued_amount"))
+    cols += [F.col(f"{s}_amount") for s in OUTCOMES]
     if with_amount_rates:
         cols += [
-            pct(F.col(f"{s}_amount").cast("double"), F.col("issued_amount").cast("double")).alias(f"{s}_rate_amount")
+            pct(f"{s}_amount", "issued_amount").alias(f"{s}_rate_amount")
             for s in OUTCOMES
         ]
     for s in OUTCOMES:
@@ -212,8 +212,8 @@ def client_scores(borrowers: DataFrame, loans: DataFrame, weights: tuple[float,
     w_paid, w_days, w_ratio = weights
     settled = F.col("paid_at").isNotNull() & F.col("created_at").isNotNull()
     per_user = loans.groupBy("user_id").agg(
-        F.sum(F.when(F.col("status") == "paid", money("amount_paid")).otherwise(0)).alias("_paid"),
-        F.sum(money("loan_amount")).alias("_principal"),
+        *money_step("_paid", F.when(F.col("status") == "paid", F.col("amount_paid")).otherwise(0.0)),
+        *money_step("_principal", "loan_amount"),
         F.sum(F.when(settled, trunc_days("created_at", "paid_at"))).alias("_days_sum"),
         F.count(F.when(settled, F.lit(1))).alias("_days_n"),
     )
@@ -222,8 +222,8 @@ def client_scores(borrowers: DataFrame, loans: DataFrame, weights: tuple[float,
         per_user.join(approved, on="user_id", how="inner")
         .groupBy("user_id")
         .agg(
-            F.sum("_paid").alias("_paid"),
-            F.sum("_principal").alias("_principal"),
+            money_steps("_paid").alias("paid"),
+            money_steps("_principal").alias("principal"),
             F.sum("_days_sum").alias("_days_sum"),
             F.sum("_days_n").alias("_days_n"),
         )
@@ -231,11 +231,8 @@ def client_scores(borrowers: DataFrame, loans: DataFrame, weights: tuple[float,
     )
     measured = per_client.select(
         "user_id",
-        F.col("_paid").alias("paid_exact"),
-        F.col("_paid").cast("double").alias("paid"),
-        F.when(F.col("_principal") != 0, F.col("_paid").cast("double") / F.col("_principal").cast("double")).alias(
-            "ratio"
-        ),
+        "paid",
+        F.when(F.col("principal") != 0, F.col("paid") / F.col("principal")).alias("ratio"),
         F.expr("CAST(_days_sum DIV _days_n AS INT)").alias("days"),
     )
     # The bounds are one scalar subquery over the scored clients: no join.
@@ -261,7 +258,7 @@ def client_scores(borrowers: DataFrame, loans: DataFrame, weights: tuple[float,
     )
     return measured.select(
         F.col("user_id").cast("long"),
-        r2_exact(F.col("paid_exact")).alias("total_paid_amount"),
+        r2("paid").alias("total_paid_amount"),
         r2(F.col("ratio")).alias("repayment_ratio"),
         F.col("days").alias("avg_return_time"),
         r2(score).alias("score"),
@@ -283,12 +280,12 @@ def unpaid_on_defaults(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
     per_user = (
         loans.where(F.col("status") == "default")
         .groupBy("user_id")
-        .agg(F.sum(money("due_amount") - money("amount_paid")).alias("_u"))
+        .agg(*money_step("_u", "due_amount", "amount_paid"))
     )
     return (
         per_user.join(borrowers.select("user_id"), on="user_id", how="inner")
         .groupBy("user_id")
-        .agg(F.sum("_u").cast("double").alias("unpaid_amount"))
+        .agg(money_steps("_u").alias("unpaid_amount"))
         .select(F.col("user_id").cast("long"), "unpaid_amount")
     )
 
@@ -428,25 +425,24 @@ def monthly_repayments(loans: DataFrame) -> DataFrame:
 
 def outstanding_exposure_by_batch(borrowers: DataFrame, loans: DataFrame, as_of: Column) -> DataFrame:
     """Money still owed on ongoing loans per batch, split into not yet due and overdue."""
-    balance = money("due_amount") - money("amount_paid")
     per_user = (
         loans.where(F.col("status") == "ongoing")
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("_n"),
-            F.sum(F.when(F.col("due_at") > as_of, balance)).alias("_out"),
-            F.sum(F.when(F.col("due_at") <= as_of, balance)).alias("_over"),
+            *money_step("_out", F.when(F.col("due_at") > as_of, F.col("due_amount")), "amount_paid"),
+            *money_step("_over", F.when(F.col("due_at") <= as_of, F.col("due_amount")), "amount_paid"),
         )
     )
     return (
         per_user.join(borrowers.select("user_id", "batch"), on="user_id", how="inner")
         .groupBy("batch")
-        .agg(F.sum("_n").alias("_n"), F.sum("_out").alias("_out"), F.sum("_over").alias("_over"))
+        .agg(F.sum("_n").alias("_n"), money_steps("_out").alias("_out"), money_steps("_over").alias("_over"))
         .select(
             F.col("batch").cast("int"),
             F.col("_n").cast("long").alias("ongoing_cnt"),
-            F.coalesce(F.col("_out").cast("double"), F.lit(0.0)).alias("outstanding_amount"),
-            F.coalesce(F.col("_over").cast("double"), F.lit(0.0)).alias("overdue_amount"),
+            F.coalesce("_out", F.lit(0.0)).alias("outstanding_amount"),
+            F.coalesce("_over", F.lit(0.0)).alias("overdue_amount"),
         )
         .orderBy(F.asc_nulls_last("batch"))
     )
@@ -457,13 +453,13 @@ def borrower_profile(borrowers: DataFrame, loans: DataFrame, user_details: DataF
     first and last loan. Each loan counts once however often the client is listed."""
     clients = borrowers.groupBy("user_id").agg(F.count(F.lit(1)).alias("borrower_rows"))
     contacts = user_details.select("user_id").distinct().withColumn("_has", F.lit(True))
-    bal = money("due_amount") - money("amount_paid")
+    owed = lambda status: money_total(F.when(F.col("status") == status, F.col("due_amount")), "amount_paid")
     per_user = loans.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("loans_total"),
         *[F.count_if(F.col("status") == s).alias(f"{s}_cnt") for s in ("paid", "default", "ongoing")],
-        F.sum(money("loan_amount")).alias("_p"),
-        F.sum(F.when(F.col("status") == "default", bal)).alias("_ud"),
-        F.sum(F.when(F.col("status") == "ongoing", bal)).alias("_oo"),
+        money_total("loan_amount").alias("principal_total"),
+        owed("default").alias("unpaid_defaulted"),
+        owed("ongoing").alias("outstanding_ongoing"),
         F.min("created_at").alias("first_loan_at"),
         F.max("created_at").alias("last_loan_at"),
     )
@@ -474,9 +470,9 @@ def borrower_profile(borrowers: DataFrame, loans: DataFrame, user_details: DataF
         F.coalesce(F.col("_has"), F.lit(False)).alias("has_contact"),
         F.coalesce(F.col("loans_total"), F.lit(0)).cast("long").alias("loans_total"),
         *[F.coalesce(F.col(f"{s}_cnt"), F.lit(0)).cast("long").alias(f"{s}_cnt") for s in ("paid", "default", "ongoing")],
-        F.col("_p").cast("double").alias("principal_total"),
-        F.col("_ud").cast("double").alias("unpaid_defaulted"),
-        F.col("_oo").cast("double").alias("outstanding_ongoing"),
+        "principal_total",
+        "unpaid_defaulted",
+        "outstanding_ongoing",
         "first_loan_at",
         "last_loan_at",
     )

@@ -132,6 +132,27 @@ def test_older_row_of_a_loan_leaves_its_features_unchanged(spark):
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, restated.collect()))
 
 
+def test_only_outcomes_before_the_issue_count(spark):
+    """Made-up loans: each later loan sees what had been settled or had fallen due by its issue."""
+    from datetime import datetime
+
+    from loanlens.schemas import BORROWERS, LOANS
+
+    day = lambda month, d=1: datetime(2023, month, d)
+    loan = lambda k, issued, due, paid, status: (1, k, issued, due, paid, status, 10.0, 1.0, 12.0, 0.0)
+    loans = spark.createDataFrame([
+        loan(1, day(1), day(4), day(6), "paid"), loan(2, day(2), day(5), None, "default"), loan(3, day(3), day(6), None, "ongoing"),
+        loan(4, day(5, 2), day(8), None, "ongoing"), loan(5, day(7), day(10), None, "ongoing"), loan(6, None, day(9), None, "ongoing"),
+    ], LOANS)
+    borrowers = spark.createDataFrame([(1, day(1), "approved", 1, 100, 10, None, None)], BORROWERS)
+    columns = ["prior_loans", "prior_defaults", "prior_paid", "prior_ongoing", "prior_paid_late", "previous_defaulted"]
+    found = {r[0]: tuple(r)[1:] for r in modeling.issue_features(borrowers, loans).select("loan_id", *columns).collect()}
+    assert found == {
+        1: (0, 0, 0, 0, 0, 0), 2: (1, 0, 0, 1, 0, 0), 3: (2, 0, 0, 2, 0, 0), 4: (3, 1, 0, 2, 0, 1),
+        5: (4, 1, 1, 2, 1, 0), 6: (0, 0, 0, 0, 0, 0),
+    }
+
+
 def test_settlement_day_quantiles(tables):
     borrowers, loans = tables
     got = approx.approx_settlement_days_quantiles(borrowers, loans).collect()
@@ -150,3 +171,13 @@ def test_settlement_day_quantiles(tables):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert any(abs(v - x) < 1e-9 for x in values)
             assert _rank_ok([round(x, 9) for x in values], round(v, 9), q)
+
+
+def test_every_ongoing_loan_is_scored(spark):
+    """Also those without an issue time, which have no history."""
+    borrowers, loans = read_tables(spark, scale_dir("odd"), "borrowers", "loans")
+    assert loans.where("status = 'ongoing' and created_at is null").count() > 0
+    scores, _ = modeling.default_risk_scoring(borrowers, loans)
+    scored = [r.loan_id for r in scores.collect()]
+    assert len(scored) == len(set(scored))
+    assert {r[0] for r in loans.where("status = 'ongoing'").select("loan_id").collect()} <= set(scored)

@@ -177,3 +177,25 @@ def test_operations_summary_job_exports_its_attachments(spark, scratch):
         k: v for k, v in row.asDict().items() if k != "attachments"
     }
     assert again[0].attachments != row.attachments
+
+
+def test_totals_taken_in_steps_keep_every_amount(spark):
+    """Made-up amounts that fit no exact decimal show in totals per batch and client."""
+    from datetime import datetime
+
+    from loanlens.functions.exprs import as_timestamp
+    from loanlens.operators import reports
+    from loanlens.schemas import BORROWERS, LOANS
+
+    t = datetime(2023, 1, 1)
+    borrowers = spark.createDataFrame([(k, t, "approved", k, 100, 10, None, None) for k in (1, 2)], BORROWERS)
+    loan = lambda user, k, status, amount: (user, k, t, datetime(2024, 3, 1), t if status == "paid" else None, status, amount, 0.0, amount, 0.0 if status != "paid" else amount)
+    loans = spark.createDataFrame(
+        [loan(1, 1, "paid", 1e30), loan(1, 2, "default", 1e30), loan(1, 3, "ongoing", 1e30), loan(2, 4, "paid", 0.1), loan(2, 5, "paid", 0.2)], LOANS
+    )
+    adherence = {r.batch: r for r in reports.batch_adherence(borrowers, loans).collect()}
+    assert (adherence[1].paid_amount, adherence[1].issued_amount, adherence[2].paid_amount) == (1e30, 1e30 + 1e30 + 1e30, 0.3)
+    assert {r.user_id: r.total_paid_amount for r in reports.client_scores(borrowers, loans).collect()} == {1: 1e30, 2: 0.3}
+    assert reports.worst_clients(borrowers, loans).first().unpaid_amount == 1e30
+    exposure = reports.outstanding_exposure_by_batch(borrowers, loans, as_timestamp("2024-01-25 00:00:00")).collect()
+    assert [r.outstanding_amount for r in exposure] == [1e30]

@@ -87,9 +87,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), cap: fl
     plain = docs.select("doc_id", "source", "text")
     rates = source_rates(sized(plain), weights, cap)
     copies = F.col("whole") + F.when(drawn(F.col("seed")), 1).otherwise(0)
-    mixed = docs.join(rates.select("of", "whole", "part", "seed"), docs["source"].eqNullSafe(F.col("of")))
-    mixed = mixed.select(*[docs[c] for c in docs.columns if c != "copy"], F.sequence(F.lit(1), copies.cast("int")).alias("_n"), copies.alias("_copies"))
-    return mixed.where("_copies > 0").withColumn("copy", F.explode("_n")).drop("_n", "_copies")
+    # The row travels as one value, so that no column of it can clash with those of the rates.
+    held = docs.select("doc_id", "source", F.struct("*").alias("row"))
+    mixed = held.join(rates.select("of", "whole", "part", "seed"), F.col("source").eqNullSafe(F.col("of")))
+    mixed = mixed.where(copies > 0).select("row", F.explode(F.sequence(F.lit(1), copies.cast("int"))).alias("copy"))
+    return mixed.select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c != "copy"], "copy")
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -52,8 +52,8 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """Write one WARC record per page under the new folder ``path``, as gzip files.
 
-    The first page of a payload, by :func:`resolve_revisits`, is a ``response``
-    record; the others are ``revisit`` records, which hold the HTTP header
+    The page that :func:`resolve_revisits` chose for a payload is a ``response``
+    record (if its page_id repeats, so are all rows of it); the others are ``revisit`` records, which hold the HTTP header
     without the payload. Record ids are made from page_id. Control characters
     and spaces in a URL are written as %20; a page without a URL gets its
     record id as one.
@@ -72,7 +72,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     lines = [
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <"), urn("page_id"),
-        F.lit(">\r\nWARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.lit(">\r\nWARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit("\r\nWARC-Target-URI: "), url,
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("payload_digest"), F.lit("\r\n"),
         F.when(revisit, reference).otherwise(""),

@@ -132,7 +132,7 @@ class Encoded:
     looked up. Beyond ``limit`` bytes of stretches all are forgotten.
     """
 
-    def __init__(self, path_a: str, path_b: str, limit: int = 16 << 20):
+    def __init__(self, path_a: str, path_b: str, limit: int = 4 << 20):
         self.encode_a, self.bytes_a = byte_level_tokenizer(path_a)
         self.encode_b, self.bytes_b = piece_tokenizer(path_b)
         self.limit = limit

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.config import checkpoint_root, join_path, new_run_folder, output_root
 from loanlens.plans.jobs import AS_OF, RUN_DATE, as_of_literal
+from loanlens.schemas import LOANS
 from loanlens.sources.tables import read_tables, table_path
 from loanlens.sources.versions import is_folder, path_exists
 from loanlens.streaming import jobs as sj
 from loanlens.streaming.feeds import read_feed
+from loanlens.streaming.records import compact_records
 
 
 def _folders(spark: SparkSession, job: str, output_dir: str | None) -> tuple[str, str]:
@@ -49,6 +51,15 @@ def stream_loan_upsert(spark: SparkSession, source_dir: str, output_dir: str | N
     return sj.read_upserted(spark, target)
 
 
+def stream_loan_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every version of each loan kept from the loans feed, numbered, with the current one marked."""
+    target, cp = _folders(spark, "loan_history", output_dir)
+    (borrowers,) = read_tables(spark, source_dir, "borrowers")
+    _drain(sj.start_loan_upsert(_feed(spark, source_dir, "loans"), borrowers, target, cp))
+    compact_records(spark, target)
+    return sj.read_history(spark, target).select("loan_id", "version", "is_current", *[c for c in LOANS.fieldNames() if c != "loan_id"])
+
+
 def stream_borrower_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Current borrowers table kept from the borrowers feed; the last record per client wins."""
     target, cp = _folders(spark, "borrower_upsert", output_dir)

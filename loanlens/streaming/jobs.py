@@ -5,10 +5,10 @@ to versioned folders under ``target_root`` (see :mod:`loanlens.streaming.sinks`)
 and progress to ``checkpoint_dir``. ``read_*`` functions read a job's current
 output back as a DataFrame.
 
-Keyed tables (loans, borrowers, contacts) are kept current by a merge per
-micro-batch: the batch is reduced to the last record per key in arrival order
-and replaces those keys in the previous version. Results do not depend on how
-the feed is cut into micro-batches.
+Keyed tables (loans, borrowers, contacts) are logs of records: a micro-batch
+adds its own, and readers take the last record per key in arrival order or the
+whole history (see :mod:`loanlens.streaming.records`). Results do not depend on
+how the feed is cut into micro-batches.
 """
 
 from __future__ import annotations
@@ -24,13 +24,13 @@ from loanlens.operators import checks, clients, servicing
 from loanlens.operators.sequence import Running, running_before
 from loanlens.schemas import ADD_REQUESTS, SCHEMAS, TEXT_LIMITS, UPDATE_REQUESTS
 from loanlens.sources import versions
+from loanlens.streaming import records
 from loanlens.streaming.feeds import ARRIVAL
 from loanlens.streaming.sinks import (
     already_done,
     append_batch,
     append_keyed,
     batch_label,
-    latest_by_key,
     merge_into,
     read_appended,
     read_keyed,
@@ -58,22 +58,14 @@ def _reasons(rules: list[tuple[Column, str]]) -> Column:
 # --- Keyed upserts ------------------------------------------------------------------
 
 
-def _upsert_handler(table: str, keys: list[str], rules_for, target_root: str, quarantine_root: str):
-    columns = [f.name for f in SCHEMAS[table].fields]
-
+def _upsert_handler(key: str, rules_for, target_root: str):
     def handle(batch: DataFrame, label: str) -> None:
-        spark = batch.sparkSession
-        if already_done(spark, target_root, label):
-            return
         # The micro-batch is read once per write; a replayed batch reads the same files.
         tagged = rules_for(batch)
-        bad = tagged.where(F.size("_reasons") > 0).select(
-            *[F.col(k) for k in keys], *ARRIVAL, F.explode("_reasons").alias("reason")
-        )
-        append_batch(bad, quarantine_root, label)
-        good = tagged.where(F.size("_reasons") == 0)
-        updates = latest_by_key(good, keys, columns)
-        versions.update_version(spark, target_root, label, lambda current: merge_into(current, updates, keys))
+        bad = tagged.where(F.size("_reasons") > 0).select(key, *ARRIVAL, F.explode("_reasons").alias("reason"))
+        append_batch(bad, join_path(target_root, "quarantine"), label)
+        good = tagged.where(F.size("_reasons") == 0).select(*batch.columns)
+        records.append_records(good, target_root, label, key)
 
     return handle
 
@@ -102,8 +94,7 @@ def start_loan_upsert(feed: DataFrame, borrowers: DataFrame, target_root: str, c
             ),
         )
 
-    handler = _upsert_handler("loans", ["loan_id"], rules_for, join_path(target_root, "table"),
-                              join_path(target_root, "quarantine"))
+    handler = _upsert_handler("loan_id", rules_for, target_root)
     return _start(feed, "loan_upsert", checkpoint_dir, handler, available_now=available_now)
 
 
@@ -112,8 +103,7 @@ def _start_null_key_upsert(feed: DataFrame, table: str, target_root: str, checkp
     def rules_for(batch: DataFrame) -> DataFrame:
         return batch.withColumn("_reasons", _reasons([(F.col("user_id").isNull(), "null_user_id")]))
 
-    handler = _upsert_handler(table, ["user_id"], rules_for, join_path(target_root, "table"),
-                              join_path(target_root, "quarantine"))
+    handler = _upsert_handler("user_id", rules_for, target_root)
     return _start(feed, f"{table}_upsert", checkpoint_dir, handler, available_now=available_now)
 
 
@@ -130,8 +120,15 @@ def start_contact_upsert(feed: DataFrame, target_root: str, checkpoint_dir: str,
 
 
 def read_upserted(spark, target_root: str) -> DataFrame | None:
-    """The current table kept by an upsert job."""
-    return versions.read_version(spark, join_path(target_root, "table"))
+    """The current table kept by an upsert job: the last record of every key."""
+    found = records.read_records(spark, target_root)
+    return None if found is None else records.latest_records(found)
+
+
+def read_history(spark, target_root: str) -> DataFrame | None:
+    """Every version of every key that an upsert job has received, with ``version`` and ``is_current``."""
+    found = records.read_records(spark, target_root)
+    return None if found is None else records.record_versions(found)
 
 
 # --- Monthly issuance ------------------------------------------------------------------

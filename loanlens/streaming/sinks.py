@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlens.sources import versions
-from loanlens.streaming.feeds import arrival_struct
 
 
 def batch_label(spark: SparkSession, checkpoint_dir: str, batch_id: int) -> str:
@@ -82,12 +81,6 @@ def read_keyed(spark: SparkSession, root: str, schema: StructType, keys: DataFra
     return logged.join(keys.select(key).distinct(), on=key, how="left_semi")
 
 
-def latest_by_key(batch: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """One row per key: the record that arrived last in this batch."""
-    latest = F.max_by(F.struct(*[F.col(c) for c in columns]), arrival_struct())
-    return batch.groupBy(*keys).agg(latest.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in columns])
-
-
 def merge_into(current: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Replace the rows of ``current`` whose keys appear in ``updates``; add the new keys.
 

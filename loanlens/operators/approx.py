@@ -30,6 +30,44 @@ def approx_distinct_borrowers_by_month(loans: DataFrame, rsd: float = 0.01) -> D
     )
 
 
+def month_summaries(loans: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per issue month: its loans rows and a sketch of its distinct borrowers (16 KB, standard error 0.8%).
+
+    Loans without an issue time are left out.
+    """
+    month = F.trunc("created_at", "month").alias("month")
+    return loans.where("created_at is not null").groupBy(month).agg(
+        F.count(F.lit(1)).alias("loan_issued"), F.hll_sketch_agg("user_id", lg_k).alias("borrowers")
+    )
+
+
+def _merged(summaries: DataFrame, *keys: str) -> DataFrame:
+    return summaries.groupBy(*keys).agg(F.sum("loan_issued").alias("loan_issued"), F.hll_union_agg("borrowers").alias("borrowers"))
+
+
+def add_summaries(stored: DataFrame | None, more: DataFrame) -> DataFrame:
+    """``stored`` with the months of ``more`` added to it; other months keep their summaries."""
+    return more if stored is None else _merged(stored.unionByName(more), "month")
+
+
+def active_borrowers_by_period(summaries: DataFrame) -> DataFrame:
+    """Loans and estimated distinct borrowers per quarter, year and trailing twelve months.
+
+    Needs only the output of :func:`month_summaries`. A trailing period ends with
+    each month that has loans.
+    """
+    period = lambda kind, start: F.struct(F.lit(kind).alias("period_type"), start.alias("period_start"))
+    calendar = F.array(*[period(kind, F.trunc("month", kind)) for kind in ("quarter", "year")])
+    by_calendar = summaries.withColumn("period", F.explode(calendar))
+    # A month counts in the twelve periods that end with it or with one of the eleven months after it.
+    ends = F.explode(F.transform(F.sequence(F.lit(0), F.lit(11)), lambda n: F.add_months("month", n)))
+    trailing = summaries.withColumn("end", ends).join(summaries.select(F.col("month").alias("end")), on="end", how="left_semi")
+    by_end = trailing.withColumn("period", period("12_months", F.add_months("end", -11))).drop("end")
+    return _merged(by_calendar.unionByName(by_end), "period").select(
+        "period.*", "loan_issued", F.hll_sketch_estimate("borrowers").alias("distinct_borrowers")
+    )
+
+
 def approx_settlement_days_quantiles(borrowers: DataFrame, loans: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of days to repay per batch.
 

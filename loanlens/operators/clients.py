@@ -29,6 +29,8 @@ _LIMITS = TEXT_LIMITS["borrowers"]
 OUTCOME_COLUMNS = ["request_seq", "source", "user_id", "outcome", "reason"]
 ADDITIONS = "add_requests"
 UPDATES = "update_requests"
+#: What a request can change on a client.
+REQUESTED_COLUMNS = ["status", "credit_limit", "interest_rate", "denied_reason", "denied_at"]
 
 
 def normalize_denial(requests: DataFrame, as_of: Column) -> DataFrame:

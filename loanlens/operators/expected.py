@@ -10,12 +10,14 @@ bit-equal DOUBLE results.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def expected_sql(name: str) -> str:
-    """The SQL text stored as ``sql/<name>.sql``."""
-    return resources.files("loanlens.operators").joinpath("sql", f"{name}.sql").read_text()
+    """The SQL text stored as ``sql/<name>.sql``; ``{other}`` in it stands for the statement of that name."""
+    text = resources.files("loanlens.operators").joinpath("sql", f"{name}.sql").read_text()
+    return re.sub(r"\{(\w+)\}", lambda m: f"(\n{expected_sql(m[1])}\n)", text)
 
 
 def available() -> list[str]:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.exprs import floor_days, money, pct, r2_exact
+from loanlens.operators.sequence import Running, running_before
 
 HORIZONS = (30, 60, 90, 120)
 
@@ -41,6 +42,36 @@ def _usable(payments: DataFrame) -> DataFrame:
     return payments.where("paid_at is not null and amount is not null").distinct().select("loan_id", "paid_at", money("amount").alias("_amount"))
 
 
+def rebuilt_loans(loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Status, due amount, paid amount and settlement time of every loan, from its payments alone.
+
+    A loan is paid if its payments, reversals included, reach the due amount
+    (the largest among its rows); its settlement is the payment time from which
+    on it stays covered. Otherwise a recorded default keeps it a default, and
+    it is ongoing without one. Payments without time or amount do not count.
+    """
+    due = loans.groupBy("loan_id").agg(
+        F.round(F.max(money("due_amount")), 2).alias("due"),
+        F.max(F.coalesce(F.regexp_like("status", F.lit(r"(?i)^\s*default\s*$")), F.lit(False))).alias("defaulted"),
+    )
+    times = _usable(payments).groupBy("loan_id", "paid_at").agg(F.sum("_amount").alias("_amount"))
+    running = running_before(times, ["loan_id"], ["paid_at"], [Running("before", "sum", F.col("_amount"))])
+    after = F.round(F.coalesce("before", F.lit(0)) + F.col("_amount"), 2)
+    # A covered stretch starts at a payment that reaches the due amount from below, or at the first one.
+    starts = (after >= F.col("due")) & (F.col("before").isNull() | (F.round("before", 2) < F.col("due")))
+    settled = due.join(running, on="loan_id", how="left").groupBy("loan_id", "due", "defaulted").agg(
+        F.round(F.coalesce(F.sum("_amount"), F.lit(0)), 2).alias("received"), F.max(F.when(starts, F.col("paid_at"))).alias("since")
+    )
+    paid = F.coalesce(F.col("received") >= F.col("due"), F.lit(False))
+    return settled.select(
+        "loan_id",
+        F.when(paid, "paid").when(F.col("defaulted"), "default").otherwise("ongoing").alias("status"),
+        F.col("due").cast("double").alias("due_amount"),
+        F.col("received").cast("double").alias("amount_paid"),
+        F.when(paid, F.col("since")).alias("paid_at"),
+    )
+
+
 def vintage_collection_curve(loans: DataFrame, payments: DataFrame, as_of: Column) -> DataFrame:
     """Share of the due amount collected within 30 to 120 days of issue, per issue month.
 

@@ -197,6 +197,38 @@ def default_rate_by_rate_and_year(borrowers: DataFrame, loans: DataFrame) -> Dat
     )
 
 
+#: Levels of the default-rate overview, and the columns each groups by.
+OVERVIEW_LEVELS = {
+    "total": [],
+    "interest_rate": ["interest_rate"],
+    "batch": ["batch"],
+    "year": ["years"],
+    "month": ["years", "months"],
+    "month_and_batch": ["years", "months", "batch"],
+    "rate_and_year": ["years", "interest_rate"],
+}
+
+
+def default_rate_overview(borrowers: DataFrame, loans: DataFrame) -> DataFrame:
+    """Default rates at every level of ``OVERVIEW_LEVELS``, from one pass over the loans.
+
+    Columns that a level does not group by are NULL; ``level`` tells them from a
+    group whose value is NULL. No joined loans give no rows.
+    """
+    keys = ["years", "months", "batch", "interest_rate"]
+    periods = {p: _issue_period(p) for p in ("years", "months")}
+    finest = status_breakdown(borrowers, loans, ["batch", "interest_rate"], periods)
+    # The id of a grouping has one bit per key, set where the key is left out.
+    ids = {level: int("".join("01"[k not in used] for k in keys), 2) for level, used in OVERVIEW_LEVELS.items()}
+    level = F.coalesce(*[F.when(F.col("_id") == i, F.lit(name)) for name, i in ids.items()])
+    rows = finest.groupingSets(list(OVERVIEW_LEVELS.values()), *keys).agg(
+        F.grouping_id().alias("_id"), F.sum("loan_issued").alias("loan_issued"), F.sum("default_cnt").alias("default_cnt")
+    )
+    return rows.select(
+        level.alias("level"), *keys, "loan_issued", "default_cnt", pct("default_cnt", "loan_issued").alias("default_rate")
+    ).orderBy("level", *[F.asc_nulls_last(k) for k in keys])
+
+
 def client_scores(borrowers: DataFrame, loans: DataFrame, weights: tuple[float, float, float] = (0.5, 0.3, 0.2)) -> DataFrame:
     """Repayment score of every approved client who has settled a loan.
 

@@ -13,12 +13,14 @@ frozen at, 2024-01-25 00:00:00.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlens.config import join_path, new_run_folder, output_root, reliable_checkpoint
 from loanlens.functions.exprs import as_timestamp
-from loanlens.operators import approx, checks, clients, contacts, lending, modeling, payments, quality, reports, servicing
+from loanlens.operators import approx, checks, clients, comparison, contacts, lending, modeling, payments, quality, reports, servicing
 from loanlens.schemas import DATA_AS_OF
 from loanlens.sources import files, jdbc, sql, versions
 from loanlens.sources.tables import read_table, read_tables, table_path
@@ -121,6 +123,14 @@ def apply_client_requests(spark: SparkSession, source_dir: str, output_dir: str
     return _mutation(spark, "requests", borrowers, adds, upds, _as_of(as_of), output_dir)
 
 
+def borrower_version_changes(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                             as_of: _dt.datetime | None = None) -> DataFrame:
+    """Apply the client requests, then list the clients that differ between the old and the new borrowers."""
+    (old,) = read_tables(spark, source_dir, "borrowers")
+    new = apply_client_requests(spark, source_dir, output_dir, as_of)
+    return comparison.version_changes(old, new, "user_id", clients.REQUESTED_COLUMNS)
+
+
 def lookup_borrowers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Borrowers rows of the clients named by the update requests."""
     borrowers, requests = read_tables(spark, source_dir, "borrowers", "update_requests")
@@ -293,6 +303,41 @@ def default_rate_by_rate_and_year(spark, source_dir):
     return reports.default_rate_by_rate_and_year(*_bl(spark, source_dir))
 
 
+def default_rate_overview(spark, source_dir):
+    """All default-rate tables at once, from the total down to month and batch."""
+    return reports.default_rate_overview(*_bl(spark, source_dir))
+
+
+def publish_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish ten portfolio reports together, from one reading of the tables; return their manifest.
+
+    Readers see the previous set until all ten are written
+    (:func:`loanlens.sources.versions.read_written` reads a report). The manifest
+    has each report's rows and the sum of its ``loan_issued``, NULL without such a column.
+    """
+    borrowers, loans = _bl(spark, source_dir)
+    published = {
+        "monthly_issuance": reports.monthly_issuance(loans),
+        "batch_adherence": reports.batch_adherence(borrowers, loans),
+        "default_rate_by_interest_rate": reports.default_rate_by_interest_rate(borrowers, loans),
+        "best_clients": reports.best_clients(borrowers, loans),
+        "worst_clients": reports.worst_clients(borrowers, loans),
+        "default_rate_by_batch": reports.default_rate_by_batch(borrowers, loans),
+        "default_rate_by_month": reports.default_rate_by_month(borrowers, loans),
+        "monthly_profitability": reports.monthly_profitability(loans),
+        "yearly_summary": reports.yearly_summary(borrowers, loans),
+        "yearly_growth": reports.yearly_growth(loans, before_year=2024),
+    }
+    root = join_path(_out(spark, output_dir), "reports", "published")
+    version = versions.write_tables(published, root)
+    rows = []
+    for name in published:
+        report = versions.read_written(spark, root, name, version)
+        issued = F.coalesce(F.sum("loan_issued"), F.lit(0)) if "loan_issued" in report.columns else F.lit(None)
+        rows.append(report.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_cnt"), issued.cast("long").alias("loan_issued")))
+    return reduce(DataFrame.unionByName, rows)
+
+
 def monthly_profitability(spark, source_dir):
     """Principal, defaulted due amount, cash received, earning, earning rate and growth per issue month."""
     return reports.monthly_profitability(_loans(spark, source_dir))
@@ -488,6 +533,25 @@ def run_sql_query(spark: SparkSession, source_dir: str, text: str | None = None,
     return sql.run_sql(spark, text, {"borrowers": b, "loans": l, "user_details": u}, args)
 
 
+#: How early or late clients settle, per interest rate. Sums keep amounts that no decimal holds.
+SETTLEMENT_TIMING = """
+SELECT b.interest_rate,
+       count(*) AS paid_cnt,
+       count_if(l.paid_at > l.due_at) AS late_cnt,
+       r2(avg(trunc_days(l.paid_at, l.due_at))) AS avg_days_early,
+       r2(coalesce(sum(money(l.amount_paid)) + sum(l.amount_paid) FILTER (WHERE money(l.amount_paid) IS NULL),
+                   sum(money(l.amount_paid)), sum(l.amount_paid))) AS paid_amount
+FROM borrowers b JOIN loans l ON b.user_id = l.user_id
+WHERE l.status = :status AND l.paid_at IS NOT NULL AND l.due_at IS NOT NULL
+GROUP BY b.interest_rate
+"""
+
+
+def sql_settlement_timing(spark: SparkSession, source_dir: str, text: str = SETTLEMENT_TIMING) -> DataFrame:
+    """Run a report written in SQL with the library's functions: by default, settlement timing per interest rate."""
+    return run_sql_query(spark, source_dir, text, {"status": "paid"})
+
+
 def read_loans_from_database(spark: SparkSession, source_dir: str, url: str | None = None,
                              num_partitions: int = 4, properties: dict | None = None) -> DataFrame:
     """Store loans in a relational database, then scan it back in parallel loan_id ranges.
@@ -532,6 +596,19 @@ def approx_distinct_borrowers_by_month(spark, source_dir):
     return approx.approx_distinct_borrowers_by_month(_loans(spark, source_dir))
 
 
+def add_loans_to_summaries(loans: DataFrame, root: str, label: str) -> None:
+    """Add new loans to the monthly summaries at ``root``, once for each ``label``; other months stay as they are."""
+    more = approx.month_summaries(loans)
+    versions.update_version(loans.sparkSession, root, label, lambda stored: approx.add_summaries(stored, more))
+
+
+def active_borrowers_by_period(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one summary per issue month; estimate distinct borrowers per quarter, year and twelve months from them."""
+    root = join_path(_out(spark, output_dir), "summaries", "borrowers_by_month")
+    version = versions.write_version(approx.month_summaries(_loans(spark, source_dir)), root)
+    return approx.active_borrowers_by_period(versions.read_version(spark, root, version))
+
+
 def approx_settlement_days_quantiles(spark, source_dir):
     """Approximate median, 90th and 99th percentile of days to repay per batch."""
 
@@ -621,6 +698,13 @@ def reconcile_payments(spark, source_dir):
     return payments.reconcile_payments(*_lp(spark, source_dir))
 
 
+def rebuild_loans_from_payments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild every loan's status, paid amount and settlement time from its payments; write them as a new version."""
+    root = join_path(_out(spark, output_dir), "tables", "loans_rebuilt")
+    version = versions.write_version(payments.rebuilt_loans(*_lp(spark, source_dir)), root)
+    return versions.read_version(spark, root, version)
+
+
 def vintage_collection_curve(spark, source_dir, as_of: _dt.datetime | None = None):
     """Share of the due amount collected by 30, 60, 90 and 120 days after issue, per issue month."""
     return payments.vintage_collection_curve(*_lp(spark, source_dir), _as_of(as_of))

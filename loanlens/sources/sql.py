@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.functions.session import register_functions
+
 
 def register_tables(tables: Mapping[str, DataFrame]) -> None:
     """Register each frame as a temporary view under its table name."""
@@ -16,8 +18,10 @@ def register_tables(tables: Mapping[str, DataFrame]) -> None:
 def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame], args: Mapping | None = None) -> DataFrame:
     """Run ``text`` with its parameters bound (``:name`` markers), never interpolated.
 
-    The tables are visible to the query under their names.
+    The tables are visible to the query under their names, and so are the
+    functions of :mod:`loanlens.functions.session`.
     """
+    register_functions(spark)
     register_tables(tables)
     return spark.sql(text, args=dict(args or {}))
 

@@ -86,3 +86,19 @@ def test_only_clients_without_open_or_defaulted_loans_may_borrow(spark):
         6: (False, True, False, 0),
         7: (False, True, False, 0),
     }
+
+
+def test_loans_rebuilt_from_payments(spark):
+    """Made-up payments: a bounced settlement, one that recovers, nothing due, and a recorded default."""
+    t = lambda day: dt.datetime(2024, 1, day)
+    loan = lambda k, status, due: (1, k, t(1), None, t(31), status, 50.0, 1.0, due, 999.0)
+    loans = [loan(1, "paid", 10.0), loan(2, "paid", 10.0), loan(2, "ongoing", 12.5), loan(3, " DEFAULT ", 10.0), loan(4, None, 0.0),
+             loan(5, "paid", None), loan(6, "default", 10.0)]
+    paid = [(1, 1, t(2), 10.0), (2, 1, t(3), -10.0), (3, 1, t(5), 4.0), (4, 1, t(6), 6.0), (5, 1, t(7), 1.0), (5, 1, t(7), 1.0),
+                (6, 2, t(2), 12.5), (7, 2, t(3), -0.01), (8, 3, t(2), 5.0), (9, 3, None, 5.0), (10, 5, t(2), 5.0),
+                (11, 6, t(4), 4.0), (12, 6, t(4), 6.0), (13, 9, t(4), 6.0)]
+    got = payments.rebuilt_loans(spark.createDataFrame(loans, LOANS), spark.createDataFrame(paid, PAYMENTS)).orderBy("loan_id")
+    assert [tuple(r) for r in got.collect()] == [
+        (1, "paid", 10.0, 11.0, t(6)), (2, "ongoing", 12.5, 12.49, None), (3, "default", 10.0, 5.0, None),
+        (4, "paid", 0.0, 0.0, None), (5, "ongoing", None, 5.0, None), (6, "paid", 10.0, 10.0, t(4)),
+    ]

@@ -1,10 +1,12 @@
-"""Document likelihood under a subword lattice backed by corpus word counts.
+"""Document likelihood under a subword lattice.
 
-A known word gets its relative frequency in the corpus, less a small discount
-from its count. What the discounts add up to is spread over all words by the
-lattice: the marginal over all segmentations into a public vocabulary's pieces,
-whose probabilities are estimated from the distinct words, each counted once,
-because the lattice mostly has to judge new and rare words.
+A word's probability is the marginal over all its segmentations into a public
+vocabulary's pieces, summed by a forward recursion. The pieces' probabilities are
+re-estimated from the words of the training texts, each as often as it occurs.
+
+Beside it stands a mixture for texts of mostly known words: a known word gets its
+relative frequency in the corpus, less a small discount from its count, and
+what the discounts add up to is spread over all words by the lattice.
 """
 
 from __future__ import annotations
@@ -34,12 +36,13 @@ def score_documents(train: DataFrame, docs: DataFrame, vocabulary: str | None =
     A text's tokens are its words, with A-Z in lower case, and one end. Returns
     the other columns of ``docs`` with ``n_tokens``; ``n_known``, the tokens seen in training;
     ``train_tokens``; ``base_score``, the log10 probability under word counts
-    with 0.1 added; ``score``, that under the lattice model. A NULL text is
+    with 0.1 added; ``score``, that under the lattice, over all segmentations
+    of every word; ``mixture_score``, that under word frequencies mixed with the lattice. A NULL text is
     empty, and so scores its end only. If nothing was learned, every word falls
     to the lattice with the vocabulary's own order as piece probabilities.
     Existing columns of these names are replaced, and the text is left out.
     """
-    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "mixture_score"]
     docs = docs.drop(*added)
     words = stored(word_counts(train.select("text")).select("label", "word", "n"), "words")
     ends = train.count()
@@ -52,7 +55,7 @@ def score_documents(train: DataFrame, docs: DataFrame, vocabulary: str | None =
     pieces = vocabulary_pieces(vocabulary)
     logp = Lattice(pieces).prior()
     for _ in range(ROUNDS if types else 0):
-        logp = log_probabilities(piece_counts(words.withColumn("n", F.lit(1).cast("long")), pieces, [""], logp))[:, 0]
+        logp = log_probabilities(piece_counts(words, pieces, [""], logp))[:, 0]
     head = frequent_words(words, frequent)
     head_words = joined_words(head["word"].combine_chunks() if head.num_rows else pa.array([], pa.binary()))
     order = np.argsort(head_words.hashes())
@@ -85,15 +88,18 @@ def score_documents(train: DataFrame, docs: DataFrame, vocabulary: str | None =
             keys, at, back = np.unique(hashes[rest], return_index=True, return_inverse=True)
             at = rest[at]
             marginal = lattice.forward(Words(words.buffer, words.starts[at], words.ends[at], words.first), logp[:, None])[:, 0]
+            spelled = np.empty(len(hashes))
+            spelled[hit], spelled[rest] = known_lattice[place[hit]], marginal[back]
+            sums.append(grouped_sums(spelled / LN10, words.first))
             cuts = np.searchsorted(rest, words.first)
             lists = lambda values: pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(values))
             yield pa.RecordBatch.from_arrays(
-                [*[part.column(k) for k in kept], pa.array(np.diff(words.first) + 1), pa.array(sums[2]), pa.array(sums[0]), pa.array(sums[1]),
+                [*[part.column(k) for k in kept], pa.array(np.diff(words.first) + 1), pa.array(sums[2]), pa.array(sums[0]), pa.array(sums[1]), pa.array(sums[3]),
                  lists(keys.view(np.int64)[back]), lists(marginal[back])],
-                [*kept, "_n_tokens", "_known", "_base", "_full", "_rare", "_lattice"],
+                [*kept, "_n_tokens", "_known", "_base", "_full", "_marginal", "_rare", "_lattice"],
             )
 
-    found = StructType.fromDDL("_n_tokens long, _known long, _base double, _full double, _rare array<long>, _lattice array<double>")
+    found = StructType.fromDDL("_n_tokens long, _known long, _base double, _full double, _marginal double, _rare array<long>, _lattice array<double>")
     schema = StructType([*docs.select(*kept).schema, *found])
     # The row number is written with the row, so it stays the same however often it is read.
     scored = stored(docs.mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()), "scores")
@@ -120,7 +126,8 @@ def score_documents(train: DataFrame, docs: DataFrame, vocabulary: str | None =
         *kept, F.col("_n_tokens").alias("n_tokens"), (F.col("_known") + or_none("known_") + of_end[2]).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("_base") + or_none("base_") + of_end[0]).alias("base_score"),
-        (F.col("_full") + or_none("full_") + of_end[1]).alias("score"),
+        (F.col("_marginal") + of_end[1]).alias("score"),
+        (F.col("_full") + or_none("full_") + of_end[1]).alias("mixture_score"),
     )
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from loanlens.llm import decontamination, fingerprints, language_id, licences, likelihood
+from loanlens.llm import decontamination, fingerprints, language_id, lattice, licences, likelihood
 from loanlens.llm import near_duplicates, repeated_passages, source_mixing, text, toxicity, web_archives
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -226,7 +226,30 @@ def test_likelihood_counts_and_lattice(docs, none, rows):
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(w) + 1, sum(x in counts for x in w) + 1, total)
             assert math.isclose(r.base_score, sum(base(counts[x]) for x in w) + base(len(train)), rel_tol=1e-9)
             assert -math.inf < r.score < 0
-    assert likelihood.score_documents(none, docs).where("isnan(score) or score >= 0").count() == 0
+            assert -math.inf < r.mixture_score < 0
+    untrained = likelihood.score_documents(none, docs).collect()
+    assert all(-math.inf < r.mixture_score < 0 for r in untrained)
+
+    # Without training, the score follows from the vocabulary alone: a plain sum over all segmentations.
+    pieces = lattice.vocabulary_pieces()
+    prior = dict(zip(pieces, lattice.Lattice(pieces).prior().tolist()))
+    spelled = {w: _all_segmentations(b" " + w.encode(), prior) for w in {x.lower() for r in rows for x in split(r[1])} if len(w) <= 40}
+    compared = 0
+    for r in untrained:
+        words = [x.lower() for x in split(rows[r.doc_id][1])]
+        if all(w in spelled for w in words):
+            compared += 1
+            assert math.isclose(r.score, sum(spelled[w] for w in words) + math.log10(0.5), rel_tol=1e-9)
+    assert compared > 50
+    assert sum(r.score for r in found) > sum(r.score for r in untrained)
+
+
+def _all_segmentations(word: bytes, logp: dict[bytes, float]) -> float:
+    """Log10 of the summed probability of all ways to cut ``word`` into pieces."""
+    total = [1.0] + [0.0] * len(word)
+    for end in range(1, len(word) + 1):
+        total[end] = sum(total[k] * math.exp(logp[word[k:end]]) for k in range(end) if word[k:end] in logp)
+    return math.log10(total[-1])
 
 
 def test_fingerprints_tell_edits_from_others(spark, docs):

@@ -6,6 +6,8 @@ Identical repeated payments rows count once. A loan is all loans rows of one
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +74,46 @@ def rebuilt_loans(loans: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def loan_book_roll_forward(loans: DataFrame, payments: DataFrame, as_of: Column) -> DataFrame:
+    """How new loans, payments and reversals move the loan book from month to month, up to the last full month.
+
+    A loan counts with its due amount from its issue on; without issue time or
+    due amount it is left out, with its payments. A payment dated before the issue
+    counts at the issue. Overpaid loans lower the balance.
+    """
+    issued = (
+        loans.groupBy("loan_id")
+        .agg(F.min("created_at").alias("_created"), F.max(money("due_amount")).alias("_due"))
+        .where("_created is not null and _due is not null")
+    )
+    last, none = F.add_months(F.trunc(as_of, "month"), -1), F.lit(0)
+
+    def moves(df: DataFrame, time: Column, new: Column, amount: Column) -> DataFrame:
+        received, returned = F.greatest(amount, none), F.greatest(-amount, none)
+        return df.select(F.trunc(time, "month").alias("_month"), new.alias("_new"), received.alias("_in"), returned.alias("_back"))
+
+    paid = issued.join(_usable(payments), on="loan_id")
+    # Every month gets a row of zeros, so those without movement appear too.
+    first = issued.agg(F.trunc(F.min("_created"), "month").alias("_first")).where(F.col("_first") <= last)
+    calendar = first.select(F.explode(F.sequence("_first", last, F.expr("interval 1 month"))).alias("_month"))
+    rows = [
+        moves(issued, F.col("_created"), F.col("_due"), none),
+        moves(paid, F.greatest("paid_at", "_created"), none, F.col("_amount")),
+        moves(calendar, F.col("_month"), none, none),
+    ]
+    months = reduce(DataFrame.unionByName, rows).where(F.col("_month") <= last).groupBy("_month").agg(
+        *[F.sum(c).alias(c) for c in ("_new", "_in", "_back")]
+    )
+    # One row per month is left here.
+    change = F.col("_new") - F.col("_in") + F.col("_back")
+    closing = F.sum(change).over(Window.orderBy("_month"))
+    amounts = {"opening_balance": closing - change, "issued_amount": F.col("_new"), "received_amount": F.col("_in"),
+               "reversed_amount": F.col("_back"), "closing_balance": closing}
+    return months.select(
+        F.year("_month").alias("years"), F.month("_month").alias("months"), *[r2_exact(a).alias(n) for n, a in amounts.items()]
+    ).orderBy("years", "months")
+
+
 def vintage_collection_curve(loans: DataFrame, payments: DataFrame, as_of: Column) -> DataFrame:
     """Share of the due amount collected within 30 to 120 days of issue, per issue month.
 

@@ -723,3 +723,14 @@ def delinquency_roll_rates(spark, source_dir, as_of: _dt.datetime | None = None)
 def new_loan_eligibility(spark, source_dir):
     """Whether each client may take a new loan now, and up to what amount."""
     return lending.new_loan_eligibility(*_bl(spark, source_dir))
+
+
+def related_account_screening(spark, source_dir):
+    """Clients who may borrow by their own record although a related account owes or defaulted."""
+    b, l, u = _three(spark, source_dir)
+    return lending.related_account_screening(b, l, contacts.shared_contact_clusters(u))
+
+
+def loan_book_roll_forward(spark, source_dir, as_of: _dt.datetime | None = None):
+    """Opening balance, new loans, payments, reversals and closing balance of the loan book per month."""
+    return payments.loan_book_roll_forward(*_lp(spark, source_dir), _as_of(as_of))

@@ -102,3 +102,35 @@ def test_loans_rebuilt_from_payments(spark):
         (1, "paid", 10.0, 11.0, t(6)), (2, "ongoing", 12.5, 12.49, None), (3, "default", 10.0, 5.0, None),
         (4, "paid", 0.0, 0.0, None), (5, "ongoing", None, 5.0, None), (6, "paid", 10.0, 10.0, t(4)),
     ]
+
+
+def test_related_accounts_count_without_a_borrowers_row(spark):
+    """Accounts 1-3 share contacts: 3 has only an open loan and 2 a default. Accounts 4 and 5 owe nothing."""
+    from loanlens.schemas import BORROWERS
+
+    t = dt.datetime(2024, 1, 1)
+    client = lambda k: (k, t, "approved", 1, 100 * k, 10, None, None)
+    loan = lambda user, k, status: (user, k, t, t, None, status, 50.0, 1.0, 60.0, 0.0)
+    borrowers = spark.createDataFrame([client(k) for k in (1, 1, 2, 4, 5)], BORROWERS)
+    loans = spark.createDataFrame(
+        [loan(2, 1, "default"), loan(2, 2, "Default "), loan(3, 3, "ongoing"), loan(4, 4, "ongoing"), loan(4, 4, "paid")], LOANS)
+    clusters = spark.createDataFrame([(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 2), (5, 4, 2)],
+                                     "user_id bigint, cluster_id bigint, cluster_size bigint")
+    got = lending.related_account_screening(borrowers, loans, clusters)
+    assert [tuple(r) for r in got.collect()] == [(1, 1, 1, 1, 100)]
+
+
+def test_roll_forward_keeps_quiet_months(spark):
+    """Made-up movements: an early payment, a reversal, a month without any, and one after the last full month."""
+    t = lambda month, day: dt.datetime(2023, month, day)
+    loan = lambda k, issued, due: (1, k, issued, None, None, "ongoing", 50.0, 1.0, due, 0.0)
+    loans = spark.createDataFrame(
+        [loan(1, t(1, 5), 100.0), loan(2, t(3, 5), 50.0), loan(3, None, 9.0), loan(4, t(1, 5), None), loan(5, t(4, 2), 7.0)], LOANS)
+    paid = [(1, 1, t(1, 1), 30.5), (1, 1, t(1, 1), 30.5), (2, 1, t(3, 9), -10.0), (3, 2, t(3, 9), 60.0), (4, 3, t(1, 9), 1.0),
+            (5, 2, None, 1.0), (6, 1, t(4, 1), 5.0)]
+    payments_table = spark.createDataFrame(paid, PAYMENTS)
+    got = payments.loan_book_roll_forward(loans, payments_table, as_timestamp("2023-04-20"))
+    assert [tuple(r) for r in got.collect()] == [
+        (2023, 1, 0.0, 100.0, 30.5, 0.0, 69.5), (2023, 2, 69.5, 0.0, 0.0, 0.0, 69.5), (2023, 3, 69.5, 50.0, 60.0, 10.0, 69.5)]
+    assert payments.loan_book_roll_forward(loans, payments_table, as_timestamp("2022-04-20")).count() == 0
+    assert payments.loan_book_roll_forward(loans.limit(0), payments_table, as_timestamp("2023-04-20")).count() == 0

@@ -193,13 +193,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     open_sets = classes.join(own, "set_a", "left").where(F.coalesce("own", F.lit(0)) <= single_at_most).select(F.col("a").alias("doc_id"))
     texts = docs.join(open_sets.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = stored(texts.mapInArrow(_listed(width), "doc long, n long, shingles array<long>"), "shingles")
-    prefixes = stored(adaptive_prefixes(sets, percent), "prefixes")
+    rows = adaptive_prefixes(sets, percent)
 
     links, turn, joining = copies, 0, True
     while True:
         groups = connected_components(links).withColumnRenamed("node", "doc")
-        rows = prefixes.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+        rows = stored(rows.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc")), "prefixes")
         mixed = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        # Groups only grow, so a list that lies within one of them is never needed again.
         rows = stored(rows.join(mixed.select("shingle"), "shingle"), "apart")
         lists = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
         entries, pairs = lists.agg(F.sum("n"), F.sum(F.expr("n * (n - 1) / 2"))).first()
@@ -221,6 +222,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         if not joining:
             break
         joining = 10 * found.count() > pairs.count()
+        rows = rows.drop("component")
     groups = connected_components(links)
     return described.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")

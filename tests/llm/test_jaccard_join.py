@@ -81,3 +81,25 @@ def test_pages_of_one_template_give_few_candidates(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_verified", lambda p, *rest: pairs.append(p.count()) or verified(p, *rest))
     assert {c for _, c in found(spark, rows).values()} == set(range(400))
     assert sum(pairs) < 400
+
+
+def test_later_rounds_read_only_lists_that_are_open(spark, monkeypatch):
+    rng, kept = random.Random(6), []
+    rows = []
+    for family in range(4):
+        base = words(rng, 120)
+        for k in range(60):
+            copy = list(base)
+            copy[rng.randrange(120)] = f"changed{k}"
+            rows.append((60 * family + k, " ".join(copy), None))
+    stored = jaccard_join.stored
+
+    def counted(df, name):
+        table = stored(df, name)
+        kept.append((name, table.count()))
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    assert found(spark, rows) == expected(rows)
+    rounds = [n for name, n in kept if name == "prefixes"]
+    assert len(rounds) > 1 and rounds[-1] < rounds[0]

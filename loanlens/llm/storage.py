@@ -2,30 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.config import checkpoint_root
+from loanlens.config import shared_folder, stored
 from loanlens.sources.tables import table_path
 
+__all__ = ["read_corpus", "shared_folder", "stored"]
+
 
 def read_corpus(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read ``<source_dir>/<table>.parquet``."""
     return spark.read.parquet(table_path(source_dir, table))
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new folder name under the session's shared checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def stored(df: DataFrame, name: str = "table") -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and return the written table.
-
-    Later steps read the files, so they all see the same rows, and a lost
-    executor costs a re-read of its part instead of the work before it.
-    """
-    path = shared_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

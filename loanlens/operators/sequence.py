@@ -11,12 +11,12 @@ third of the data. The scans here avoid that:
    key to give what each block inherits from the blocks before it;
 4. the inherited values are joined back and combined with the local ones.
 
-The range-partitioned rows are checkpointed once, so every later step reads
-the same block assignment.
+The range-partitioned rows are written once, so every later step reads the same
+block assignment.
 
 All measures are associative (count, sum, min, max, any, last value), so the
-split into blocks does not change any result. The summary holds one row per
-key and block, never one per row.
+split into blocks does not change any result. Only a key that begins a block can
+go on from the block before, so the summary holds one or two keys per block.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.config import reliable_checkpoint
+from loanlens.config import reliable_checkpoint, stored
 
 
 @dataclass(frozen=True)
@@ -75,14 +75,14 @@ def running_before(
         base = base.withColumn(f"_m{i}", expr)
 
     # The block number is a physical partition id. It is materialized once
-    # (reliably, in the checkpoint folder) so that the local scan and the block
+    # (compressed, in the checkpoint folder) so that the local scan and the block
     # summary below see the same blocks even if adaptive execution coalesces
     # the two reads of the range exchange differently, or a task is retried.
     range_cols = [*[F.col(k) for k in keys], *order_cols]
     # Without an explicit block count, adaptive execution sizes the blocks
     # (it may coalesce neighbouring ranges, which keeps them in order).
     spread = base.repartitionByRange(blocks, *range_cols) if blocks else base.repartitionByRange(*range_cols)
-    ranged = reliable_checkpoint(spread.withColumn("_blk", F.spark_partition_id()))
+    ranged = stored(spread.withColumn("_blk", F.spark_partition_id()), "blocks")
 
     local_w = Window.partitionBy("_blk", *keys).orderBy(*order_cols)
     before_w = local_w.rowsBetween(Window.unboundedPreceding, -1)
@@ -103,7 +103,12 @@ def running_before(
                 "_last"
             )
         )
-    summary = ranged.groupBy("_blk", *keys).agg(*summary_aggs)
+    crossing = ranged
+    if keys:
+        first = ranged.groupBy("_blk").agg(F.min(F.struct(*keys)).alias("_first")).select("_first.*")
+        # One row per block.
+        crossing = ranged.join(F.broadcast(first), on=keys, how="left_semi")
+    summary = crossing.groupBy("_blk", *keys).agg(*summary_aggs)
 
     carry_w = Window.partitionBy(*keys).orderBy("_blk") if keys else Window.orderBy("_blk")
     carry_before = carry_w.rowsBetween(Window.unboundedPreceding, -1)
@@ -115,7 +120,7 @@ def running_before(
         carry_cols.append(F.lag("_last").over(carry_w).alias("_clast"))
     carry = summary.select(*carry_cols)
 
-    joined = local.join(carry, on=["_blk", *keys], how="left")
+    joined = local.join(F.broadcast(carry), on=["_blk", *keys], how="left")
     out_cols = [F.col(c) for c in df.columns]
     if position:
         out_cols.append((F.coalesce(F.col("_cn"), F.lit(0)) + F.col("_lrn")).cast("long").alias(position))

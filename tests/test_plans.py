@@ -52,3 +52,12 @@ def test_filters_reach_the_parquet_scan(spark):
     pushed = plan[plan.index("PushedFilters"):]
     pushed = pushed[: pushed.index("]")]
     assert "EqualTo(status,ongoing)" in pushed and "GreaterThan(due_at" in pushed
+
+
+def test_risk_scores_read_stored_features(spark, scratch):
+    """Scores and quality do not work out the loan histories again."""
+    from loanlens.operators import modeling
+    from loanlens.sources.tables import read_tables
+
+    scores, _ = modeling.default_risk_scoring(*read_tables(spark, scale_dir("sf0.001"), "borrowers", "loans"))
+    assert "Window" not in _plan(scores) and "Exchange" not in _plan(scores)

@@ -13,21 +13,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.config import stored
 from loanlens.schemas import KEYS, REQUIRED, TEXT_LIMITS
 
 
 def _tagged(df: DataFrame, table: str, extra: list[tuple[Column, str]] = (), enrich=None) -> DataFrame:
-    """Distinct rows with ``_reasons``, the rules each row breaks, and ``_rows``, how often it occurs."""
+    """Distinct rows with ``_reasons``, the rules each row breaks, and ``_rows``, how often it occurs.
+
+    The distinct rows are written once. The keys that break a rule are a table of
+    their own, mostly so small that the rows need not move to look them up.
+    """
     key = KEYS[table]
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    rows = stored(df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows")), "distinct")
     if enrich is not None:
         rows = enrich(rows)
-    repeated = (
+    repeated = stored(
         rows.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_copies"))
         .where(F.col("_copies") > 1)
-        .select(key, F.lit(True).alias("_repeated"))
+        .select(key, F.lit(True).alias("_repeated")),
+        "repeated",
     )
     rows = rows.join(repeated, on=key, how="left")
     rules: list[tuple[Column, str]] = [(F.coalesce(F.col("_repeated"), F.lit(False)), "duplicate_key")]
@@ -70,15 +76,11 @@ def tag_user_details(user_details: DataFrame) -> DataFrame:
 
 
 def tag_loans(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
-    """The borrower lookup happens after identical rows have collapsed.
-
-    It is a semi and an anti join against the borrowers rows as they are, so that
-    Spark can split both for a client with very many loans.
-    """
-    ids = borrowers.select("user_id")
+    """The borrower lookup happens after identical rows have collapsed, once for each client."""
 
     def look_up(rows: DataFrame) -> DataFrame:
-        found = rows.join(ids, on="user_id", how="left_semi").withColumn("_known", F.lit(True))
-        return found.unionByName(rows.join(ids, on="user_id", how="left_anti").withColumn("_known", F.lit(False)))
+        clients = rows.where("user_id is not null").select("user_id").distinct()
+        unknown = stored(clients.join(borrowers, on="user_id", how="left_anti").withColumn("_unknown", F.lit(True)), "unknown")
+        return rows.join(unknown, on="user_id", how="left")
 
-    return _tagged(loans, "loans", extra=[(F.col("user_id").isNotNull() & ~F.col("_known"), "no_borrower")], enrich=look_up)
+    return _tagged(loans, "loans", extra=[(F.col("_unknown"), "no_borrower")], enrich=look_up)

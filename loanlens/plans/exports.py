@@ -36,14 +36,13 @@ def load_csv_exports(spark: SparkSession, source_dir: str, output_dir: str | Non
     for table in TABLES:
         rows, unreadable = files.read_csv_lines(spark, join_path(source_dir, f"{table}.csv"), table)
         tag = {"borrowers": quality.tag_borrowers, "user_details": quality.tag_user_details}.get(table)
-        # Both outputs and the counts read these rows, so they are worked out once.
-        tagged = reliable_checkpoint(tag(rows) if tag else quality.tag_loans(rows, borrowers))
+        tagged = tag(rows) if tag else quality.tag_loans(rows, borrowers)
         lines = reliable_checkpoint(unreadable.groupBy(*unreadable.columns).agg(F.count(F.lit(1)).alias("_rows")))
         clean, quarantine = quality.split_tagged(tagged, table, rows.columns)
         borrowers = clean if table == "borrowers" else borrowers
         written |= {table: clean, f"{table}_quarantine": quarantine, f"{table}_unreadable": lines.select(files.UNREADABLE)}
         rejected = lines.withColumn("_reasons", F.array(F.lit(files.UNREADABLE)))
-        counts += [quality.load_counts(tagged, table), quality.load_counts(rejected, table)]
+        counts.append(reliable_checkpoint(quality.load_counts(tagged, table).union(quality.load_counts(rejected, table))))
     totals = [F.sum(c).alias(c) for c in ("rows_read", "rows_repeated", "rows_rejected", "rows_loaded")]
     written["report"] = reduce(DataFrame.union, counts).groupBy("table_name").agg(*totals)
     version = versions.write_tables(written, exports_root(spark, output_dir))

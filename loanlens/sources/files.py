@@ -11,6 +11,8 @@ from loanlens.schemas import SCHEMAS
 # Timestamps are written with all six fractional digits so that they read back
 # to the microsecond.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Text may hold line breaks, so one task reads a whole file; many files spread over the tasks.
+ROWS_PER_FILE = 500_000
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -26,6 +28,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("quoteAll", False)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -61,3 +61,11 @@ def test_risk_scores_read_stored_features(spark, scratch):
 
     scores, _ = modeling.default_risk_scoring(*read_tables(spark, scale_dir("sf0.001"), "borrowers", "loans"))
     assert "Window" not in _plan(scores) and "Exchange" not in _plan(scores)
+
+
+def test_loans_do_not_move_to_look_up_broken_rules(spark):
+    from loanlens.operators import quality
+    from loanlens.sources.tables import read_tables
+
+    loans, borrowers = read_tables(spark, scale_dir("sf0.001"), "loans", "borrowers")
+    assert "Exchange hashpartitioning" not in _plan(quality.tag_loans(loans, borrowers))

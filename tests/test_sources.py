@@ -125,3 +125,12 @@ def test_repeated_write_takes_its_own_number(spark, scratch):
     assert versions.write_version(spark.createDataFrame([(2,)], "a int"), root, 2) == 2
     assert versions.write_version(spark.createDataFrame([(3,)], "a int"), root, 3) == 3
     assert [versions.read_version(spark, root, v).first().a for v in (2, 3)] == [2, 3]
+
+
+def test_csv_exports_are_split_into_files(spark, scratch, monkeypatch):
+    """A file is read by one task, so a large table needs several."""
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 4)
+    path = _fresh(scratch, "split")
+    files.write_csv(spark.range(10).coalesce(1), path)
+    assert sum(name.endswith(".csv") for name in os.listdir(path)) == 3
+    assert spark.read.option("header", True).csv(path).count() == 10

@@ -12,11 +12,13 @@ streams, changes no result, and can be repeated at any time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import operator
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanlens.config import join_path
-from loanlens.operators.sequence import running_before
 from loanlens.sources import versions
 from loanlens.streaming.feeds import ARRIVAL
 
@@ -53,11 +55,17 @@ def latest_records(records: DataFrame) -> DataFrame:
     return records.groupBy("record_key").agg(last.alias("_last")).select("_last.*")
 
 
+def _in_arrival_order() -> WindowSpec:
+    """The records of each key in order; those of one key (a loan, say) meet in one task."""
+    return Window.partitionBy("record_key").orderBy(*ORDER)
+
+
 def changed_records(records: DataFrame) -> DataFrame:
     """The records that differ in some column from the record of their key just before; NULL equals NULL."""
-    whole = records.withColumn("_record", F.struct(*_values(records)))
-    compared = running_before(whole, ["record_key"], ORDER, lags={"_record": "_previous"})
-    return compared.where(~F.col("_record").eqNullSafe(F.col("_previous"))).drop("_record", "_previous")
+    order = _in_arrival_order()
+    unchanged = [F.col(c).eqNullSafe(F.lag(c).over(order)) for c in _values(records)]
+    repeats = reduce(operator.and_, unchanged, F.row_number().over(order) > 1)
+    return records.withColumn("_repeats", repeats).where("not _repeats").drop("_repeats")
 
 
 def record_versions(records: DataFrame) -> DataFrame:
@@ -66,10 +74,9 @@ def record_versions(records: DataFrame) -> DataFrame:
     A record equal to the one before it is no new version; one that returns to
     older values is.
     """
-    numbered = running_before(changed_records(records), ["record_key"], ORDER, position="version")
-    last = numbered.groupBy("record_key").agg(F.max("version").alias("_last"))
-    return numbered.join(last, on="record_key").select(
-        F.col("version").cast("int"), (F.col("version") == F.col("_last")).alias("is_current"), *_values(records)
+    order = _in_arrival_order()
+    return changed_records(records).select(
+        F.row_number().over(order).alias("version"), F.lead("record_key").over(order).isNull().alias("is_current"), *_values(records)
     )
 
 

@@ -69,3 +69,10 @@ def test_loans_do_not_move_to_look_up_broken_rules(spark):
 
     loans, borrowers = read_tables(spark, scale_dir("sf0.001"), "loans", "borrowers")
     assert "Exchange hashpartitioning" not in _plan(quality.tag_loans(loans, borrowers))
+
+
+def test_versions_of_records_take_one_shuffle(spark):
+    from loanlens.streaming import records
+
+    rows = spark.range(5).selectExpr("id % 2 record_key", "id loan_id", "1L arrival_batch", "'a' arrival_file", "id arrival_row")
+    assert _plan(records.record_versions(rows)).count("Exchange hashpartitioning") == 1

@@ -128,13 +128,11 @@ def vintage_collection_curve(loans: DataFrame, payments: DataFrame, as_of: Colum
         F.sum(F.when(F.col("paid_at") <= F.col("_created") + F.expr(f"interval {n} days"), F.col("_amount"))).alias(f"_by_{n}")
         for n in HORIZONS
     ]
-    # Joined and grouped by loan, so both steps use one partitioning.
-    per_loan = issued.join(_usable(payments), on="loan_id", how="left").groupBy("loan_id", "_created", "_due").agg(*by_then)
-    months = per_loan.groupBy(F.trunc("_created", "month").alias("_month")).agg(
-        F.count(F.lit(1)).alias("loan_issued"),
-        F.sum("_due").alias("_due"),
-        *[F.coalesce(F.sum(f"_by_{n}"), F.lit(0)).alias(f"_by_{n}") for n in HORIZONS],
-    )
+    # Loans and payments are each summed by month straight away, so no task keeps sums for every loan.
+    month = F.trunc("_created", "month").alias("_month")
+    lent = issued.groupBy(month).agg(F.count(F.lit(1)).alias("loan_issued"), F.sum("_due").alias("_due"))
+    collected = issued.join(_usable(payments), on="loan_id").groupBy(month).agg(*by_then)
+    months = lent.join(collected, on="_month", how="left").fillna(0, [f"_by_{n}" for n in HORIZONS])
     points = F.array(*[F.struct(F.lit(n).alias("n"), F.col(f"_by_{n}").alias("collected")) for n in HORIZONS])
     full_time = F.date_add(F.add_months("_month", 1), F.col("_point.n")).cast("timestamp_ntz") <= as_of
     return months.withColumn("_point", F.explode(points)).where(full_time).select(

@@ -76,3 +76,10 @@ def test_versions_of_records_take_one_shuffle(spark):
 
     rows = spark.range(5).selectExpr("id % 2 record_key", "id loan_id", "1L arrival_batch", "'a' arrival_file", "id arrival_row")
     assert _plan(records.record_versions(rows)).count("Exchange hashpartitioning") == 1
+
+
+def test_vintages_keep_no_sums_for_each_loan(spark):
+    """Above the join of loans and payments, rows are grouped by month only."""
+    plan = jobs.vintage_collection_curve(spark, scale_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    above = [line for line in plan[: plan.rindex("Join Inner")].splitlines() if "Aggregate [" in line][-1]
+    assert "_by_30" in above and "loan_id" not in above
